@@ -22,13 +22,16 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, dict_is_struct: bool = False):
+    """Comparable form of a value. DuckDB returns structs as dicts, Spark as Rows."""
     if isinstance(v, Row):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
+        if dict_is_struct:
+            return tuple(_norm(x, True) for x in v.values())
         return frozenset((_norm(k), _norm(x)) for k, x in v.items())
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, dict_is_struct) for x in v)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
@@ -45,7 +48,7 @@ def spark_rows(df: DataFrame) -> Counter:
 def sql_rows(data_dir: str, sql: str) -> Counter:
     con = duck(data_dir)
     try:
-        return Counter(_norm(tuple(r)) for r in con.execute(sql).fetchall())
+        return Counter(_norm(tuple(r), True) for r in con.execute(sql).fetchall())
     finally:
         con.close()
 
@@ -53,8 +56,8 @@ def sql_rows(data_dir: str, sql: str) -> Counter:
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     got, want = spark_rows(df), sql_rows(data_dir, sql)
     if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
+        extra = str(list((got - want).items())[:3])[:1500]
+        missing = str(list((want - got).items())[:3])[:1500]
         raise AssertionError(
             f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}\n"
             f"only in spark: {extra}\nonly in sql: {missing}"
