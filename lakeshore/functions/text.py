@@ -82,3 +82,9 @@ def whole_number_text_to_long(c: Column | str) -> Column:
     """
     d = col_of(c).try_cast("decimal(38,8)")
     return F.when(d == F.floor(d), d.try_cast("bigint"))
+
+
+def float_text(c: Column | str) -> Column:
+    """An integer written the way a float-typed writer does: decimal digits and ``.0``."""
+    c = col_of(c)
+    return F.when(c.isNotNull(), F.concat(c.cast("string"), F.lit(".0")))

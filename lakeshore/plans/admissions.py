@@ -269,3 +269,27 @@ def applicant_links(
         F.coalesce("__p_enr", "__p_opp", "__p_mail").alias("person_id"),
         rule.alias("link_rule"),
     )
+
+
+def contacts_with_opportunities_and_fellowships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts with opportunities, with fellowships, or both (null counts as a member)."""
+    from lakeshore.operators.rollup import key_set_membership
+
+    a = read_landed(spark, data_dir, "opportunities").select("contactid")
+    b = read_landed(spark, data_dir, "fellowships").select("contactid")
+    return key_set_membership(a, b, "contactid")
+
+
+def enrollment_recommenders(enrollments: DataFrame, links: DataFrame, recommenders: DataFrame) -> DataFrame:
+    """Each enrollment with its recommenders' names, stripped, sorted and comma-joined.
+
+    ``enrollments`` holds EnrollmentId, PersonId and EnrollmentStatus (one row per
+    enrollment record, repeats kept), ``links`` (EnrollmentId, RecommenderId) one row per
+    recommendation, and ``recommenders`` (RecommenderId, Name). Recommendations naming an
+    unknown recommender are ignored; no recommendation gives null.
+    """
+    from lakeshore.operators.rollup import sorted_text_list
+
+    named = links.join(recommenders.select("RecommenderId", strip_text("Name").alias("__name")), "RecommenderId")
+    lists = named.groupBy("EnrollmentId").agg(sorted_text_list(F.col("__name")).alias("Recommenders"))
+    return enrollments.select("EnrollmentId", "PersonId", "EnrollmentStatus").join(lists, "EnrollmentId", "left")

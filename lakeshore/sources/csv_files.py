@@ -91,14 +91,35 @@ def read_csv(
     opts = read_options(dialect)
     _allow_charset(spark, opts["encoding"])
     reader = spark.read.options(**opts)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(path if isinstance(path, str) else list(path))
+    paths = path if isinstance(path, str) else list(path)
+    if dialect == "lake_lfcr" and schema is not None:
+        df = _read_lfcr(reader, paths, schema)
+    else:
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.csv(paths)
     if columns is not None:
         df = df.select(*columns)
     return df
 
 
+def _read_lfcr(reader, paths, schema: T.StructType) -> DataFrame:
+    # With a two-character record end, Spark's parser leaves the CR of "LF CR" at the start
+    # of a record that follows a quoted last field. Lake files lead with a key column, whose
+    # values never begin with a CR, so the stray CR is removed from the first field before
+    # the declared types are applied.
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = reader.schema(text).csv(paths)
+    first = schema.fields[0].name
+    fixed = raw.withColumn(first, F.regexp_replace(F.col(first), "^\r", ""))
+    return fixed.select(
+        *[
+            F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def read_typed_csv(
     spark: SparkSession,
     path: str,

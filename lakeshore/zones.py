@@ -57,6 +57,11 @@ def zone_path(spark: SparkSession, zone: str, table: str) -> str:
     return os.path.join(lake_root(spark), zone, table)
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path, for libraries that only open local files."""
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else ever writes there."""
     return os.path.join(checkpoint_root(spark), "runs", job, uuid.uuid4().hex)
