@@ -38,11 +38,11 @@ WIDE_COLUMNS = [
 ]
 
 
-def _sales(lines: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
+def _sales(lines: DataFrame, invoices: DataFrame, customers: DataFrame, title_names: bool = False) -> DataFrame:
     inv = invoices.select(F.col("InvoiceId").alias("__inv"), F.col("CustomerId").alias("__cust"))
-    cust = customers.select(
-        F.col("CustomerId").alias("__cid"), F.col("CustomerName").alias("__cname"), F.col("Company").alias("__company")
-    )
+    # Names are cleaned once per customer, before the customers meet their many lines.
+    name = title_text(strip_text("CustomerName")) if title_names else F.col("CustomerName")
+    cust = customers.select(F.col("CustomerId").alias("__cid"), name.alias("__cname"), F.col("Company").alias("__company"))
     return (
         lines.join(inv, F.col("InvoiceId") == F.col("__inv"), "left")
         .join(cust, F.col("__cust") == F.col("__cid"), "left")
@@ -66,12 +66,12 @@ def sales_wide_table(tracks: DataFrame, lines: DataFrame, invoices: DataFrame, c
         F.col("UnitPrice").cast("double").alias("PrecioUnitario"),
     )
     t = sequence.number_in_group(t, ["NombreAlbum"], [F.col("IdCancion")], "NumeroPista")
-    s = _sales(lines, invoices, customers).select(
+    s = _sales(lines, invoices, customers, title_names=True).select(
         F.col("TrackId").alias("__track"),
         F.col("InvoiceId").alias("NumeroFactura"),
         F.col("InvoiceLineId").alias("NumeroLineaFactura"),
         F.col("Quantity").cast("long").alias("Cantidad"),
-        title_text(strip_text("__cname")).alias("NombreCompletoCliente"),
+        F.col("__cname").alias("NombreCompletoCliente"),
         strip_text("__company").alias("__company"),
     )
     wide = t.join(s, F.col("IdCancion") == F.col("__track"), "left").withColumn(

@@ -17,6 +17,7 @@ import json
 import os
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -139,17 +140,25 @@ def land_entities(
     process: str,
     run_id: str,
     zone: str = "landing",
+    parallel: int = 4,
 ) -> DataFrame:
-    """Land each entity into ``zone`` with lineage; one result row per entity."""
+    """Land each entity into ``zone`` with lineage; one result row per entity.
+
+    Entities are independent, so up to ``parallel`` of them are landed at the same time
+    as concurrent Spark jobs; small tables then do not leave the cluster idle.
+    """
     zone_root = os.path.join(zones.lake_root(spark), zone)
-    results = []
-    for spec in specs:
+
+    def land(spec: EntitySpec) -> tuple[str, int, int, str]:
         started = _now()
         read, landed = land_entity(read_landed(spark, data_dir, spec.name), spec, os.path.join(zone_root, spec.name))
         _record_entity_lineage(
             spark, zone_root, spec.name, process, run_id, f"lakeshore.sources.landing.{process}", started, _now(), read, landed
         )
-        results.append((spec.name, read, landed, run_id))
+        return (spec.name, read, landed, run_id)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(land, specs))
     return spark.createDataFrame(results, LANDING_RESULT)
 
 
