@@ -366,3 +366,24 @@ def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from lakeshore.operators.rollup import table_profile
 
     return table_profile(read_landed(spark, data_dir, "contacts"))
+
+
+def version_history(contacts: DataFrame) -> DataFrame:
+    """Every contact version with its validity interval ``[valid_from, valid_to)``.
+
+    Versions are the distinct rows per (contactid, modifiedon); a version is valid from its
+    own ``modifiedon`` until the next version's, and the latest one stays open (null end).
+    """
+    from pyspark.sql import Window
+
+    v = distinct_rows(contacts)
+    w = Window.partitionBy("contactid").orderBy("modifiedon")
+    return v.select(
+        "*",
+        F.col("modifiedon").alias("valid_from"),
+        F.lead("modifiedon").over(w).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return version_history(read_landed(spark, data_dir, "contacts"))
