@@ -73,12 +73,21 @@ def top_n_pivot(
     """Spread the first ``n`` rows per key into numbered columns.
 
     ``fields`` maps a source column to an output name pattern holding ``{k}`` (the rank).
-    The ranking keeps only ``n`` rows per key before the pivot, which is a fixed set of
-    ``n`` conditional aggregates rather than a data-dependent pivot.
+    The ranking keeps only ``n`` rows per key, so each key's list of ranked rows holds at
+    most ``n`` items; it is gathered with a hash-based object aggregate and the numbered
+    columns are read from it by rank, a fixed set of columns rather than a data-dependent
+    pivot.
     """
     ranked = sequence.top_n_per_key(df, [key], order, n, "__rank")
-    aggs = []
+    packed = ranked.groupBy(key).agg(
+        F.collect_list(F.struct(F.col("__rank").alias("rank"), *[F.col(c) for c in fields])).alias("__ranked")
+    )
+    def has_rank(k: int):
+        return lambda x: x["rank"] == k
+
+    cols = []
     for k in range(1, n + 1):
+        slot = F.get(F.filter("__ranked", has_rank(k)), 0)
         for src, pattern in fields.items():
-            aggs.append(F.max(F.when(F.col("__rank") == k, F.col(src))).alias(pattern.format(k=k)))
-    return ranked.groupBy(key).agg(*aggs)
+            cols.append(slot[src].alias(pattern.format(k=k)))
+    return packed.select(key, *cols)
