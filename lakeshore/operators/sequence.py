@@ -18,6 +18,7 @@ _B = "__bucket"
 _N = "__bucket_rows"
 _OFF = "__bucket_offset"
 _RN = "__rank"
+_TIE = "__tie"
 
 
 def number_in_group(
@@ -43,27 +44,113 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return top_n_per_key(df, keys, order, 1, _RN).drop(_RN)
 
 
+# Groups up to this many rows are handled by one window task; larger ones are split.
+MAX_ROWS_PER_TASK_GROUP = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest group of ``keys``: one partial aggregate, one number to the driver."""
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()
+    return int(row[0] or 0)
+
+
 def merge_intervals(
-    df: DataFrame, key: str, start: str, end: str, seg_start: str = "seg_start", seg_end: str = "seg_end"
+    df: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    seg_start: str = "seg_start",
+    seg_end: str = "seg_end",
+    max_rows_per_key: int = MAX_ROWS_PER_TASK_GROUP,
 ) -> DataFrame:
     """Reduce half-open ranges ``[start, end)`` per key to maximal disjoint segments.
 
-    Rows are sorted by start within each key; a row opens a new segment when it starts
-    after the running maximum of all earlier ends. Using the running maximum rather than
-    the previous row's end keeps a range that contains later ones open. Ranges that touch
-    (one ends where the next starts) share a segment. Empty or reversed ranges and null
-    bounds must be removed by the caller.
+    A range opens a new segment when it starts after the running maximum of all earlier
+    ends of its key (sorted by start); the running maximum, not the previous row's end,
+    keeps a range that contains later ones open, and ranges that touch share a segment.
+    Empty or reversed ranges and null bounds must be removed by the caller.
+
+    The size of the largest key is measured first. When every key fits one task, one
+    window per key does the work; otherwise the balanced variant splits hot keys.
     """
+    if largest_group(df.select(key), [key]) <= max_rows_per_key:
+        return _merge_intervals_per_key(df, key, start, end, seg_start, seg_end)
+    return merge_intervals_balanced(df, key, start, end, seg_start, seg_end)
+
+
+def _merge_intervals_per_key(df: DataFrame, key: str, start: str, end: str, seg_start: str, seg_end: str) -> DataFrame:
     w = Window.partitionBy(key).orderBy(F.col(start), F.col(end))
     prior_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(prior_end.isNull() | (F.col(start) > prior_end), 1).otherwise(0)
     flagged = df.select(key, start, end).withColumn("__opens", opens)
-    seg = flagged.withColumn(
-        "__seg", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    seg = flagged.withColumn("__seg", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return seg.groupBy(key, "__seg").agg(F.min(start).alias(seg_start), F.max(end).alias(seg_end)).drop("__seg")
+
+
+def merge_intervals_balanced(
+    df: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    seg_start: str = "seg_start",
+    seg_end: str = "seg_end",
+    buckets: int | None = None,
+) -> DataFrame:
+    """``merge_intervals`` for keys too large for one task.
+
+    Rows are range-partitioned on
+    (key, start, end, random tie) into ``buckets`` pinned by a checkpoint, so a key with a
+    huge number of ranges spans several buckets. Only keys at bucket boundaries can span
+    buckets (at most two per bucket); for them a tiny table carries the maximum end and the
+    latest segment start of earlier buckets into the next one. Windows then run per
+    (bucket, key), and segments are finished by a partial aggregate.
+    """
+    spark = df.sparkSession
+    zones.checkpoint_root(spark)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(key), F.col(start), F.col(end), F.col(_TIE)]
+    ranged = (
+        df.select(key, start, end)
+        .withColumn(_TIE, F.rand(11))
+        .repartitionByRange(n, *order)
+        .withColumn(_B, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    return seg.groupBy(key, "__seg").agg(
-        F.min(start).alias(seg_start), F.max(end).alias(seg_end)
-    ).drop("__seg")
+    edges = ranged.groupBy(_B).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
+    boundary = edges.select(F.col("__lo").alias("__k")).union(edges.select(F.col("__hi").alias("__k"))).distinct()
+    on_boundary = ranged.join(F.broadcast(boundary), F.col(key) == F.col("__k"), "left_semi")
+    before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+
+    # Carry 1: the largest end of the key in earlier buckets.
+    carry_end = (
+        on_boundary.groupBy(_B, key)
+        .agg(F.max(end).alias("__bmax"))
+        .withColumn("__carry_end", F.max("__bmax").over(before))
+        .select(_B, key, "__carry_end")
+    )
+    w = Window.partitionBy(_B, key).orderBy(*order)
+    prior = F.greatest(F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.col("__carry_end"))
+    opened = (
+        ranged.join(F.broadcast(carry_end), [_B, key], "left")
+        .withColumn("__open_start", F.when(prior.isNull() | (F.col(start) > prior), F.col(start)))
+        .withColumn("__local_seg", F.max("__open_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("__carry_end")
+        .checkpoint(eager=True)
+    )
+
+    # Carry 2: the latest segment start of the key in earlier buckets, for ranges that
+    # continue a segment opened before their bucket.
+    carry_seg = (
+        opened.join(F.broadcast(boundary), F.col(key) == F.col("__k"), "left_semi")
+        .groupBy(_B, key)
+        .agg(F.max("__open_start").alias("__bopen"))
+        .withColumn("__carry_seg", F.max("__bopen").over(before))
+        .select(_B, key, "__carry_seg")
+    )
+    segs = opened.join(F.broadcast(carry_seg), [_B, key], "left").withColumn(
+        "__seg", F.coalesce(F.col("__local_seg"), F.col("__carry_seg"))
+    )
+    return segs.groupBy(key, "__seg").agg(F.min(start).alias(seg_start), F.max(end).alias(seg_end)).drop("__seg")
 
 
 def covered_days(segments: DataFrame, key: str, seg_start: str = "seg_start", seg_end: str = "seg_end", name: str = "days") -> DataFrame:
@@ -90,15 +177,17 @@ def global_row_number(
     bucket. The running sum of those counts (one row per bucket) gives each bucket's
     offset. Each partition is then sorted locally and numbered in place, so after the range
     shuffle no further exchange is needed; buckets outside a requested page are dropped
-    before any sorting. Equal keys always land in the same bucket, so ties are numbered
-    consecutively.
+    before any sorting. A random tie-breaker (pinned by the checkpoint) follows the order
+    columns, so even one key repeated a huge number of times spreads over several buckets;
+    its rows still get consecutive numbers.
     """
     spark = df.sparkSession
     zones.checkpoint_root(spark)
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c).asc_nulls_first() for c in order]
+    sort_cols = [F.col(c).asc_nulls_first() for c in order] + [F.col(_TIE)]
     ranged = (
-        df.repartitionByRange(n_buckets, *sort_cols)
+        df.withColumn(_TIE, F.rand(7))
+        .repartitionByRange(n_buckets, *sort_cols)
         .withColumn(_B, F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -126,7 +215,44 @@ def global_row_number(
         numbered = numbered.where(F.col(name) >= first)
     if last is not None:
         numbered = numbered.where(F.col(name) <= last)
-    return numbered.drop(_B, _OFF)
+    return numbered.drop(_B, _OFF, _TIE)
+
+
+def number_in_group_any_size(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str = "seq",
+    max_rows_per_group: int = MAX_ROWS_PER_TASK_GROUP,
+) -> DataFrame:
+    """Number rows 1, 2, ... within each group in ascending ``order`` (nulls first).
+
+    The largest group is measured first: when every group fits one task a window per
+    group numbers the rows, otherwise ``number_in_group_balanced`` splits hot groups.
+    """
+    if largest_group(df.select(*group), group) <= max_rows_per_group:
+        return number_in_group(df, group, [F.col(c).asc_nulls_first() for c in order], name)
+    return number_in_group_balanced(df, group, order, name)
+
+
+def number_in_group_balanced(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "seq", buckets: int | None = None
+) -> DataFrame:
+    """Number rows 1, 2, ... within each group in ascending ``order``, for any group size.
+
+    Rows get global positions in (group, order) with ``global_row_number``, which splits a
+    hot group over several buckets; a row's number in its group is its position minus the
+    group's first position plus one. The first positions are a partial aggregate, and the
+    join back is one AQE-managed equi-join on the group key.
+    """
+    numbered = global_row_number(df, [*group, *order], "__pos", buckets=buckets)
+    firsts = numbered.groupBy(*group).agg(F.min("__pos").alias("__first"))
+    cond = None
+    for g in group:
+        c = numbered[g].eqNullSafe(firsts[g])
+        cond = c if cond is None else cond & c
+    joined = numbered.join(firsts, cond).select(numbered["*"], firsts["__first"])
+    return joined.withColumn(name, F.col("__pos") - F.col("__first") + 1).drop("__pos", "__first")
 
 
 def sort_with_position(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFrame:

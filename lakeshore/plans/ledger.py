@@ -209,9 +209,13 @@ def dimension_list_ops(ledger: DataFrame) -> DataFrame:
 
 
 def voucher_line_numbers(ledger: DataFrame) -> DataFrame:
-    """Number the postings of each voucher from 1 in record-id order."""
+    """Number the postings of each voucher from 1 in record-id order.
+
+    A voucher too large for one task is numbered through balanced global positions
+    instead of one window partition.
+    """
     p = postings(ledger, "DATAAREAID", "VOUCHER")
-    numbered = sequence.number_in_group(p, ["DATAAREAID", "VOUCHER"], [F.col("RECID")], "line_no")
+    numbered = sequence.number_in_group_any_size(p, ["DATAAREAID", "VOUCHER"], ["RECID"], "line_no")
     return numbered.select("DATAAREAID", "VOUCHER", "RECID", F.col("line_no").cast("int"))
 
 
@@ -224,26 +228,40 @@ def keyed_page(
     return page.select("RECID", "row_num")
 
 
+# Copies of one row are expanded back in chunks of at most this many rows.
+COPY_CHUNK = 10_000
+
+
 def validate_postings(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each posting with the first rule it fails, or a null reason when it is valid.
 
     Rules in order: the account must exist for the same company (codes compared stripped
     and upper-cased); the currency must be present; and a whole-row copy after the first
     is a repeat.
+
+    Whole-row copies are counted by a partial aggregate, so even a row repeated a huge
+    number of times collapses on the map side before any shuffle; the copies are then
+    expanded again in chunks of at most ``COPY_CHUNK`` rows, so no array or task holds a
+    whole group of copies.
     """
     known = accounts.select(company_code().alias("__co"), F.col("ACCOUNTNUM").alias("__acc")).distinct()
-    marked = ledger.join(
+    copies = ledger.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("__n"))
+    marked = copies.join(
         known.withColumn("__known", F.lit(True)),
         (company_code() == F.col("__co")) & (F.col("ACCOUNTNUM") == F.col("__acc")),
         "left",
     ).drop("__co", "__acc")
-    copy_no = F.row_number().over(Window.partitionBy("RECID").orderBy(F.lit(1)))
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("__n") - 1) / COPY_CHUNK).cast("long")))
+    copy_no = F.explode(
+        F.sequence(F.col("__chunk") * COPY_CHUNK + 1, F.least((F.col("__chunk") + 1) * COPY_CHUNK, F.col("__n")))
+    )
+    expanded = marked.withColumn("__chunk", chunk).withColumn("__copy", copy_no)
     reason = (
         F.when(F.col("__known").isNull(), "unknown_account")
         .when(F.col("CURRENCYCODE").isNull(), "missing_currency")
         .when(F.col("__copy") > 1, "repeated_row")
     )
-    return marked.withColumn("__copy", copy_no).withColumn("reason", reason).drop("__known", "__copy")
+    return expanded.withColumn("reason", reason).drop("__known", "__n", "__chunk", "__copy")
 
 
 def build_validated_postings(spark: SparkSession, data_dir: str) -> DataFrame:

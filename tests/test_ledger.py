@@ -48,3 +48,23 @@ def test_pages_cover_each_row_once(spark, small_dir):
         seen += [r.row_num for r in ledger.keyed_page(lt, offset=k * size, size=size).collect()]
     assert sorted(seen) == list(range(1, total + 1))
     assert ledger.keyed_page(lt, offset=total, size=size).count() == 0
+
+
+def test_validation_expands_many_copies(spark, small_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from lakeshore.sources.schemas import LANDED_SCHEMAS
+
+    # A made-up posting repeated 25,000 times, plus one posting on an unknown account.
+    row = ("bsc", 1, "5720001", dt.date(2024, 1, 2), "V1", "x", Decimal("1.00"), Decimal("1.00"), "EUR", ["a", "b", ""], 1,
+           dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2))
+    other = ("bsc", 2, "nope", dt.date(2024, 1, 2), "V1", None, Decimal("-1.00"), Decimal("-1.00"), None, ["a"], 1,
+             dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2))
+    one = spark.createDataFrame([row], LANDED_SCHEMAS["ledger_trans"])
+    many = one.crossJoin(spark.range(25_000).select()).unionByName(spark.createDataFrame([other], LANDED_SCHEMAS["ledger_trans"]))
+    accounts = spark.createDataFrame([("BSC ", "5720001", "Bank", 3)], LANDED_SCHEMAS["ledger_accounts"])
+    got = ledger.validate_postings(many, accounts).groupBy("RECID", "reason").count().collect()
+    assert sorted((r.RECID, r.reason, r["count"]) for r in got) == [
+        (1, None, 1), (1, "repeated_row", 24_999), (2, "unknown_account", 1)
+    ]

@@ -81,12 +81,26 @@ def test_merge_intervals_covers_the_same_days(spark, raw):
     base = dt.date(2020, 1, 1)
     rows = [(k, base + dt.timedelta(days=s), base + dt.timedelta(days=s + n)) for s, n, k in raw]
     df = spark.createDataFrame(rows, "k string, s date, e date")
-    segs = sequence.merge_intervals(df, "k", "s", "e").collect()
-    for key in {r[0] for r in rows}:
-        mine = sorted((r.seg_start, r.seg_end) for r in segs if r.k == key)
-        assert _days(mine) == _days([(s, e) for k, s, e in rows if k == key])
-        for (s1, e1), (s2, e2) in zip(mine, mine[1:]):
-            assert e1 < s2
+    for segs in (
+        sequence.merge_intervals(df, "k", "s", "e").collect(),
+        sequence.merge_intervals_balanced(df, "k", "s", "e", buckets=4).collect(),
+    ):
+        for key in {r[0] for r in rows}:
+            mine = sorted((r.seg_start, r.seg_end) for r in segs if r.k == key)
+            assert _days(mine) == _days([(s, e) for k, s, e in rows if k == key])
+            for (s1, e1), (s2, e2) in zip(mine, mine[1:]):
+                assert e1 < s2
+
+
+def test_group_numbering_same_either_way(spark):
+    rows = [("g1", i) for i in range(50)] + [("g2", i) for i in range(7)] + [(None, 3), (None, 1)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    simple = sorted((r.g or "", r.v, r.n) for r in sequence.number_in_group_any_size(df, ["g"], ["v"], "n").collect())
+    split = sorted(
+        (r.g or "", r.v, r.n) for r in sequence.number_in_group_balanced(df, ["g"], ["v"], "n", buckets=5).collect()
+    )
+    assert simple == split
+    assert max(r[2] for r in simple if r[0] == "g1") == 50
 
 
 def test_global_row_number_pages_cover_each_row_once(spark):
