@@ -61,10 +61,9 @@ def test_validation_expands_many_copies(spark, small_dir):
            dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2))
     other = ("bsc", 2, "nope", dt.date(2024, 1, 2), "V1", None, Decimal("-1.00"), Decimal("-1.00"), None, ["a"], 1,
              dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2))
-    one = spark.createDataFrame([row], LANDED_SCHEMAS["ledger_trans"])
-    many = one.crossJoin(spark.range(25_000).select()).unionByName(spark.createDataFrame([other], LANDED_SCHEMAS["ledger_trans"]))
+    many = spark.createDataFrame([row] * 25_000 + [other], LANDED_SCHEMAS["ledger_trans"])
     accounts = spark.createDataFrame([("BSC ", "5720001", "Bank", 3)], LANDED_SCHEMAS["ledger_accounts"])
     got = ledger.validate_postings(many, accounts).groupBy("RECID", "reason").count().collect()
-    assert sorted((r.RECID, r.reason, r["count"]) for r in got) == [
-        (1, None, 1), (1, "repeated_row", 24_999), (2, "unknown_account", 1)
+    assert sorted((r.RECID, r.reason or "", r["count"]) for r in got) == [
+        (1, "", 1), (1, "repeated_row", 24_999), (2, "unknown_account", 1)
     ]
