@@ -1,16 +1,18 @@
 """Latest-wins merges of extracts into a persistent keyed table.
 
-The table is a series of immutable Parquet versions ``<table>/v=<n>`` plus a small
+The table is a series of immutable Parquet versions ``<table>/v=<n>-<id>`` plus a small
 ``_current`` marker naming the committed one. A merge reads the committed version,
 unions the incoming batch, keeps the greatest version column per key and writes the next
-version; only then is the marker moved. A merge that dies half-way leaves an uncommitted
-folder that the next merge overwrites, and replaying a batch changes nothing because an
-equal or older version never wins. Readers always see one consistent version.
+version into a folder of its own; only then is the marker moved. A merge that dies
+half-way leaves an uncommitted folder that no reader ever opens and nothing deletes, and
+replaying a batch changes nothing because an equal or older version never wins. Readers
+always see one consistent version.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +24,26 @@ from lakeshore.sources import hadoop_fs
 _MARKER = "_current"
 
 
-def committed_version(spark: SparkSession, table: str) -> int | None:
+def _committed(spark: SparkSession, table: str) -> tuple[int, str] | None:
     text = hadoop_fs.read_text(spark, os.path.join(table, _MARKER))
-    return int(text) if text else None
+    if not text:
+        return None
+    number, folder = text.split(" ", 1)
+    return int(number), folder
+
+
+def committed_version(spark: SparkSession, table: str) -> int | None:
+    c = _committed(spark, table)
+    return c[0] if c else None
 
 
 def read_current(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The committed version of the table, or ``None`` before the first merge."""
-    v = committed_version(spark, table)
-    if v is None:
+    c = _committed(spark, table)
+    if c is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(os.path.join(table, f"v={v}"))
+    return reader.parquet(os.path.join(table, c[1]))
 
 
 def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], version: str) -> int:
@@ -47,6 +57,7 @@ def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], version: str
     combined = batch if current is None else current.unionByName(batch.select(*current.columns))
     latest = latest_per_key(combined, list(keys), version)
     n = (committed_version(spark, table) or 0) + 1
-    latest.write.mode("overwrite").parquet(os.path.join(table, f"v={n}"))
-    hadoop_fs.write_text(spark, os.path.join(table, _MARKER), str(n))
+    folder = f"v={n}-{uuid.uuid4().hex}"
+    latest.write.mode("errorifexists").parquet(os.path.join(table, folder))
+    hadoop_fs.write_text(spark, os.path.join(table, _MARKER), f"{n} {folder}")
     return n

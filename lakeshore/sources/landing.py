@@ -258,10 +258,11 @@ def resumable_landing(
     """Land ``source`` slice by slice, skipping slices a previous run finished.
 
     The slice plan is stored in ``progress`` on the first run and reused by every restart,
-    so slice boundaries never move. Each slice overwrites its own folder
-    ``target/slice=<i>`` (discarding any partial output of an interrupted attempt) and
-    then writes its marker. ``only_slices`` restricts a run to some slices. Returns the
-    slices landed by this call.
+    so slice boundaries never move. Each attempt at a slice writes a folder of its own,
+    ``target/slice=<i>/attempt=<id>``, and then commits it with a marker naming that
+    folder; output of an interrupted attempt is never committed, so it is never read and
+    never appended to. ``only_slices`` restricts a run to some slices. Returns the slices
+    landed by this call.
     """
     spark = source.sparkSession
     plan_path = os.path.join(progress, "plan.json")
@@ -276,12 +277,17 @@ def resumable_landing(
     for i, pred in enumerate(preds):
         if f"slice-{i}" in done or (only_slices is not None and i not in only_slices):
             continue
-        keys_first(source.where(F.expr(pred)), keys).write.mode("overwrite").parquet(os.path.join(target, f"slice={i}"))
-        hadoop_fs.write_text(spark, os.path.join(progress, "done", f"slice-{i}"), "done")
+        attempt = os.path.join(target, f"slice={i}", f"attempt={uuid.uuid4().hex}")
+        keys_first(source.where(F.expr(pred)), keys).write.mode("errorifexists").parquet(attempt)
+        hadoop_fs.write_text(spark, os.path.join(progress, "done", f"slice-{i}"), attempt)
         landed.append(i)
     return landed
 
 
-def read_slices(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The landed table made of all slice folders."""
-    return spark.read.schema(schema).parquet(os.path.join(target, "slice=*"))
+def read_slices(spark: SparkSession, progress: str, schema: T.StructType) -> DataFrame:
+    """The landed table: the committed attempt of every finished slice."""
+    done = os.path.join(progress, "done")
+    folders = [hadoop_fs.read_text(spark, os.path.join(done, name)) for name in hadoop_fs.list_names(spark, done)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

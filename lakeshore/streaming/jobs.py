@@ -14,8 +14,6 @@ state on local disk instead of the executor heap.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,8 +107,10 @@ def count_new_opportunities(
     """Running count of distinct opportunities per creation day, written after each batch.
 
     Versions and repeats of an opportunity are dropped by keyed state before counting, so
-    each opportunity counts once on its creation day however late it arrives. The complete
-    per-day counts (one row per day) replace the result table after every batch.
+    each opportunity counts once on its creation day however late it arrives. Each batch
+    emits only the days whose count changed (update mode) and merges them into the result
+    table; a day's count only grows, so the greatest count per day is the current one and
+    a replayed batch changes nothing.
     """
     rows = _source(spark, source, LANDED_SCHEMAS["opportunities"], files_per_batch).select("opportunityid", "createdon")
     counts = (
@@ -120,11 +120,14 @@ def count_new_opportunities(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(result, "counts"))
+        merge_latest(batch, result, ["created_date"], "opportunities")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
 def read_opportunity_counts(spark: SparkSession, result: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(result, "counts"))
+    current = read_current(spark, result)
+    if current is None:
+        raise ValueError(f"no committed counts in {result}")
+    return current

@@ -193,3 +193,16 @@ def test_top_n_pivot_fills_missing_slots(spark):
     out = rollup.top_n_pivot(df, "k", [F.col("amt").desc()], 3, {"name": "name_{k}"})
     got = {r.k: (r.name_1, r.name_2, r.name_3) for r in out.collect()}
     assert got == {"x": ("n2", "n1", None), "y": ("m", None, None)}
+
+
+def test_first_match_parent_filters_and_null_safe_lookup(spark):
+    facts = spark.createDataFrame([("k1", 3, "c"), ("k1", 1, "a"), ("k2", 2, "b"), (None, 0, "z")], "k string, o int, v string")
+    got = {r.k: r.v for r in lookup.first_match(facts, "k", F.col("o"), ["v"]).collect()}
+    assert got == {"k1": "a", "k2": "b", None: "z"}
+    parents = spark.createDataFrame([("k1",), ("k1",)], "k string")
+    assert sorted(r.v for r in lookup.keep_active_parents(facts, parents, "k").collect()) == ["a", "c"]
+    assert sorted(r.v for r in lookup.exclude_flagged(facts, parents, "k").collect()) == ["b", "z"]
+    dim = spark.createDataFrame([(None, "null key"), ("k2", "two")], "key string, label string")
+    plain = {r.v: r.label for r in lookup.left_lookup(facts, dim, "k", "key", {"label": "label"}).collect()}
+    safe = {r.v: r.label for r in lookup.left_lookup(facts, dim, "k", "key", {"label": "label"}, null_safe=True).collect()}
+    assert plain["z"] is None and safe["z"] == "null key" and plain["b"] == safe["b"] == "two"
