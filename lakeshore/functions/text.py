@@ -12,6 +12,8 @@ from lakeshore.functions.columns import col_of
 WHITE_SPACE_CLASS = r"[\s\x1c-\x1f]"
 _OUTER_WHITE_SPACE = rf"(?U)^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 _WHITE_SPACE_RUN = rf"(?U){WHITE_SPACE_CLASS}+"
+# A private-use character that marks word starts for title casing; it never occurs in text.
+_WORD_MARK = "\ue000"
 
 
 def strip_text(c: Column | str) -> Column:
@@ -40,19 +42,15 @@ def upper_text(c: Column | str) -> Column:
 def title_text(c: Column | str) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
-    ``'ac/dc'`` gives ``'Ac/Dc'``, where ``initcap`` would give ``'Ac/dc'``: the text is cut
-    into letter and non-letter runs and only letter runs are re-cased.
+    ``'ac/dc'`` gives ``'Ac/Dc'``, where ``initcap`` alone would give ``'Ac/dc'``, because
+    ``initcap`` starts words only after a space. A marker and a space are put after every
+    non-letter, so each run of letters starts a word for ``initcap``, and the markers are
+    removed again. Only native string functions are used, so the expression stays inside
+    whole-stage code generation.
     """
     c = col_of(c)
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    recased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
-    return F.when(c.isNotNull(), F.array_join(recased, ""))
+    marked = F.regexp_replace(c, r"(\P{L})", "$1" + _WORD_MARK + " ")
+    return F.regexp_replace(F.initcap(marked), _WORD_MARK + " ", "")
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:

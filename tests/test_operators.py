@@ -206,3 +206,11 @@ def test_first_match_parent_filters_and_null_safe_lookup(spark):
     plain = {r.v: r.label for r in lookup.left_lookup(facts, dim, "k", "key", {"label": "label"}).collect()}
     safe = {r.v: r.label for r in lookup.left_lookup(facts, dim, "k", "key", {"label": "label"}, null_safe=True).collect()}
     assert plain["z"] is None and safe["z"] == "null key" and plain["b"] == safe["b"] == "two"
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="abZ éÉ'/-1_\tçÑ", max_size=14), min_size=1, max_size=8))
+def test_title_matches_python_property(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.a for r in df.select(text.title_text("s").alias("a")).collect()]
+    assert got == [v.title() for v in values]
