@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore import zones
+from lakeshore.functions import collections
 from lakeshore.functions.text import blank_to_null, split_words, strip_text
 from lakeshore.operators import sequence
 from lakeshore.operators.lookup import enum_decode
@@ -183,27 +184,28 @@ def posting_words(ledger: DataFrame) -> DataFrame:
 def voucher_slices(ledger: DataFrame) -> DataFrame:
     """Slices and searches of each distinct voucher code, counting characters from 0."""
     v = ledger.select("VOUCHER").distinct()
-    n = F.length("VOUCHER")
+    # The middle ends at the absolute index length - 8; a negative end means an empty range
+    # here, not a count from the end as in a Python slice.
+    middle = F.substring("VOUCHER", 4, F.greatest(F.length("VOUCHER") - 11, F.lit(0)))
     return v.select(
         "VOUCHER",
-        F.substring("VOUCHER", 1, 2).alias("head"),
-        F.when(n >= 7, F.substring("VOUCHER", -7, 7)).otherwise(F.col("VOUCHER")).alias("tail"),
-        F.expr("substring(VOUCHER, 4, greatest(length(VOUCHER) - 11, 0))").alias("middle"),
+        collections.py_slice("VOUCHER", 0, 2).alias("head"),
+        collections.py_slice("VOUCHER", -7).alias("tail"),
+        middle.alias("middle"),
         F.col("VOUCHER").contains("BSC").alias("has_bsc"),
-        (F.instr("VOUCHER", "-") - 1).cast("int").alias("first_dash"),
+        collections.find("VOUCHER", "-").alias("first_dash"),
     )
 
 
 def dimension_list_ops(ledger: DataFrame) -> DataFrame:
     """Size, indexed entries, removal of the first empty entry and appending the company."""
     p = postings(ledger, "DIMENSION", "DATAAREAID")
-    first_empty = F.array_position("DIMENSION", "")
     return p.select(
         "RECID",
         F.size("DIMENSION").cast("int").alias("n"),
-        F.get("DIMENSION", 0).alias("department"),
-        F.get("DIMENSION", 1).alias("cost_centre"),
-        F.filter("DIMENSION", lambda x, i: (i + 1) != first_empty).alias("without_first_empty"),
+        collections.element_or_null("DIMENSION", 0).alias("department"),
+        collections.element_or_null("DIMENSION", 1).alias("cost_centre"),
+        collections.remove_first("DIMENSION", "").alias("without_first_empty"),
         F.array_append("DIMENSION", F.col("DATAAREAID")).alias("with_company"),
     )
 
