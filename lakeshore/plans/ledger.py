@@ -333,3 +333,32 @@ def first_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_landed(spark, data_dir, "ledger_accounts")
     top = sequence.first_rows(accounts, [F.col("DATAAREAID"), F.col("ACCOUNTNUM")], 5)
     return top.select(F.col("pos").cast("int"), "DATAAREAID", "ACCOUNTNUM", "ACCOUNTNAME", "ACCOUNTPLTYPE")
+
+
+def balance_by_account_type(ledger: DataFrame, accounts: DataFrame, enum: DataFrame) -> DataFrame:
+    """Monthly movement and closing balance per company and ledger account type.
+
+    The monthly trial balance (already one row per company, account and month) meets the
+    chart of accounts on the stripped, upper-cased company and the exact account number;
+    an account the chart does not know, or whose type has no description, falls in a null
+    type. The closing balance of a type is the running sum of its monthly net movement, so
+    accounts without postings in a month still count with their earlier balance.
+    """
+    tb = trial_balance(ledger)
+    types = (
+        accounts.select(company_code().alias("__co"), F.col("ACCOUNTNUM").alias("__acc"), "ACCOUNTPLTYPE")
+        .join(enum.select(F.col("Value").alias("ACCOUNTPLTYPE"), F.col("Description").alias("account_type")), "ACCOUNTPLTYPE", "left")
+        .groupBy("__co", "__acc")
+        .agg(F.min("account_type").alias("account_type"))
+    )
+    typed = tb.join(types, (F.col("company") == F.col("__co")) & (F.col("ACCOUNTNUM") == F.col("__acc")), "left")
+    monthly = typed.groupBy("company", "account_type", "month").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("net").cast("decimal(28,2)").alias("net"),
+    )
+    w = Window.partitionBy("company", "account_type").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("closing", F.sum("net").over(w).cast("decimal(28,2)"))
+
+
+def account_balance_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balance_by_account_type(_ledger(spark, data_dir), read_landed(spark, data_dir, "ledger_accounts"), account_type_enum(spark))

@@ -21,6 +21,7 @@ CASES = [
     (ledger.ledger_company_page, "keyed_row_range"),
     (ledger.build_validated_postings, "ledger_trans_validation"),
     (ledger.first_accounts, "head_rows"),
+    (ledger.account_balance_by_type, "account_balance_by_type"),
 ]
 
 
