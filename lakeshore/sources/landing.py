@@ -172,6 +172,37 @@ def erp_landing(spark: SparkSession, data_dir: str, run_id: str = "erp-landing")
     return land_entities(spark, data_dir, ERP_ENTITIES, "erp_landing", run_id)
 
 
+def land_from_database(
+    spark: SparkSession,
+    url: str,
+    spec: EntitySpec,
+    driver: str | None = None,
+    slice_column: str | None = None,
+    n_slices: int = 8,
+    table: str | None = None,
+    run_id: str = "database-landing",
+    zone: str = "landing",
+) -> tuple[int, int]:
+    """Land one database table: parallel JDBC slices, active filter pushed into the query.
+
+    With ``slice_column`` (numeric) the table is read in ``n_slices`` ranges whose outer
+    ranges are open and whose first range also takes null keys, so the slices hold every
+    row once. The filter is a Catalyst predicate on the JDBC relation, so it reaches the
+    database's WHERE clause. Returns (rows read, rows landed) and records lineage.
+    """
+    from lakeshore.sources import jdbc
+
+    zone_root = os.path.join(zones.lake_root(spark), zone)
+    started = _now()
+    source = jdbc.read_table(spark, url, table or spec.name, driver, slice_column=slice_column, num_slices=n_slices)
+    read, landed = land_entity(source, spec, os.path.join(zone_root, spec.name))
+    _record_entity_lineage(
+        spark, zone_root, spec.name, "database_landing", run_id, "lakeshore.sources.landing.land_from_database",
+        started, _now(), read, landed,
+    )
+    return read, landed
+
+
 def active_entity_ingest(
     spark: SparkSession, data_dir: str, entity: str = "contacts", active_filter: str | None | bool = True
 ) -> DataFrame:

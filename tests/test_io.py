@@ -99,3 +99,17 @@ def test_slice_predicates_cover_extremes_once():
     assert preds == ["RECID < 10", "RECID >= 10 AND RECID < 20", "RECID >= 20", "RECID IS NULL"]
     assert landing.default_key("opportunities") == "opportunityid"
     assert landing.default_key("contacts") == "contactid"
+
+
+def test_land_from_database_in_slices(spark, odd_dir):
+    url = lake_io.embedded_database_url()
+    from lakeshore.sources import jdbc
+
+    source = read_landed(spark, odd_dir, "fellowships")
+    jdbc.replace_table(source.drop("ie_amount"), url, "fellowships", jdbc.DERBY_DRIVER)
+    spec = landing.EntitySpec("fellowships", ("ie_applicationfafellowshipid",), "statecode = 0")
+    read, landed = landing.land_from_database(spark, url, spec, jdbc.DERBY_DRIVER, slice_column="ie_aidstatecode", n_slices=3)
+    assert read == source.count()
+    assert landed == source.where("statecode = 0").count()
+    out = spark.read.parquet(zones.zone_path(spark, "landing", "fellowships"))
+    assert out.columns[0] == "ie_applicationfafellowshipid" and out.count() == landed
