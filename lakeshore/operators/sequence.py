@@ -235,6 +235,41 @@ def number_in_group_any_size(
     return number_in_group_balanced(df, group, order, name)
 
 
+def with_neighbour(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    offset: int = -1,
+    prefix: str = "prev_",
+    seq: str | None = None,
+    max_rows_per_group: int = MAX_ROWS_PER_TASK_GROUP,
+) -> DataFrame:
+    """Add the ``cols`` of the row ``offset`` places away within its group (``lag`` for -1,
+    ``lead`` for +1) as ``prefix + col``, with rows ordered by ``order`` (nulls first).
+
+    When every group fits one task this is one window; otherwise rows are numbered with
+    ``number_in_group_balanced`` and joined to their neighbour on (group, number), an
+    equi-join whose skewed partitions AQE splits. ``seq`` keeps the row number when given.
+    """
+    if largest_group(df.select(*group), group) <= max_rows_per_group:
+        w = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        out = df.withColumns({f"{prefix}{c}": F.lag(c, -offset).over(w) for c in cols})
+        return out.withColumn(seq, F.row_number().over(w)) if seq else out
+    name = seq or "__seq"
+    numbered = number_in_group_balanced(df, group, order, name)
+    other = numbered.select(
+        *[F.col(g).alias(f"__g_{i}") for i, g in enumerate(group)],
+        (F.col(name) - offset).alias("__target"),
+        *[F.col(c).alias(f"{prefix}{c}") for c in cols],
+    )
+    cond = F.col(name) == F.col("__target")
+    for i, g in enumerate(group):
+        cond = cond & numbered[g].eqNullSafe(F.col(f"__g_{i}"))
+    joined = numbered.join(other, cond, "left").drop("__target", *[f"__g_{i}" for i in range(len(group))])
+    return joined if seq else joined.drop(name)
+
+
 def number_in_group_balanced(
     df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "seq", buckets: int | None = None
 ) -> DataFrame:

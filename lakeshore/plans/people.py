@@ -302,15 +302,10 @@ def email_changes(contacts: DataFrame) -> DataFrame:
 
     Two missing e-mails count as equal (a null-safe comparison).
     """
-    from pyspark.sql import Window
-
     v = distinct_rows(contacts.select("contactid", "modifiedon", "emailaddress1"))
-    w = Window.partitionBy("contactid").orderBy("modifiedon")
-    prev = v.withColumns(
-        {"prev": F.lag("emailaddress1").over(w), "n": F.row_number().over(w)}
-    )
-    return prev.where(F.col("n") > 1).select(
-        "contactid", "modifiedon", (~F.col("emailaddress1").eqNullSafe(F.col("prev"))).alias("email_changed")
+    prev = sequence.with_neighbour(v, ["contactid"], ["modifiedon"], ["emailaddress1"], -1, "prev_", seq="__n")
+    return prev.where(F.col("__n") > 1).select(
+        "contactid", "modifiedon", (~F.col("emailaddress1").eqNullSafe(F.col("prev_emailaddress1"))).alias("email_changed")
     )
 
 
@@ -374,14 +369,12 @@ def version_history(contacts: DataFrame) -> DataFrame:
     Versions are the distinct rows per (contactid, modifiedon); a version is valid from its
     own ``modifiedon`` until the next version's, and the latest one stays open (null end).
     """
-    from pyspark.sql import Window
-
     v = distinct_rows(contacts)
-    w = Window.partitionBy("contactid").orderBy("modifiedon")
-    return v.select(
-        "*",
+    nxt = sequence.with_neighbour(v, ["contactid"], ["modifiedon"], ["modifiedon"], 1, "next_")
+    return nxt.select(
+        *contacts.columns,
         F.col("modifiedon").alias("valid_from"),
-        F.lead("modifiedon").over(w).alias("valid_to"),
+        F.col("next_modifiedon").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

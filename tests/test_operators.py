@@ -214,3 +214,19 @@ def test_title_matches_python_property(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.a for r in df.select(text.title_text("s").alias("a")).collect()]
     assert got == [v.title() for v in values]
+
+
+def test_neighbour_same_either_way(spark):
+    rows = [("a", 1, "x"), ("a", 2, None), ("a", 3, "y"), ("b", 5, "z"), (None, 1, "n")]
+    df = spark.createDataFrame(rows, "g string, t int, v string")
+    for offset in (-1, 1):
+        window = sorted(
+            (r.g or "", r.t, r.nb_v or "") for r in sequence.with_neighbour(df, ["g"], ["t"], ["v"], offset, "nb_").collect()
+        )
+        joined = sorted(
+            (r.g or "", r.t, r.nb_v or "")
+            for r in sequence.with_neighbour(df, ["g"], ["t"], ["v"], offset, "nb_", max_rows_per_group=0).collect()
+        )
+        assert window == joined
+    prev = {(r.g, r.t): r.nb_v for r in sequence.with_neighbour(df, ["g"], ["t"], ["v"], -1, "nb_").collect()}
+    assert prev[("a", 3)] is None and prev[("a", 2)] == "x" and prev[("a", 1)] is None
