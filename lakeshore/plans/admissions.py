@@ -18,7 +18,8 @@ from lakeshore.functions.calendar import academic_year, intake_date
 from lakeshore.functions.text import strip_text
 from lakeshore.operators.lookup import exclude_flagged, option_set_decode
 from lakeshore.operators.versions import latest_per_key
-from lakeshore.plans.people import _publish, current_contacts
+from lakeshore.plans.people import current_contacts
+from lakeshore.sources.lineage import publish_extract
 from lakeshore.plans.program import fictitious_programs
 from lakeshore.sources import hadoop_fs
 from lakeshore.sources.landed import read_landed
@@ -132,10 +133,10 @@ def build_offering_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     programs = read_landed(spark, data_dir, "programs")
     real = exclude_flagged(programs, fictitious_programs(programs), "ie_programid")
     links = read_landed(spark, data_dir, "program_schools").join(real.select("ie_programid"), "ie_programid", "left_semi")
-    _publish(real, "program", "lakeshore.plans.admissions.build_offering_mart")
-    _publish(links, "program_schools", "lakeshore.plans.admissions.build_offering_mart")
+    publish_extract(real, "program", "lakeshore.plans.admissions.build_offering_mart")
+    publish_extract(links, "program_schools", "lakeshore.plans.admissions.build_offering_mart")
     mart = offerings(read_landed(spark, data_dir, "opportunities"), programs)
-    return _publish(mart, "offering", "lakeshore.plans.admissions.build_offering_mart").select(*mart.columns)
+    return publish_extract(mart, "offering", "lakeshore.plans.admissions.build_offering_mart").select(*mart.columns)
 
 
 def opportunity_mart(opportunities: DataFrame, contacts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def build_opportunity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         read_landed(spark, data_dir, "contacts"),
         read_landed(spark, data_dir, "option_labels"),
     )
-    return _publish(mart, "opportunity", "lakeshore.plans.admissions.build_opportunity_mart").select(*mart.columns)
+    return publish_extract(mart, "opportunity", "lakeshore.plans.admissions.build_opportunity_mart").select(*mart.columns)
 
 
 def staged_current_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:

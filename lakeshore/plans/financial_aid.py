@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lakeshore.functions.text import strip_text
 from lakeshore.operators import rollup, sequence
 from lakeshore.operators.versions import distinct_rows
-from lakeshore.plans.people import _publish, current_contacts
+from lakeshore.plans.people import current_contacts
+from lakeshore.sources.lineage import publish_extract
 from lakeshore.sources.landed import read_landed
 
 AID = "ie_financialaidid"
@@ -142,4 +143,4 @@ def financial_aid_mart(fellowships: DataFrame, contacts: DataFrame) -> DataFrame
 def build_financial_aid_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the FinancialAid extract to the process zone, replacing it."""
     mart = financial_aid_mart(read_landed(spark, data_dir, "fellowships"), read_landed(spark, data_dir, "contacts"))
-    return _publish(mart, "financial_aid", "lakeshore.plans.financial_aid.build_financial_aid_mart").select(*mart.columns)
+    return publish_extract(mart, "financial_aid", "lakeshore.plans.financial_aid.build_financial_aid_mart").select(*mart.columns)

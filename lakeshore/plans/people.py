@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore import zones
 from lakeshore.functions.text import digits_only, normalise_key, strip_text
 from lakeshore.operators import graph, sequence
 from lakeshore.operators.lookup import option_set_decode
@@ -95,24 +94,10 @@ def person_mart(contacts: DataFrame, experiences: DataFrame, as_of: dt.date = DE
     )
 
 
-def _publish(df: DataFrame, table: str, code_name: str, partition_by: str | None = None) -> DataFrame:
-    spark = df.sparkSession
-    target = zones.zone_path(spark, "process", table)
-
-    def writer(d: DataFrame, p: str) -> None:
-        w = d.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(p)
-
-    lineage.publish_with_lineage(df, "process", table, table, lineage.new_run_id(), code_name, path=target, writer=writer)
-    return spark.read.parquet(target)
-
-
 def build_person_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the Person extract (PersonId first) to the process zone, replacing it."""
     mart = person_mart(read_landed(spark, data_dir, "contacts"), read_landed(spark, data_dir, "experiences"))
-    return _publish(mart, "person", "lakeshore.plans.people.build_person_mart").select(*mart.columns)
+    return lineage.publish_extract(mart, "person", "lakeshore.plans.people.build_person_mart").select(*mart.columns)
 
 
 def interval_union_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +243,7 @@ def detail_records(contacts: DataFrame, experiences: DataFrame) -> DataFrame:
 def build_person_detail_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one extract per kind (training, experience) of active people's records."""
     records = detail_records(read_landed(spark, data_dir, "contacts"), read_landed(spark, data_dir, "experiences"))
-    out = _publish(records, "person_detail", "lakeshore.plans.people.build_person_detail_marts", partition_by="Kind")
+    out = lineage.publish_extract(records, "person_detail", "lakeshore.plans.people.build_person_detail_marts", partition_by="Kind")
     return out.select(*records.columns)
 
 
