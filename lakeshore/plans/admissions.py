@@ -272,6 +272,38 @@ def applicant_links(
     )
 
 
+def opportunity_versions(opportunities: DataFrame) -> DataFrame:
+    """Every opportunity version with its validity interval and status transition.
+
+    Versions are the distinct rows per (opportunityid, modifiedon). A version is valid from
+    its ``modifiedon`` until the next version's (open for the latest); ``previous_status``
+    is the status code of the version before, and ``status_changed`` says whether it
+    differs (two missing codes count as equal; a first version has no change).
+    """
+    from lakeshore.operators import sequence
+    from lakeshore.operators.versions import distinct_rows
+
+    v = distinct_rows(opportunities.select("opportunityid", "modifiedon", "statuscode", "statecode"))
+    with_prev = sequence.with_neighbour(v, ["opportunityid"], ["modifiedon"], ["statuscode"], -1, "prev_", seq="version")
+    both = sequence.with_neighbour(with_prev, ["opportunityid"], ["modifiedon"], ["modifiedon"], 1, "next_")
+    return both.select(
+        "opportunityid",
+        F.col("version").cast("int"),
+        F.col("modifiedon").alias("valid_from"),
+        F.col("next_modifiedon").alias("valid_to"),
+        "statuscode",
+        "statecode",
+        F.col("prev_statuscode").alias("previous_status"),
+        F.when(F.col("version") > 1, ~F.col("statuscode").eqNullSafe(F.col("prev_statuscode")))
+        .otherwise(F.lit(False))
+        .alias("status_changed"),
+    )
+
+
+def opportunity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return opportunity_versions(read_landed(spark, data_dir, "opportunities"))
+
+
 def contacts_with_opportunities_and_fellowships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts with opportunities, with fellowships, or both (null counts as a member)."""
     from lakeshore.operators.rollup import key_set_membership

@@ -360,5 +360,33 @@ def balance_by_account_type(ledger: DataFrame, accounts: DataFrame, enum: DataFr
     return monthly.withColumn("closing", F.sum("net").over(w).cast("decimal(28,2)"))
 
 
+def account_usage(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every chart-of-accounts entry with its distinct postings and first and last dates.
+
+    Postings meet the chart on the stripped, upper-cased company and the exact account
+    number; entries without postings stay with a count of 0, which is how unused accounts
+    are found. Postings are aggregated per account before the join.
+    """
+    p = postings(ledger, "DATAAREAID", "ACCOUNTNUM", "TRANSDATE")
+    used = p.groupBy(company_code().alias("__co"), F.col("ACCOUNTNUM").alias("__acc")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("TRANSDATE").alias("first_posting"), F.max("TRANSDATE").alias("last_posting")
+    )
+    chart = accounts.distinct()
+    return chart.join(
+        used, (company_code() == F.col("__co")) & (F.col("ACCOUNTNUM") == F.col("__acc")), "left"
+    ).select(
+        "DATAAREAID",
+        "ACCOUNTNUM",
+        "ACCOUNTNAME",
+        F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("postings"),
+        "first_posting",
+        "last_posting",
+    )
+
+
+def ledger_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return account_usage(_ledger(spark, data_dir), read_landed(spark, data_dir, "ledger_accounts"))
+
+
 def account_balance_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_by_account_type(_ledger(spark, data_dir), read_landed(spark, data_dir, "ledger_accounts"), account_type_enum(spark))

@@ -22,6 +22,7 @@ CASES = [
     (ledger.build_validated_postings, "ledger_trans_validation"),
     (ledger.first_accounts, "head_rows"),
     (ledger.account_balance_by_type, "account_balance_by_type"),
+    (ledger.ledger_account_usage, "ledger_account_usage"),
 ]
 
 
