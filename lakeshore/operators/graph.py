@@ -14,35 +14,43 @@ from pyspark.sql import functions as F
 from lakeshore import zones
 
 
-def connected_components(members: DataFrame, node: str, attribute: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(members: DataFrame, node: str, attribute: str) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``members`` holds (node, attribute) pairs: two nodes are linked when they share an
     attribute value, and components are taken transitively. Each round moves labels from
     nodes to attribute values and back (two hops) with partial aggregates, so an attribute
-    shared by a huge number of nodes is reduced before it is shuffled. Returns
-    (node, component) for every node of ``members``; nodes without attributes must be
-    added by the caller.
+    shared by a huge number of nodes is reduced before it is shuffled, and then lets every
+    node adopt its label's own label (pointer jumping), which shortens long chains of
+    links geometrically. Labels only ever decrease, so the loop ends when a round changes
+    none; it has no round limit. Returns (node, component) for every node of ``members``;
+    nodes without attributes must be added by the caller.
     """
     spark = members.sparkSession
     zones.checkpoint_root(spark)
     m = members.select(F.col(node).alias("n"), F.col(attribute).alias("a")).where(F.col("a").isNotNull()).distinct()
     m = m.checkpoint(eager=True)
     labels = m.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         by_attr = m.join(labels, "n").groupBy("a").agg(F.min("label").alias("alabel"))
         reached = m.join(by_attr, "a").groupBy("n").agg(F.min("alabel").alias("nlabel"))
-        updated = (
-            labels.join(reached, "n", "left")
-            .select("n", F.least("label", F.coalesce("nlabel", "label")).alias("new_label"), "label")
-            .checkpoint(eager=True)
+        hopped = labels.join(reached, "n", "left").select(
+            "n", F.least("label", F.coalesce("nlabel", "label")).alias("hop_label"), "label"
         )
+        jumped = hopped.join(
+            hopped.select(F.col("n").alias("__ln"), F.col("hop_label").alias("__label_of_label")),
+            F.col("hop_label") == F.col("__ln"),
+            "left",
+        )
+        updated = jumped.select(
+            "n",
+            F.least("hop_label", F.coalesce("__label_of_label", "hop_label")).alias("new_label"),
+            "label",
+        ).checkpoint(eager=True)
         changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = updated.select("n", F.col("new_label").alias("label"))
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 

@@ -230,3 +230,14 @@ def test_neighbour_same_either_way(spark):
         assert window == joined
     prev = {(r.g, r.t): r.nb_v for r in sequence.with_neighbour(df, ["g"], ["t"], ["v"], -1, "nb_").collect()}
     assert prev[("a", 3)] is None and prev[("a", 2)] == "x" and prev[("a", 1)] is None
+
+
+def test_connected_components_long_chain(spark):
+    # A made-up chain of 300 nodes, each sharing one attribute with the next, in shuffled order.
+    import random
+
+    pairs = [(f"n{i:04d}", f"a{i}") for i in range(300)] + [(f"n{i + 1:04d}", f"a{i}") for i in range(299)]
+    random.Random(5).shuffle(pairs)
+    members = spark.createDataFrame(pairs, "n string, a string")
+    got = {r.component for r in graph.connected_components(members, "n", "a").collect()}
+    assert got == {"n0000"}
