@@ -98,9 +98,8 @@ def merge_intervals_balanced(
 ) -> DataFrame:
     """``merge_intervals`` for keys too large for one task.
 
-    Rows are range-partitioned on
-    (key, start, end, random tie) into ``buckets`` pinned by a checkpoint, so a key with a
-    huge number of ranges spans several buckets. Only keys at bucket boundaries can span
+    Rows are range-partitioned on (key, start, end, random tie) into ``buckets`` pinned by
+    a checkpoint, so a key with a huge number of ranges spans several buckets. Only keys at bucket boundaries can span
     buckets (at most two per bucket); for them a tiny table carries the maximum end and the
     latest segment start of earlier buckets into the next one. Windows then run per
     (bucket, key), and segments are finished by a partial aggregate.
@@ -304,13 +303,24 @@ def sort_with_position(df: DataFrame, order: Sequence[str], pos: str = "pos") ->
     return global_row_number(keyed, sort_cols, pos).drop(*flags)
 
 
-def first_rows(df: DataFrame, order: Sequence[Column], n: int, pos: str = "pos", skip: int = 0) -> DataFrame:
-    """Rows ``skip+1 .. skip+n`` in ``order`` with their position: a distributed top-k.
+# Pages that end within this many rows are taken as a distributed top-k; deeper pages go
+# through global_row_number, so no task ever holds all rows before the page.
+TOP_K_ROWS = 100_000
 
-    Each partition keeps only its best ``skip + n`` rows before they are merged, so the
-    cost does not grow with the table beyond one scan.
+
+def first_rows(
+    df: DataFrame, order: Sequence[str], n: int, pos: str = "pos", skip: int = 0, top_k_rows: int = TOP_K_ROWS
+) -> DataFrame:
+    """Rows ``skip+1 .. skip+n`` in ascending ``order`` (nulls first) with their position.
+
+    A shallow page is a distributed top-k: each partition keeps only its best ``skip + n``
+    rows before they are merged, so the cost is one scan. A deep page is cut from the
+    bucketed global numbering instead, which ranks only the buckets the page touches.
     """
-    top = df.orderBy(*order).offset(skip).limit(n) if skip else df.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
+    if skip + n > top_k_rows:
+        return global_row_number(df, order, pos, first=skip + 1, last=skip + n)
+    cols = [F.col(c).asc_nulls_first() for c in order]
+    top = df.orderBy(*cols).offset(skip).limit(n) if skip else df.orderBy(*cols).limit(n)
     # The window runs over at most n rows left by the limit.
-    return top.withColumn(pos, F.row_number().over(w) + F.lit(skip))
+    w = Window.orderBy(*cols)
+    return top.withColumn(pos, (F.row_number().over(w) + F.lit(skip)).cast("long"))

@@ -331,7 +331,7 @@ def ledger_company_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five accounts in (company, account number) order, with their position."""
     accounts = read_landed(spark, data_dir, "ledger_accounts")
-    top = sequence.first_rows(accounts, [F.col("DATAAREAID"), F.col("ACCOUNTNUM")], 5)
+    top = sequence.first_rows(accounts, ["DATAAREAID", "ACCOUNTNUM"], 5)
     return top.select(F.col("pos").cast("int"), "DATAAREAID", "ACCOUNTNUM", "ACCOUNTNAME", "ACCOUNTPLTYPE")
 
 

@@ -241,3 +241,10 @@ def test_connected_components_long_chain(spark):
     members = spark.createDataFrame(pairs, "n string, a string")
     got = {r.component for r in graph.connected_components(members, "n", "a").collect()}
     assert got == {"n0000"}
+
+
+def test_deep_pages_match_shallow_pages(spark):
+    df = spark.createDataFrame([(i % 13, i) for i in range(500)] + [(None, 7)], "a int, b int")
+    shallow = sorted(tuple(r) for r in sequence.first_rows(df, ["a", "b"], 20, "pos", skip=100).collect())
+    deep = sorted(tuple(r) for r in sequence.first_rows(df, ["a", "b"], 20, "pos", skip=100, top_k_rows=10).collect())
+    assert shallow == deep and [r[2] for r in shallow] == list(range(101, 121))
