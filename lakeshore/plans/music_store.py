@@ -116,16 +116,16 @@ def buyers_nested_table(tracks: DataFrame, lines: DataFrame, invoices: DataFrame
         F.when(F.col("Quantity") != 0, F.col("LinePrice") / F.col("Quantity")).cast("double").alias("unit_price"),
         F.col("Quantity").cast("long").alias("quantity"),
     )
+    # Each field is preceded by its null flag, so an ascending struct sort puts nulls last.
     keyed = F.struct(
-        F.col("name").isNull().alias("k0"),
-        F.col("name").alias("k1"),
-        F.col("company").isNull().alias("k2"),
-        F.col("company").alias("k3"),
-        F.col("unit_price").isNull().alias("k4"),
-        F.col("unit_price").alias("k5"),
-        F.col("quantity").isNull().alias("k6"),
-        F.col("quantity").alias("k7"),
-        F.struct("name", "company", "unit_price", "quantity").alias("user"),
+        F.col("name").isNull().alias("n0"),
+        F.col("name"),
+        F.col("company").isNull().alias("n1"),
+        F.col("company"),
+        F.col("unit_price").isNull().alias("n2"),
+        F.col("unit_price"),
+        F.col("quantity").isNull().alias("n3"),
+        F.col("quantity"),
     )
     users = s.groupBy("__track").agg(F.sort_array(F.collect_list(keyed)).alias("__users"))
     t = tracks.select(
@@ -145,7 +145,15 @@ def buyers_nested_table(tracks: DataFrame, lines: DataFrame, invoices: DataFrame
         "GenreName",
         "MediaName",
         "UnitPrice",
-        F.transform("__users", lambda u: u["user"]).alias("Users"),
+        F.transform(
+            "__users",
+            lambda u: F.struct(
+                u["name"].alias("name"),
+                u["company"].alias("company"),
+                u["unit_price"].alias("unit_price"),
+                u["quantity"].alias("quantity"),
+            ),
+        ).alias("Users"),
     )
 
 
