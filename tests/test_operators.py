@@ -248,3 +248,21 @@ def test_deep_pages_match_shallow_pages(spark):
     shallow = sorted(tuple(r) for r in sequence.first_rows(df, ["a", "b"], 20, "pos", skip=100).collect())
     deep = sorted(tuple(r) for r in sequence.first_rows(df, ["a", "b"], 20, "pos", skip=100, top_k_rows=10).collect())
     assert shallow == deep and [r[2] for r in shallow] == list(range(101, 121))
+
+
+def test_cleaning_helpers(spark):
+    import pytest
+
+    df = spark.createDataFrame([("a", None, " x "), ("b", "y", None)], "k string, v string, w string")
+    renamed = clean.rename_columns(df, {"v": "value", "not_there": "ignored"})
+    assert renamed.columns == ["k", "value", "w"]
+    assert clean.keys_first(df, ["w"]).columns == ["w", "k", "v"]
+    with pytest.raises(ValueError):
+        clean.keys_first(df, ["missing"])
+    typed = clean.add_null_column(df, "n", "bigint")
+    assert dict(typed.dtypes)["n"] == "bigint" and typed.where("n IS NOT NULL").count() == 0
+    filled = clean.strip_columns(clean.fill_defaults(df, {"v": "N/A"}), ["w"]).orderBy("k").collect()
+    assert [(r.v, r.w) for r in filled] == [("N/A", "x"), ("y", None)]
+    over = df.select(clean.conditional_overwrite("v", F.col("k") == "a", "w").alias("o")).collect()
+    assert sorted((r.o or "") for r in over) == [" x ", "y"]
+    assert clean.drop_columns(clean.select_columns(df, ["k", "v"]), ["v"]).columns == ["k"]
