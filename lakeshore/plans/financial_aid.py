@@ -35,8 +35,13 @@ def active_fellowships(fellowships: DataFrame) -> DataFrame:
 
 
 def aid_rows(fellowships: DataFrame) -> DataFrame:
-    """One row per aid with its own fields (the non-null value its fellowships carry)."""
-    return fellowships.groupBy(AID).agg(
+    """One row per aid with its own fields (the non-null value its fellowships carry).
+
+    The aid columns are de-duplicated first (a hash aggregate), so the string maxima run
+    over one or two rows per aid rather than over every fellowship.
+    """
+    fields = fellowships.select(AID, "ie_enrollmentid", "contactid", "ie_aidstatus", "ie_aidstatecode").distinct()
+    return fields.groupBy(AID).agg(
         F.max("ie_enrollmentid").alias("ie_enrollmentid"),
         F.max("contactid").alias("contactid"),
         F.max("ie_aidstatus").alias("ie_aidstatus"),
