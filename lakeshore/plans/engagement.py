@@ -102,7 +102,13 @@ def application_extracts(contacts: DataFrame, opportunities: DataFrame, fellowsh
     parts = [
         extract(people, "applicant", F.col("contactid"), F.col("statecode") == 0, F.col("emailaddress1"), none, none),
         extract(
-            people, "applicant_channel", F.col("contactid"), F.col("statecode") == 0, F.col("emailaddress1"), none, none
+            distinct_rows(contacts),
+            "applicant_history",
+            F.concat_ws("@", F.col("contactid"), F.col("modifiedon").cast("string")),
+            F.col("statecode") == 0,
+            F.col("emailaddress1"),
+            none,
+            none,
         ),
         extract(apps, "application", F.col("opportunityid"), F.col("statecode") == 0, none, none, F.col("opportunityid")),
         extract(
