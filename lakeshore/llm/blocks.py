@@ -92,9 +92,22 @@ def runs(words: np.ndarray, places: int | tuple[int, ...]) -> np.ndarray:
     return mix(total)
 
 
-def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
-    """Sorted distinct hashes of ``size`` words in a row; fewer words count as one run, none give none."""
-    return np.unique(runs(words, min(size, len(words)))) if len(words) else np.empty(0, np.uint64)
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; faster than numpy's own function on short arrays."""
+    values = np.sort(values)
+    return values[np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))] if len(values) else values
+
+
+def shingle_sets(words: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of ``size`` words in a row for each text of a batch.
+
+    Fewer words count as one run; no words give none.
+    """
+    whole = runs(words, size)
+    return [
+        distinct(whole[a : b - size + 1]) if b - a >= size else runs(words[a:b], int(b - a)) if b > a else whole[:0]
+        for a, b in zip(first, first[1:])
+    ]
 
 
 def packed(arrays: list[np.ndarray]) -> pa.Array:

@@ -9,10 +9,11 @@ triangle inequality, two texts within the distance limit lack few of each other'
 so a text that is copied to a short window of its first pivots meets every partner in at
 least one region.
 
-Inside the regions the join recurses. First every text meets the smallest text of its
-regions, which settles groups of near copies in linear time. Only texts of one region that
-are still in different groups meet in pairs, and a region with many of these is split
-again by the next pivot that its texts share. Every link is verified on whole texts.
+Inside the regions the join recurses. First every text meets the smallest text of
+most of its regions, which settles groups of near copies in linear time. Only texts of one region that
+are still in different groups meet in pairs. Where a region has many of these, its texts
+are dealt out again among pivots ordered by their exact frequency in such regions. Every
+link is verified on whole texts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,13 +33,12 @@ from lakeshore.llm.blocks import (
     may_hold,
     packed,
     saved,
-    shingle_set,
+    shingle_sets,
     texts_of,
 )
 from lakeshore.operators.graph import connected_components
 
 CELLS = 64
-LEVELS = 3
 
 
 def _common_shingles(texts: DataFrame, size: int, sample: int) -> np.ndarray:
@@ -50,8 +50,7 @@ def _common_shingles(texts: DataFrame, size: int, sample: int) -> np.ndarray:
     def sets(batches):
         hasher = WordHasher()
         for batch in batches:
-            words, first = hasher(batch.column("text"))
-            found = [shingle_set(words[a:b], size) for a, b in zip(first, first[1:])]
+            found = shingle_sets(*hasher(batch.column("text")), size)
             yield pa.RecordBatch.from_arrays([packed(found)], ["shingles"])
 
     chosen = texts.where(in_sample(F.col("doc_id"), texts.count(), sample)).where(F.length("text") < 50_000)
@@ -70,10 +69,8 @@ def profiles(texts: DataFrame, size: int, percent: int, sample: int = 3000) -> D
     def profile(batches):
         hasher, seen, known = WordHasher(), set(), common[by_hash]
         for batch in batches:
-            words, first = hasher(batch.column("text"))
             nodes, sizes, pivots, cells = [], [], [], []
-            for a, b in zip(first, first[1:]):
-                shingles = shingle_set(words[a:b], size)
+            for shingles in shingle_sets(*hasher(batch.column("text")), size):
                 n = len(shingles)
                 node = int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
                 nodes.append(node if n else None)
@@ -88,7 +85,7 @@ def profiles(texts: DataFrame, size: int, percent: int, sample: int = 3000) -> D
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     is_common = known[at] == shingles
                     shingles = np.concatenate([shingles[~is_common], common[np.sort(by_hash[at[is_common]])]])
-                window = n - -(-n * percent // 100) + LEVELS
+                window = n - -(-n * percent // 100) + 1
                 pivots.append(shingles[:window].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -105,13 +102,9 @@ def profiles(texts: DataFrame, size: int, percent: int, sample: int = 3000) -> D
     return texts.mapInArrow(profile, schema)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, homes: DataFrame, size: int, percent: int, job: str) -> DataFrame:
-    """The pairs (a, b) of sets whose texts reach the similarity.
-
-    ``homes`` has one document for each set. Only its texts that a pair needs are moved.
-    """
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(homes, "node")
-    needed = saved(needed, job)
+def _texts_by_node(nodes: DataFrame, texts: DataFrame, homes: DataFrame, job: str) -> DataFrame:
+    """(node, text) for the given sets; ``homes`` names one document for each. Other texts are not moved."""
+    needed = saved(nodes.distinct().join(homes, "node"), job)
     bits = hash_filter(needed.select(F.xxhash64("doc_id").alias("h")), "h")
 
     def pass_needed(batches):
@@ -121,76 +114,67 @@ def _verified(pairs: DataFrame, texts: DataFrame, homes: DataFrame, size: int, p
 
     asked = texts.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("doc_id").alias("h"))
     asked = asked.mapInArrow(pass_needed, "doc_id long, text string").join(needed, "doc_id")
-    asked = saved(asked.select("node", "text").dropDuplicates(["node"]), job)
+    return saved(asked.select("node", "text").dropDuplicates(["node"]), job)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, homes: DataFrame, size: int, percent: int, job: str) -> DataFrame:
+    """The pairs (a, b) of sets whose texts reach the similarity."""
+    asked = _texts_by_node(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts, homes, job)
 
     def similar(batches):
         hasher = WordHasher()
         for batch in batches:
-            (left, at), (right, to) = hasher(batch.column("text_a")), hasher(batch.column("text_b"))
+            sets = [shingle_sets(*hasher(batch.column(name)), size) for name in ("text_a", "text_b")]
             keep = []
-            for a, b, c, d in zip(at, at[1:], to, to[1:]):
-                x, y = shingle_set(left[a:b], size), shingle_set(right[c:d], size)
+            for x, y in zip(*sets):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
-    joined = pairs.join(asked.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-        asked.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
-    )
+    joined = pairs.join(asked.toDF("a", "text_a"), "a").join(asked.toDF("b", "text_b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
 
-def _labels(links: DataFrame) -> DataFrame:
+def linked_groups(links: DataFrame) -> DataFrame:
     """(node, label) of every linked set: the smallest set id of its group."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("hub"))
     return connected_components(ends, "node", "hub").withColumnRenamed("component", "label")
 
 
-def _window(percent: int, level: int) -> Column:
-    """The pivots among which a text has its first ``level`` shingles in common with any partner."""
-    return F.slice("pivots", 1, F.expr(f"cast(n - (n * {percent} + 99) div 100 + {level} as int)"))
-
-
 def _unsettled(regions: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of regions that still hold texts of different groups, with the groups' labels."""
     told = regions.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = told.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    return told.join(mixed.where("low < high").select("region"), "region")
+    mixed = told.groupBy("pivot").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return told.join(mixed.where("low < high").select("pivot"), "pivot")
 
 
-def _open_pairs(
-    regions: DataFrame, sets: DataFrame, labels: DataFrame, percent: int, crowd: int, job: str
-) -> DataFrame:
-    """Pairs (a, b) of texts that share a region but no group yet, a being the larger set.
+def _dealt_by_frequency(whole: DataFrame, size: int, percent: int) -> DataFrame:
+    """Regions (pivot, node, n) for (node, text) with exactly the rarest shingles as pivots.
 
-    A region with more than ``crowd`` texts is dealt out again by the next pivot that its
-    texts have in common. Different sets that reach p percent share p / (100 - p) shingles
-    at least, which bounds how often that may be done.
+    Shingles that no other text has use up places in a text's window, but need no region.
     """
-    deepest = max(1, min(LEVELS, percent // max(1, 100 - percent)))
-    level = regions.select(F.col("pivot").alias("region"), F.col("pivot").alias("last"), "node", "n")
-    found = []
-    for depth in range(1, deepest + 1):
-        level = saved(_unsettled(level, labels), job)
-        sizes = level.groupBy("region").count()
-        few = level if depth == deepest else level.join(sizes.where(F.col("count") <= crowd).select("region"), "region")
-        met = few.alias("x").join(few.alias("y"), "region")
-        met = met.where(
-            f"x.label != y.label and struct(x.n, x.node) > struct(y.n, y.node) and 100 * y.n >= {percent} * x.n"
-        )
-        found.append(met.selectExpr("x.node a", "y.node b"))
-        crowded = level.join(sizes.where(F.col("count") > crowd).select("region"), "region")
-        if depth == deepest or not crowded.limit(1).count():
-            break
-        pivots = sets.select("node", _window(percent, depth + 1).alias("pivots")).dropDuplicates(["node"])
-        place = F.array_position("pivots", F.col("last")).cast("int")
-        rest = F.slice("pivots", place + 1, F.size("pivots"))
-        level = crowded.join(pivots, "node").select("region", "node", "n", F.explode(rest).alias("last"))
-        level = level.select(F.xxhash64("region", "last").alias("region"), "last", "node", "n")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out.distinct()
+
+    def sets(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            found = [x.view(np.int64) for x in shingle_sets(*hasher(batch.column("text")), size)]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+
+    rows = whole.mapInArrow(sets, "node long, shingles array<long>")
+    rows = rows.select("node", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("pivot"))
+    rows = rows.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("pivot"))).where("holders > 1")
+    of_node = Window.partitionBy("node")
+    alone = F.col("n") - F.count(F.lit(1)).over(of_node)
+    place = alone + F.row_number().over(of_node.orderBy("holders", "pivot"))
+    return rows.withColumn("place", place).where(f"place <= n - (n * {percent} + 99) div 100 + 1").select("pivot", "node", "n")
+
+
+def _met(regions: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts in one region but different groups, a being the larger set."""
+    met = regions.alias("x").join(regions.alias("y"), "pivot").where(
+        f"x.label != y.label and struct(x.n, x.node) > struct(y.n, y.node) and 100 * y.n >= {percent} * x.n"
+    )
+    return met.selectExpr("x.node a", "y.node b").distinct()
 
 
 def _within_cells(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -215,7 +199,7 @@ def _components(told: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def jaccard_groups(
-    docs: DataFrame, size: int = 5, percent: int = 80, crowd: int = 200, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, size: int = 5, percent: int = 80, crowd: int = 40, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -225,8 +209,8 @@ def jaccard_groups(
     their own component. Repeated rows stay repeated. A row with a null id joins the
     component of another row with the same shingles, but links no others.
 
-    ``crowd`` is the number of texts beyond which a region is split by a further pivot; it
-    changes the work, not the result.
+    ``crowd`` is the number of texts beyond which a region is dealt out again; it changes
+    the work, not the result.
     """
     texts = texts_of(docs, id_col, text_col)
     job = "jaccard-groups"
@@ -235,22 +219,30 @@ def jaccard_groups(
     sets = told.where("pivots is not null")
 
     by_size = Window.partitionBy("pivot").orderBy("n", "node")
-    regions = sets.select("node", "n", F.explode(_window(percent, 1)).alias("pivot"))
+    regions = sets.select("node", "n", F.explode("pivots").alias("pivot"))
     regions = regions.select("*", F.lag("node").over(by_size).alias("before"), F.lead("node").over(by_size).alias("after"))
     shared = regions.where("before is not null or after is not null")
     regions = saved(shared.select("pivot", "node", "n").distinct(), job)
 
     hubs = regions.groupBy("pivot").agg(F.min(F.struct("n", "node")).alias("hub"))
     first = regions.join(hubs, "pivot").where(f"hub.node != node and 100 * hub.n >= {percent} * n")
-    first = saved(first.groupBy("node").agg(F.min("hub").alias("hub")).selectExpr("node a", "hub.node b"), job)
+    first = first.groupBy("node", "hub.node").agg(F.count(F.lit(1)).alias("met")).toDF("a", "b", "met")
+    first = first.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
+    first = saved(_within_cells(first, sets, percent), job)
     links = saved(_verified(first, texts, homes, size, percent, job), job)
-    labels = saved(_labels(links), job)
-
-    pairs = _open_pairs(regions, sets, labels, percent, crowd, job).join(first, ["a", "b"], "left_anti")
+    labels = saved(linked_groups(links), job)
+
+    open_regions = saved(_unsettled(regions, labels), job)
+    sizes = open_regions.groupBy("pivot").count()
+    few = open_regions.join(sizes.where(F.col("count") <= crowd).select("pivot"), "pivot")
+    many = open_regions.join(sizes.where(F.col("count") > crowd).select("pivot"), "pivot").select("node")
+    again = _dealt_by_frequency(_texts_by_node(many, texts, homes, job), size, percent)
+    pairs = _met(few, percent).union(_met(saved(_unsettled(again, labels), job), percent)).distinct()
+    pairs = pairs.join(first, ["a", "b"], "left_anti")
     pairs = saved(_within_cells(pairs, sets, percent), job)
     if pairs.limit(1).count():
         links = links.unionByName(_verified(pairs, texts, homes, size, percent, job))
-        labels = _labels(saved(links, job))
+        labels = linked_groups(saved(links, job))
     return _components(told, labels)
 
 

@@ -42,7 +42,7 @@ def result(df):
     return {r.doc_id: (r.n_shingles, r.component_id) for r in rows}, len(rows)
 
 
-@pytest.mark.parametrize("crowd", [200, 3])
+@pytest.mark.parametrize("crowd", [40, 2])
 def test_matches_brute_force_on_edited_copies(spark, crowd):
     pick = random.Random(5)
     words = [f"w{k}" for k in range(300)]
