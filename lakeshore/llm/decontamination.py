@@ -131,7 +131,8 @@ def benchmark_overlaps(
 def contaminated_dropped(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop the documents that hold a benchmark passage; rows with a null id stay, all columns too."""
     found = benchmark_overlaps(docs, benchmark, id_col=id_col, text_col=text_col)
-    return docs.join(found.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti").select(docs.columns)
+    found = saved(found.select(F.col("doc_id").alias(id_col)).distinct(), "benchmark-overlaps")
+    return docs.join(found, id_col, "left_anti").select(docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,6 +108,23 @@ def fit(labelled: DataFrame, per_language: int = 2000, most_grams: int = 50_000)
     return LanguageFilters(languages, slots)
 
 
+def _asked(docs: DataFrame, text_col: str, *others: Column) -> DataFrame:
+    """What a prediction needs of each text, beside other columns."""
+    small_batches(docs.sparkSession)
+    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+    return docs.select(*others, _padded(F.col(text_col)).alias("text"), has_letter)
+
+
+def _predicted(batch: pa.RecordBatch, filters: LanguageFilters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and coverage of each text of a batch."""
+    names = np.array([*filters.languages, UNKNOWN], object)
+    shares = filters.coverage(batch.column("text"))
+    known = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & (len(filters.languages) > 0)
+    best = np.where(known, shares.argmax(0) if len(shares) else 0, len(filters.languages))
+    cover = np.where(known, shares.max(0, initial=0), 0.0)
+    return names[best], cover / np.maximum(shares.sum(0), 1e-9), cover
+
+
 def languages_of(
     docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -118,26 +135,14 @@ def languages_of(
     that are null or without a letter, and all texts if no language was learned, are
     ``und`` with score 0. Ties go to the language with more training texts.
     """
-    small_batches(docs.sparkSession)
 
     def predict(batches):
-        names = np.array([*filters.languages, UNKNOWN], object)
         for batch in batches:
-            shares = filters.coverage(batch.column("text"))
-            known = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
-            known &= len(filters.languages) > 0
-            best = np.where(known, shares.argmax(0) if len(shares) else 0, len(filters.languages))
-            cover = np.where(known, shares.max(0, initial=0), 0.0)
-            score = cover / np.maximum(shares.sum(0), 1e-9)
-            columns = [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(cover)]
+            language, score, cover = _predicted(batch, filters)
+            columns = [batch.column("doc_id"), pa.array(language, pa.string()), pa.array(score), pa.array(cover)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "coverage"])
 
-    text = F.col(text_col)
-    asked = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        _padded(text).alias("text"),
-        F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter"),
-    )
+    asked = _asked(docs, text_col, F.col(id_col).cast("long").alias("doc_id"))
     return asked.mapInArrow(predict, "doc_id long, lang_pred string, score double, coverage double")
 
 
@@ -152,11 +157,14 @@ def without_language_dropped(docs: DataFrame, min_coverage: float = 0.15) -> Dat
     These have no letter, or hardly any n-gram typical for a language. All columns stay.
     """
     filters = fit(docs.where(~held_out()).select("doc_id", "text", "lang"))
-    if not filters.languages:
-        return docs.limit(0)
-    told = languages_of(docs, filters).where((F.col("lang_pred") == UNKNOWN) | (F.col("coverage") < min_coverage))
-    gone = told.select("doc_id").distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+
+    def keep(batches):
+        for batch in batches:
+            language, _, cover = _predicted(batch, filters)
+            yield batch.filter(pa.array((language != UNKNOWN) & (cover >= min_coverage))).select(["row"])
+
+    asked = _asked(docs, "text", F.struct("*").alias("row"))
+    return asked.mapInArrow(keep, asked.select("row").schema).select("row.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,13 +157,13 @@ def tokenized(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Pieces of all documents, written once for planning and placing; see ``token_pieces``.
+    """Pieces of all documents; see ``token_pieces``.
 
     ``tokenizer`` is the JSON file of a byte-level BPE tokenizer, by default
     byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return saved(token_pieces(texts_of(docs, id_col, text_col), tokenizer, length, end_id), "packing")
+    return token_pieces(texts_of(docs, id_col, text_col), tokenizer, length, end_id)
 
 
 def pack(docs: DataFrame, length: int = 1024, **options) -> DataFrame:
@@ -174,7 +174,7 @@ def pack(docs: DataFrame, length: int = 1024, **options) -> DataFrame:
     Null texts count as empty and give one token; rows with null ids and repeated rows are
     packed like all others. ``options`` are those of ``tokenized``.
     """
-    return placed(tokenized(docs, length=length, **options), length)
+    return placed(saved(tokenized(docs, length=length, **options), "packing"), length)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 def piece_places(docs: DataFrame, length: int = 1024) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its ids in their place."""
     pieces = tokenized(docs, length=length).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return placed(pieces, length).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return placed(saved(pieces, "packing"), length).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

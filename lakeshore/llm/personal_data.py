@@ -93,10 +93,10 @@ def entity_spans(text: Column) -> Column:
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, text, row_key); equal rows have equal keys, which is all that joins need."""
+    """(doc_id, text, row_key, row); equal rows have equal keys, which is all that joins need."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     doc_id = F.col(id_col).cast("long")
-    return docs.select(doc_id.alias("doc_id"), text.alias("text"), F.xxhash64(doc_id, text).alias("row_key"))
+    return docs.select(doc_id.alias("doc_id"), text.alias("text"), F.xxhash64(doc_id, text).alias("row_key"), F.struct("*").alias("row"))
 
 
 def revealing_terms(texts: DataFrame, reach: int = 80, support: int = 3, disclosure: float = 0.5) -> DataFrame:
@@ -189,12 +189,10 @@ def masked(text: Column, spans: Column) -> Column:
 def personal_data_masked(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with personal data and revealing terms masked; other columns and rows stay as they are."""
     texts = _keyed(docs, id_col, text_col)
-    changed = with_spans(texts, revealing_terms(texts)).where(F.size("spans") > 0)
-    changed = saved(changed.select("row_key", masked(F.col("text"), F.col("spans")).alias("clean")).dropDuplicates(["row_key"]), "personal-data")
-    key = F.xxhash64(docs[id_col].cast("long"), F.coalesce(docs[text_col].cast("string"), F.lit("")))
-    joined = docs.join(changed, key == changed["row_key"], "left")
-    text = F.coalesce(changed["clean"], docs[text_col]).alias(text_col)
-    return joined.select(*(text if name == text_col else docs[name] for name in docs.columns))
+    told = with_spans(texts, revealing_terms(texts))
+    old = F.col("row")[text_col]
+    clean = F.when(old.isNotNull(), masked(F.col("text"), F.col("spans"))).alias(text_col)
+    return told.select(*(clean if name == text_col else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,6 @@ from lakeshore.llm.blocks import (
     hash_filter,
     in_sample,
     may_hold,
-    packed,
     saved,
     shingle_sets,
     texts_of,
@@ -41,26 +40,31 @@ from lakeshore.operators.graph import connected_components
 CELLS = 64
 
 
-def _common_shingles(texts: DataFrame, size: int, sample: int) -> np.ndarray:
-    """Shingles found in several of a bounded sample of documents, rarest first.
-
-    They only decide the order of the pivots, so the sample cannot change the result.
-    """
+def _exploded(texts: DataFrame, size: int, key: str) -> DataFrame:
+    """(key, n, pivot) for every distinct shingle of every text; n is their number in the text."""
 
     def sets(batches):
         hasher = WordHasher()
         for batch in batches:
-            found = shingle_sets(*hasher(batch.column("text")), size)
-            yield pa.RecordBatch.from_arrays([packed(found)], ["shingles"])
+            found = [x.view(np.int64) for x in shingle_sets(*hasher(batch.column("text")), size)]
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(found, pa.list_(pa.int64()))], [key, "shingles"])
+
+    rows = texts.select(key, "text").mapInArrow(sets, f"{key} long, shingles array<long>")
+    return rows.select(key, F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("pivot"))
+
+
+def _common_shingles(texts: DataFrame, size: int, sample: int) -> np.ndarray:
+    """Shingles found in several of a bounded sample of documents, rarest first.
 
-    chosen = texts.where(in_sample(F.col("doc_id"), texts.count(), sample)).where(F.length("text") < 50_000)
-    distinct = {row.shingles for row in chosen.mapInArrow(sets, "shingles binary").toLocalIterator()}
-    shingles, counts = np.unique(np.frombuffer(b"".join(distinct), np.uint64), return_counts=True)
-    common = counts > 2
-    return shingles[common][np.argsort(counts[common], kind="stable")]
+    They only decide the order of the pivots, so the sample cannot change the result.
+    """
+    chosen = texts.where(in_sample(F.col("doc_id"), texts.count(), sample)).where(F.length("text") < 20_000)
+    counts = _exploded(chosen.dropDuplicates(["text"]), size, "doc_id").groupBy("pivot").count()
+    common = counts.where("count > 2").toPandas().sort_values(["count", "pivot"])
+    return common["pivot"].to_numpy(np.int64).view(np.uint64)
 
 
-def profiles(texts: DataFrame, size: int, percent: int, sample: int = 3000) -> DataFrame:
+def profiles(texts: DataFrame, size: int, percent: int, sample: int = 12_000) -> DataFrame:
     """Per document: its set's id (``node``, null if empty) and size and, once for each set
     in a task, the pivots of its window and its number of shingles in each of 64 cells."""
     common = _common_shingles(texts, size, sample)
@@ -154,14 +158,7 @@ def _dealt_by_frequency(whole: DataFrame, size: int, percent: int) -> DataFrame:
     Shingles that no other text has use up places in a text's window, but need no region.
     """
 
-    def sets(batches):
-        hasher = WordHasher()
-        for batch in batches:
-            found = [x.view(np.int64) for x in shingle_sets(*hasher(batch.column("text")), size)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
-
-    rows = whole.mapInArrow(sets, "node long, shingles array<long>")
-    rows = rows.select("node", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("pivot"))
+    rows = _exploded(whole, size, "node")
     rows = rows.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("pivot"))).where("holders > 1")
     of_node = Window.partitionBy("node")
     alone = F.col("n") - F.count(F.lit(1)).over(of_node)
@@ -251,10 +248,13 @@ def near_duplicates_dropped(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     All columns stay. Of repeated rows with one id, one stays; rows with a null id stay.
     """
-    groups = jaccard_groups(docs, id_col=id_col, text_col=text_col)
+    groups = saved(jaccard_groups(docs, id_col=id_col, text_col=text_col).where("doc_id is not null"), "near-duplicates")
     gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    numbered = docs.where(F.col(id_col).isNotNull()).join(gone, id_col, "left_anti").dropDuplicates([id_col])
-    return numbered.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
+    often = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(id_col)).count().where("count > 1")
+    often = saved(often.select(id_col), "near-duplicates")
+    once = docs.join(saved(gone.unionByName(often), "near-duplicates"), id_col, "left_anti")
+    repeated = docs.join(often, id_col, "left_semi").dropDuplicates([id_col])
+    return once.select(docs.columns).unionByName(repeated.select(docs.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
