@@ -121,8 +121,15 @@ def revealing_terms(texts: DataFrame, reach: int = 80, support: int = 3, disclos
         F.count_distinct("near").alias("contexts"), F.count_distinct("row_key").alias("together")
     )
     met = saved(met.where(F.col("contexts") >= support), "personal-data")
-    everywhere = _words(texts).join(met.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    strong = met.join(everywhere, "term").where(F.col("together") >= disclosure * F.col("n"))
+
+    def still_strong(met: DataFrame, part: DataFrame) -> DataFrame:
+        holders = _words(part).join(met.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+        enough = F.col("together") >= disclosure * F.coalesce("n", F.lit(0))
+        return met.join(holders, "term", "left").where(enough).select(*met.columns)
+
+    # Common words already fail on a part of the corpus, so that few are counted in all of it.
+    met = saved(still_strong(met, texts.where(F.pmod("row_key", F.lit(64)) == 0)), "personal-data")
+    strong = still_strong(met, texts)
     return saved(strong.groupBy("term").agg(F.min("kind").alias("kind")), "personal-data")
 
 

@@ -9,8 +9,9 @@ triangle inequality, two texts within the distance limit lack few of each other'
 so a text that is copied to a short window of its first pivots meets every partner in at
 least one region.
 
-Inside the regions the join recurses. First every text meets the smallest text of
-most of its regions, which settles groups of near copies in linear time. Only texts of one region that
+Inside the regions the join recurses. First every text meets the most central text
+of its regions, the one whose shingles most others share: the original among its edited
+copies. This settles groups of near copies in linear time. Only texts of one region that
 are still in different groups meet in pairs. Where a region has many of these, its texts
 are dealt out again among pivots ordered by their exact frequency in such regions. Every
 link is verified on whole texts.
@@ -221,8 +222,12 @@ def jaccard_groups(
     shared = regions.where("before is not null or after is not null")
     regions = saved(shared.select("pivot", "node", "n").distinct(), job)
 
-    hubs = regions.groupBy("pivot").agg(F.min(F.struct("n", "node")).alias("hub"))
-    first = regions.join(hubs, "pivot").where(f"hub.node != node and 100 * hub.n >= {percent} * n")
+    sizes = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("holders"))
+    central = regions.join(sizes, "pivot").groupBy("node").agg((F.sum("holders") / F.first("n")).alias("central"))
+    hubs = regions.join(central, "node").groupBy("pivot").agg(F.max(F.struct("central", "node", "n")).alias("hub"))
+    first = regions.join(hubs, "pivot").where(
+        f"hub.node != node and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
+    )
     first = first.groupBy("node", "hub.node").agg(F.count(F.lit(1)).alias("met")).toDF("a", "b", "met")
     first = first.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
     first = saved(_within_cells(first, sets, percent), job)
@@ -235,7 +240,8 @@ def jaccard_groups(
     many = open_regions.join(sizes.where(F.col("count") > crowd).select("pivot"), "pivot").select("node")
     again = _dealt_by_frequency(_texts_by_node(many, texts, homes, job), size, percent)
     pairs = _met(few, percent).union(_met(saved(_unsettled(again, labels), job), percent)).distinct()
-    pairs = pairs.join(first, ["a", "b"], "left_anti")
+    tried = first.unionByName(first.selectExpr("b a", "a b"))
+    pairs = pairs.join(tried, ["a", "b"], "left_anti")
     pairs = saved(_within_cells(pairs, sets, percent), job)
     if pairs.limit(1).count():
         links = links.unionByName(_verified(pairs, texts, homes, size, percent, job))
