@@ -76,10 +76,13 @@ def whole_number_text_to_long(c: Column | str) -> Column:
     """Parse integers written as float text (``'12.0'``) into a long; anything else gives null.
 
     ``try_cast('12.0' AS BIGINT)`` is null, so the text goes through a wide decimal first and
-    only whole values within the long range survive.
+    only whole values within the long range survive. That decimal rounds, so digits behind
+    the point are also looked for in the text.
     """
-    d = col_of(c).try_cast("decimal(38,8)")
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    text = col_of(c).cast("string")
+    d = text.try_cast("decimal(38,8)")
+    whole = text.rlike("[eE]") | ~text.rlike(r"\.[0-9]*[1-9]")
+    return F.when((d == F.floor(d)) & whole, d.try_cast("bigint"))
 
 
 def float_text(c: Column | str) -> Column:

@@ -54,7 +54,7 @@ def event_registrations(events: DataFrame, confirmed_only: bool = False) -> Data
         .drop("user_id")
         .join(per_event, "event_key")
     )
-    active = F.col("__last_error").isNull() | (F.col("__last_error") < F.col("RegisteredAt"))
+    active = F.col("__last_error").isNull() | (F.col("__last_error") <= F.col("RegisteredAt"))
     confirmed = F.coalesce(F.col("__last_purchase") >= F.col("RegisteredAt"), F.lit(False))
     out = joined.where(active & F.col("__live")).withColumn("Confirmed", confirmed)
     if confirmed_only:
@@ -87,7 +87,9 @@ def application_extracts(contacts: DataFrame, opportunities: DataFrame, fellowsh
     people = current_contacts(contacts)
     apps_all = opportunities.where(F.col("ie_onlineapplicationdate").isNotNull())
     apps = current_opportunities(apps_all)
-    aids = latest_per_key(fellowships, ["ie_financialaidid"], "modifiedon")
+    aids = latest_per_key(
+        fellowships, ["ie_financialaidid"], "modifiedon", [F.col("ie_applicationfafellowshipid")]
+    )
 
     def extract(df: DataFrame, table: str, record_id, active, email, enrollment, opportunity) -> DataFrame:
         return df.select(

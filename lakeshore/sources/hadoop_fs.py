@@ -5,6 +5,8 @@ Only folders that a job created itself in the same run are ever removed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,33 +23,48 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside ``path`` (empty when it does not exist)."""
+    """Names of the visible entries directly inside ``path`` (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    names = (str(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (overwriting)."""
+    """Write a small marker file, replacing an older one in a single step.
+
+    The text goes to a hidden file first, which is then renamed, so a crash leaves either
+    the old marker or the new one and never an empty one.
+    """
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
+    jvm = spark.sparkContext._jvm.org.apache.hadoop.fs
+    hidden = jvm.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(hidden, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    how = spark.sparkContext._gateway.new_array(jvm.Options.Rename, 1)
+    how[0] = jvm.Options.Rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(hidden), fs.makeQualified(p), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, ``None`` if there is none; an empty marker is an error."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return None
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        text = str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+    if not text:
+        raise ValueError(f"the marker {path} is empty: restore it before going on, as it names committed data")
+    return text
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -100,7 +100,7 @@ LINEAGE_SCHEMA = T.StructType(
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def land_entity(
