@@ -25,10 +25,13 @@ SHINGLE = 5
 def compact_windows(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -> np.ndarray:
     """Positions of the smallest hash of every tree node at least ``width`` wide.
 
-    All texts are split at once, one level of their trees after another.
+    All texts are split at once, one level of their trees after another. Ties fall at random
+    places, so that the trees of repetitive texts stay flat.
     """
     places = np.uint64((1 << max(1, len(hashes).bit_length())) - 1)
-    ranked = hashes & ~places | np.arange(len(hashes), dtype=np.uint64)
+    draw = np.random.default_rng(5).permutation(len(hashes))
+    place_of = np.argsort(draw)
+    ranked = hashes & ~places | draw.astype(np.uint64)
     found = []
     while True:
         wide = end - start >= width
@@ -39,7 +42,7 @@ def compact_windows(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, widt
         start, end = start[order], end[order]
         bounds = np.stack([start, end], 1).ravel()
         least = np.minimum.reduceat(np.append(ranked, ~np.uint64(0)), bounds)[::2]
-        center = (least & places).astype(np.int64)
+        center = place_of[(least & places).astype(np.int64)]
         found.append(center)
         start, end = np.concatenate([start, center + 1]), np.concatenate([center, end])
 
@@ -57,8 +60,12 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
             for k in range(HASHES):
                 hashes = mix(shingles + np.uint64(k + 1))
                 center = compact_windows(hashes, start, end, width)
-                keys.append(hashes[center])
-                owners.append(np.searchsorted(first, center, side="right") - 1)
+                key, owner = hashes[center], np.searchsorted(first, center, side="right") - 1
+                order = np.lexsort((key, owner))
+                key, owner = key[order], owner[order]
+                new = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[: len(key)]
+                keys.append(key[new])
+                owners.append(owner[new])
             rows = batch.column("doc_id").take(pa.array(np.concatenate(owners)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), rows], ["key", "doc_id"])
 
