@@ -22,7 +22,8 @@ def connected_components(members: DataFrame, node: str, attribute: str) -> DataF
     nodes to attribute values and back (two hops) with partial aggregates, so an attribute
     shared by a huge number of nodes is reduced before it is shuffled, and then lets every
     node adopt its label's own label (pointer jumping), which shortens long chains of
-    links geometrically. Labels only ever decrease, so the loop ends when a round changes
+    links geometrically. The attributes' labels are checkpointed, because AQE splits a hot
+    attribute only in a join whose other side is not still part of its aggregate. Labels only ever decrease, so the loop ends when a round changes
     none; it has no round limit. Returns (node, component) for every node of ``members``;
     nodes without attributes must be added by the caller.
     """
@@ -32,7 +33,7 @@ def connected_components(members: DataFrame, node: str, attribute: str) -> DataF
     m = m.checkpoint(eager=True)
     labels = m.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
     while True:
-        by_attr = m.join(labels, "n").groupBy("a").agg(F.min("label").alias("alabel"))
+        by_attr = m.join(labels, "n").groupBy("a").agg(F.min("label").alias("alabel")).checkpoint()
         reached = m.join(by_attr, "a").groupBy("n").agg(F.min("alabel").alias("nlabel"))
         hopped = labels.join(reached, "n", "left").select(
             "n", F.least("label", F.coalesce("nlabel", "label")).alias("hop_label"), "label"
@@ -54,54 +55,51 @@ def connected_components(members: DataFrame, node: str, attribute: str) -> DataF
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
-def follow_links(df: DataFrame, key: str, link: str, max_steps: int | None = None) -> DataFrame:
+def follow_links(df: DataFrame, key: str, link: str) -> DataFrame:
     """Follow ``link`` from every row until a row links to nothing, to an unknown key or to
     itself; the last row reached is the root.
 
     Returns (key, root_id, hops). A walk that runs into a cycle stops there: its root is
     the smallest key on the cycle and ``hops`` the number of links followed until that key
-    was first reached. The walk keeps its path, which is bounded by the number of rows.
+    was first reached. The distance covered doubles each round, so a chain of n links takes
+    about log2(n) rounds.
     """
-    spark = df.sparkSession
-    zones.checkpoint_root(spark)
-    nodes = df.select(F.col(key).alias("id"), F.col(link).alias("nxt")).distinct()
-    known = nodes.select(F.col("id").alias("nid"))
-    edges = (
-        nodes.join(known, F.col("nxt") == F.col("nid"), "left_semi")
-        .where(F.col("nxt") != F.col("id"))
-        .select(F.col("id").alias("cur"), "nxt")
-    )
-    state = nodes.select(
-        F.col("id").alias("start"),
-        F.col("id").alias("cur"),
-        F.array(F.col("id")).alias("path"),
-    )
-    done_parts = []
-    limit = max_steps if max_steps is not None else nodes.count() + 1
-    for _ in range(limit + 1):
-        step = state.join(edges, "cur", "left").checkpoint(eager=True)
-        stop_here = F.col("nxt").isNull()
-        cycle_at = F.array_position("path", F.col("nxt"))
-        finished = step.where(stop_here | (cycle_at > 0))
-        done_parts.append(
-            finished.select(
-                F.col("start").alias(key),
-                F.when(stop_here, F.col("cur"))
-                .otherwise(F.array_min(F.slice("path", cycle_at.cast("int"), F.size("path"))))
-                .alias("root_id"),
-                "path",
-            )
-        )
-        state = step.where(~stop_here & (cycle_at == 0)).select(
-            "start", F.col("nxt").alias("cur"), F.array_append("path", F.col("nxt")).alias("path")
-        )
-        if state.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("link walk did not end")
-    result = done_parts[0]
-    for part in done_parts[1:]:
-        result = result.unionByName(part)
-    return result.select(
-        key, "root_id", (F.array_position("path", F.col("root_id")) - 1).cast("int").alias("hops")
+    zones.checkpoint_root(df.sparkSession)
+    nodes = df.select(F.col(key).alias("id"), F.col(link).alias("next")).distinct()
+    known = nodes.select(F.col("id").alias("next")).distinct()
+    links = nodes.where("next != id").join(known, "next", "left_semi").checkpoint()
+    ends = _walked(links)
+    # A key that its own walk comes back to lies on a cycle; the smallest such key ends it.
+    cycles = ends.where("open and lowest = id").select("id").distinct()
+    if cycles.limit(1).count():
+        ends = _walked(links.join(cycles, "id", "left_anti"))
+    return nodes.select("id").join(ends, "id", "left").select(
+        F.col("id").alias(key), F.coalesce("at", "id").alias("root_id"), F.coalesce("hops", F.lit(0)).cast("int").alias("hops")
     )
+
+
+def _walked(links: DataFrame) -> DataFrame:
+    """(id, at, hops, lowest, open) of every key with a link: where its walk ends, after how
+    many links and the smallest key met on the way. ``open`` walks never end.
+
+    While any walk that ends is under way, some walk ends in each round. So once a round ends
+    none, those left go around cycles, and they have met all keys there when their smallest
+    keys no longer change.
+    """
+    ends = links.select("id", F.col("next").alias("at"), F.lit(1).cast("long").alias("hops"), F.col("next").alias("lowest"))
+    ends = ends.checkpoint()
+    under_way = None
+    while True:
+        onward = ends.toDF("at", "then", "more", "lower")
+        joined = ends.join(onward, "at", "left").select(
+            "id",
+            F.coalesce("then", "at").alias("at"),
+            (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
+            F.least("lowest", "lower").alias("lowest"),
+            F.col("then").isNotNull().alias("open"),
+            (F.col("lower") < F.col("lowest")).alias("changed"),
+        ).checkpoint()
+        seen = joined.agg(F.count_if("open").alias("open"), F.count_if("changed").alias("changed")).first()
+        if not seen.open or (seen.open == under_way and not seen.changed):
+            return joined.drop("changed")
+        under_way, ends = seen.open, joined.drop("open", "changed")

@@ -7,10 +7,11 @@ global numbering never funnels a table through one task (see ``global_row_number
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from lakeshore import zones
 
@@ -44,24 +45,8 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return top_n_per_key(df, keys, order, 1, _RN).drop(_RN)
 
 
-# Groups up to this many rows are handled by one window task; larger ones are split.
-MAX_ROWS_PER_TASK_GROUP = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys``: one partial aggregate, one number to the driver."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()
-    return int(row[0] or 0)
-
-
 def merge_intervals(
-    df: DataFrame,
-    key: str,
-    start: str,
-    end: str,
-    seg_start: str = "seg_start",
-    seg_end: str = "seg_end",
-    max_rows_per_key: int = MAX_ROWS_PER_TASK_GROUP,
+    df: DataFrame, key: str, start: str, end: str, seg_start: str = "seg_start", seg_end: str = "seg_end"
 ) -> DataFrame:
     """Reduce half-open ranges ``[start, end)`` per key to maximal disjoint segments.
 
@@ -70,88 +55,18 @@ def merge_intervals(
     keeps a range that contains later ones open, and ranges that touch share a segment.
     Empty or reversed ranges and null bounds must be removed by the caller.
 
-    The size of the largest key is measured first. When every key fits one task, one
-    window per key does the work; otherwise the balanced variant splits hot keys.
+    Of all ranges with one start only the longest matters, so these are reduced by a partial
+    aggregate first. With dates as bounds, a key then has no more ranges than the calendar
+    has days, however many rows it had.
     """
-    if largest_group(df.select(key), [key]) <= max_rows_per_key:
-        return _merge_intervals_per_key(df, key, start, end, seg_start, seg_end)
-    return merge_intervals_balanced(df, key, start, end, seg_start, seg_end)
-
-
-def _merge_intervals_per_key(df: DataFrame, key: str, start: str, end: str, seg_start: str, seg_end: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col(start), F.col(end))
+    longest = df.groupBy(key, start).agg(F.max(end).alias(end))
+    w = Window.partitionBy(key).orderBy(start)
     prior_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prior_end.isNull() | (F.col(start) > prior_end), 1).otherwise(0)
-    flagged = df.select(key, start, end).withColumn("__opens", opens)
+    flagged = longest.withColumn("__opens", F.when(prior_end.isNull() | (F.col(start) > prior_end), 1).otherwise(0))
     seg = flagged.withColumn("__seg", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return seg.groupBy(key, "__seg").agg(F.min(start).alias(seg_start), F.max(end).alias(seg_end)).drop("__seg")
 
 
-def merge_intervals_balanced(
-    df: DataFrame,
-    key: str,
-    start: str,
-    end: str,
-    seg_start: str = "seg_start",
-    seg_end: str = "seg_end",
-    buckets: int | None = None,
-) -> DataFrame:
-    """``merge_intervals`` for keys too large for one task.
-
-    Rows are range-partitioned on (key, start, end, random tie) into ``buckets`` pinned by
-    a checkpoint, so a key with a huge number of ranges spans several buckets. Only keys at bucket boundaries can span
-    buckets (at most two per bucket); for them a tiny table carries the maximum end and the
-    latest segment start of earlier buckets into the next one. Windows then run per
-    (bucket, key), and segments are finished by a partial aggregate.
-    """
-    spark = df.sparkSession
-    zones.checkpoint_root(spark)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(key), F.col(start), F.col(end), F.col(_TIE)]
-    ranged = (
-        df.select(key, start, end)
-        .withColumn(_TIE, F.rand(11))
-        .repartitionByRange(n, *order)
-        .withColumn(_B, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    edges = ranged.groupBy(_B).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
-    boundary = edges.select(F.col("__lo").alias("__k")).union(edges.select(F.col("__hi").alias("__k"))).distinct()
-    on_boundary = ranged.join(F.broadcast(boundary), F.col(key) == F.col("__k"), "left_semi")
-    before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-
-    # Carry 1: the largest end of the key in earlier buckets.
-    carry_end = (
-        on_boundary.groupBy(_B, key)
-        .agg(F.max(end).alias("__bmax"))
-        .withColumn("__carry_end", F.max("__bmax").over(before))
-        .select(_B, key, "__carry_end")
-    )
-    w = Window.partitionBy(_B, key).orderBy(*order)
-    prior = F.greatest(F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.col("__carry_end"))
-    opened = (
-        ranged.join(F.broadcast(carry_end), [_B, key], "left")
-        .withColumn("__open_start", F.when(prior.isNull() | (F.col(start) > prior), F.col(start)))
-        .withColumn("__local_seg", F.max("__open_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("__carry_end")
-        .checkpoint(eager=True)
-    )
-
-    # Carry 2: the latest segment start of the key in earlier buckets, for ranges that
-    # continue a segment opened before their bucket.
-    carry_seg = (
-        opened.join(F.broadcast(boundary), F.col(key) == F.col("__k"), "left_semi")
-        .groupBy(_B, key)
-        .agg(F.max("__open_start").alias("__bopen"))
-        .withColumn("__carry_seg", F.max("__bopen").over(before))
-        .select(_B, key, "__carry_seg")
-    )
-    segs = opened.join(F.broadcast(carry_seg), [_B, key], "left").withColumn(
-        "__seg", F.coalesce(F.col("__local_seg"), F.col("__carry_seg"))
-    )
-    return segs.groupBy(key, "__seg").agg(F.min(start).alias(seg_start), F.max(end).alias(seg_end)).drop("__seg")
-
-
 def covered_days(segments: DataFrame, key: str, seg_start: str = "seg_start", seg_end: str = "seg_end", name: str = "days") -> DataFrame:
     """Days covered per key by disjoint segments."""
     return segments.groupBy(key).agg(
@@ -159,6 +74,18 @@ def covered_days(segments: DataFrame, key: str, seg_start: str = "seg_start", se
     )
 
 
+def _in_range_buckets(df: DataFrame, order: Sequence[Column], buckets: int | None) -> DataFrame:
+    """Range-partition rows on ``order`` and a random tie-breaker; ``__bucket`` is the partition.
+
+    A checkpoint pins the buckets, so that the sampled bounds cannot change between passes.
+    The tie-breaker spreads a key that is repeated a huge number of times over several buckets.
+    """
+    zones.checkpoint_root(df.sparkSession)
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tied = df.withColumn(_TIE, F.rand(7))
+    return tied.repartitionByRange(n, *order, F.col(_TIE)).withColumn(_B, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def global_row_number(
     df: DataFrame,
     order: Sequence[str],
@@ -180,16 +107,9 @@ def global_row_number(
     columns, so even one key repeated a huge number of times spreads over several buckets;
     its rows still get consecutive numbers.
     """
-    spark = df.sparkSession
-    zones.checkpoint_root(spark)
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c).asc_nulls_first() for c in order] + [F.col(_TIE)]
-    ranged = (
-        df.withColumn(_TIE, F.rand(7))
-        .repartitionByRange(n_buckets, *sort_cols)
-        .withColumn(_B, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
+    sort_cols = [*order_cols, F.col(_TIE)]
+    ranged = _in_range_buckets(df, order_cols, buckets)
     counts = ranged.groupBy(_B).agg(F.count(F.lit(1)).alias(_N))
     offsets = counts.withColumn(
         _OFF,
@@ -217,76 +137,70 @@ def global_row_number(
     return numbered.drop(_B, _OFF, _TIE)
 
 
-def number_in_group_any_size(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    name: str = "seq",
-    max_rows_per_group: int = MAX_ROWS_PER_TASK_GROUP,
+def number_in_large_groups(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "seq", buckets: int | None = None
 ) -> DataFrame:
-    """Number rows 1, 2, ... within each group in ascending ``order`` (nulls first).
+    """Number rows 1, 2, ... within each group in ascending ``order`` (nulls first), for any group size.
 
-    The largest group is measured first: when every group fits one task a window per
-    group numbers the rows, otherwise ``number_in_group_balanced`` splits hot groups.
+    Rows are range-partitioned on (group, order), which splits a large group over several
+    buckets, and numbered within each bucket. Only the first group of a bucket can have rows
+    in earlier ones; a table of one row per bucket carries their number.
     """
-    if largest_group(df.select(*group), group) <= max_rows_per_group:
-        return number_in_group(df, group, [F.col(c).asc_nulls_first() for c in order], name)
-    return number_in_group_balanced(df, group, order, name)
+    ranged = _in_range_buckets(df, [F.col(c).asc_nulls_first() for c in [*group, *order]], buckets)
+    return _numbered(ranged, group, order, name).drop(_B, _TIE)
+
+
+def _numbered(ranged: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    whole = F.struct(*group)
+    ends = ranged.groupBy(_B).agg(F.min(whole).alias("__low"), F.max(whole).alias("__high"))
+    in_last = ranged.join(F.broadcast(ends), _B).where(whole.eqNullSafe(F.col("__high")))
+    in_last = in_last.groupBy(_B).agg(F.first("__high").alias("__group"), F.count(F.lit(1)).alias(_N))
+    firsts = ends.select(_B, F.col("__low").alias("__group"), F.lit(None).cast("long").alias(_N))
+    earlier = Window.partitionBy("__group").orderBy(_B).rangeBetween(Window.unboundedPreceding, -1)
+    carried = in_last.unionByName(firsts).withColumn(_OFF, F.sum(_N).over(earlier)).where(F.col(_N).isNull())
+    told = ranged.join(F.broadcast(carried.select(_B, "__group", _OFF)), _B)
+    within = F.row_number().over(_within_bucket(group, order))
+    before = F.when(whole.eqNullSafe(F.col("__group")), F.col(_OFF))
+    return told.withColumn(name, (within + F.coalesce(before, F.lit(0))).cast("int")).drop("__group", _OFF)
+
+
+def _within_bucket(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(_B, *group).orderBy(*[F.col(c).asc_nulls_first() for c in order], _TIE)
 
 
-def with_neighbour(
+def with_neighbours(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    cols: Sequence[str],
-    offset: int = -1,
-    prefix: str = "prev_",
+    previous: Mapping[str, str] | None = None,
+    following: Mapping[str, str] | None = None,
     seq: str | None = None,
-    max_rows_per_group: int = MAX_ROWS_PER_TASK_GROUP,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Add the ``cols`` of the row ``offset`` places away within its group (``lag`` for -1,
-    ``lead`` for +1) as ``prefix + col``, with rows ordered by ``order`` (nulls first).
-
-    When every group fits one task this is one window; otherwise rows are numbered with
-    ``number_in_group_balanced`` and joined to their neighbour on (group, number), an
-    equi-join whose skewed partitions AQE splits. ``seq`` keeps the row number when given.
-    """
-    if largest_group(df.select(*group), group) <= max_rows_per_group:
-        w = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        out = df.withColumns({f"{prefix}{c}": F.lag(c, -offset).over(w) for c in cols})
-        return out.withColumn(seq, F.row_number().over(w)) if seq else out
-    name = seq or "__seq"
-    numbered = number_in_group_balanced(df, group, order, name)
-    other = numbered.select(
-        *[F.col(g).alias(f"__g_{i}") for i, g in enumerate(group)],
-        (F.col(name) - offset).alias("__target"),
-        *[F.col(c).alias(f"{prefix}{c}") for c in cols],
-    )
-    cond = F.col(name) == F.col("__target")
-    for i, g in enumerate(group):
-        cond = cond & numbered[g].eqNullSafe(F.col(f"__g_{i}"))
-    joined = numbered.join(other, cond, "left").drop("__target", *[f"__g_{i}" for i in range(len(group))])
-    return joined if seq else joined.drop(name)
-
+    """Add columns of the rows before and after each row of its group, for any group size.
 
-def number_in_group_balanced(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "seq", buckets: int | None = None
-) -> DataFrame:
-    """Number rows 1, 2, ... within each group in ascending ``order``, for any group size.
+    ``previous`` and ``following`` map new column names to the columns they are taken from;
+    they are null where the group has no such row. Rows are ordered by ``order`` (nulls
+    first); ``seq`` names a column for the row's number in its group, if wanted.
 
-    Rows get global positions in (group, order) with ``global_row_number``, which splits a
-    hot group over several buckets; a row's number in its group is its position minus the
-    group's first position plus one. The first positions are a partial aggregate, and the
-    join back is one AQE-managed equi-join on the group key.
+    Rows are range-partitioned as in ``number_in_large_groups``. A bucket's first and last
+    rows find their neighbours in a table of one row per bucket.
     """
-    numbered = global_row_number(df, [*group, *order], "__pos", buckets=buckets)
-    firsts = numbered.groupBy(*group).agg(F.min("__pos").alias("__first"))
-    cond = None
-    for g in group:
-        c = numbered[g].eqNullSafe(firsts[g])
-        cond = c if cond is None else cond & c
-    joined = numbered.join(firsts, cond).select(numbered["*"], firsts["__first"])
-    return joined.withColumn(name, F.col("__pos") - F.col("__first") + 1).drop("__pos", "__first")
+    ranged = _in_range_buckets(df, [F.col(c).asc_nulls_first() for c in [*group, *order]], buckets)
+    out = _numbered(ranged, group, order, seq) if seq else ranged
+    whole, place = F.struct(*group), F.struct(*group, *order, _TIE)
+    by_bucket = Window.orderBy(_B)
+    for wanted, beside, nearest in ((previous, F.lag, F.max_by), (following, F.lead, F.min_by)):
+        if not wanted:
+            continue
+        values = F.struct(*[F.col(source).alias(name) for name, source in wanted.items()])
+        edge = ranged.groupBy(_B).agg(nearest(F.struct(whole.alias("g"), values.alias("v")), place).alias("__edge"))
+        edge = edge.withColumn("__edge", beside("__edge").over(by_bucket))
+        out = out.join(F.broadcast(edge), _B).withColumn("__beside", beside(values).over(_within_bucket(group, order)))
+        across = F.when(whole.eqNullSafe(F.col("__edge.g")), F.col("__edge.v"))
+        out = out.withColumn("__beside", F.coalesce("__beside", across))
+        out = out.withColumns({name: F.col("__beside")[name] for name in wanted}).drop("__edge", "__beside")
+    return out.drop(_B, _TIE)
 
 
 def sort_with_position(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFrame:
@@ -303,24 +217,12 @@ def sort_with_position(df: DataFrame, order: Sequence[str], pos: str = "pos") ->
     return global_row_number(keyed, sort_cols, pos).drop(*flags)
 
 
-# Pages that end within this many rows are taken as a distributed top-k; deeper pages go
-# through global_row_number, so no task ever holds all rows before the page.
-TOP_K_ROWS = 100_000
-
-
-def first_rows(
-    df: DataFrame, order: Sequence[str], n: int, pos: str = "pos", skip: int = 0, top_k_rows: int = TOP_K_ROWS
-) -> DataFrame:
-    """Rows ``skip+1 .. skip+n`` in ascending ``order`` (nulls first) with their position.
+def first_rows(df: DataFrame, order: Sequence[str], n: int, pos: str = "pos") -> DataFrame:
+    """The first ``n`` rows in ascending ``order`` (nulls first) with their position.
 
-    A shallow page is a distributed top-k: each partition keeps only its best ``skip + n``
-    rows before they are merged, so the cost is one scan. A deep page is cut from the
-    bucketed global numbering instead, which ranks only the buckets the page touches.
+    This is a distributed top-k: each partition keeps only its best ``n`` rows before they
+    are merged. Pages further down come from ``global_row_number``.
     """
-    if skip + n > top_k_rows:
-        return global_row_number(df, order, pos, first=skip + 1, last=skip + n)
     cols = [F.col(c).asc_nulls_first() for c in order]
-    top = df.orderBy(*cols).offset(skip).limit(n) if skip else df.orderBy(*cols).limit(n)
-    # The window runs over at most n rows left by the limit.
-    w = Window.orderBy(*cols)
-    return top.withColumn(pos, (F.row_number().over(w) + F.lit(skip)).cast("long"))
+    # The window runs over the n rows left by the limit.
+    return df.orderBy(*cols).limit(n).withColumn(pos, F.row_number().over(Window.orderBy(*cols)).cast("long"))

@@ -1,8 +1,9 @@
 """Admissions marts over opportunities: intakes, offerings, funnels and the Opportunity extract.
 
 Opportunities arrive in versions; the current one is the latest ``modifiedon`` per
-``opportunityid``. The placeholder contact that owns a large share of opportunities only
-ever meets a join on ``contactid``, where AQE splits its skewed partition.
+``opportunityid``. A placeholder contact can own a large share of them. AQE splits its
+partition of the join on ``contactid``, because the people come from a checkpoint: it cannot
+split a join whose other side continues the stage that selected the latest versions.
 """
 
 from __future__ import annotations
@@ -141,11 +142,12 @@ def build_offering_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opportunity_mart(opportunities: DataFrame, contacts: DataFrame, labels: DataFrame) -> DataFrame:
     """Every current opportunity of an active current person, with decoded status."""
+    zones.checkpoint_root(contacts.sparkSession)
     people = current_contacts(contacts).where(F.col("statecode") == 0).select(
         F.col("contactid").alias("__person"),
         F.col("ie_initialcontactcategory").alias("InitialContactCategory"),
         F.col("ie_initialcontact").alias("InitialContact"),
-    )
+    ).checkpoint()
     opp = current_opportunities(opportunities).join(people, F.col("contactid") == F.col("__person"))
     opp = option_set_decode(opp, labels, "opportunity", {"statuscode": "OpportunityStatus"})
     return opp.select(
@@ -284,11 +286,17 @@ def opportunity_versions(opportunities: DataFrame) -> DataFrame:
     from lakeshore.operators.versions import distinct_rows
 
     v = distinct_rows(opportunities.select("opportunityid", "modifiedon", "statuscode", "statecode"))
-    with_prev = sequence.with_neighbour(v, ["opportunityid"], ["modifiedon"], ["statuscode"], -1, "prev_", seq="version")
-    both = sequence.with_neighbour(with_prev, ["opportunityid"], ["modifiedon"], ["modifiedon"], 1, "next_")
+    both = sequence.with_neighbours(
+        v,
+        ["opportunityid"],
+        ["modifiedon"],
+        previous={"prev_statuscode": "statuscode"},
+        following={"next_modifiedon": "modifiedon"},
+        seq="version",
+    )
     return both.select(
         "opportunityid",
-        F.col("version").cast("int"),
+        "version",
         F.col("modifiedon").alias("valid_from"),
         F.col("next_modifiedon").alias("valid_to"),
         "statuscode",

@@ -213,12 +213,11 @@ def dimension_list_ops(ledger: DataFrame) -> DataFrame:
 def voucher_line_numbers(ledger: DataFrame) -> DataFrame:
     """Number the postings of each voucher from 1 in record-id order.
 
-    A voucher too large for one task is numbered through balanced global positions
-    instead of one window partition.
+    Vouchers of any size are numbered without gathering one in a single task.
     """
     p = postings(ledger, "DATAAREAID", "VOUCHER")
-    numbered = sequence.number_in_group_any_size(p, ["DATAAREAID", "VOUCHER"], ["RECID"], "line_no")
-    return numbered.select("DATAAREAID", "VOUCHER", "RECID", F.col("line_no").cast("int"))
+    numbered = sequence.number_in_large_groups(p, ["DATAAREAID", "VOUCHER"], ["RECID"], "line_no")
+    return numbered.select("DATAAREAID", "VOUCHER", "RECID", "line_no")
 
 
 def keyed_page(

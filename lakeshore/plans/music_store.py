@@ -65,9 +65,8 @@ def sales_wide_table(tracks: DataFrame, lines: DataFrame, invoices: DataFrame, c
         strip_text("MediaName").alias("TipoMedio"),
         F.col("UnitPrice").cast("double").alias("PrecioUnitario"),
     )
-    # Few albums may hold most tracks, so numbering checks the largest album first and
-    # splits albums too big for one task.
-    t = sequence.number_in_group_any_size(t, ["NombreAlbum"], ["IdCancion"], "NumeroPista")
+    # Few albums may hold most tracks, more than one task can take.
+    t = sequence.number_in_large_groups(t, ["NombreAlbum"], ["IdCancion"], "NumeroPista")
     s = _sales(lines, invoices, customers, title_names=True).select(
         F.col("TrackId").alias("__track"),
         F.col("InvoiceId").alias("NumeroFactura"),

@@ -288,7 +288,7 @@ def email_changes(contacts: DataFrame) -> DataFrame:
     Two missing e-mails count as equal (a null-safe comparison).
     """
     v = distinct_rows(contacts.select("contactid", "modifiedon", "emailaddress1"))
-    prev = sequence.with_neighbour(v, ["contactid"], ["modifiedon"], ["emailaddress1"], -1, "prev_", seq="__n")
+    prev = sequence.with_neighbours(v, ["contactid"], ["modifiedon"], {"prev_emailaddress1": "emailaddress1"}, seq="__n")
     return prev.where(F.col("__n") > 1).select(
         "contactid", "modifiedon", (~F.col("emailaddress1").eqNullSafe(F.col("prev_emailaddress1"))).alias("email_changed")
     )
@@ -355,7 +355,7 @@ def version_history(contacts: DataFrame) -> DataFrame:
     own ``modifiedon`` until the next version's, and the latest one stays open (null end).
     """
     v = distinct_rows(contacts)
-    nxt = sequence.with_neighbour(v, ["contactid"], ["modifiedon"], ["modifiedon"], 1, "next_")
+    nxt = sequence.with_neighbours(v, ["contactid"], ["modifiedon"], following={"next_modifiedon": "modifiedon"})
     return nxt.select(
         *contacts.columns,
         F.col("modifiedon").alias("valid_from"),

@@ -112,16 +112,16 @@ def land_entity(
     """Land ``source`` under ``spec`` into ``target`` (replacing it); returns (read, landed).
 
     ``active_filter=True`` uses the spec's filter, ``None``/``False`` lands every row and a
-    string overrides the filter.
+    string overrides the filter. The filter reaches the source, so inactive rows are not
+    fetched; where there is one, the source's rows are counted apart, without their columns.
     """
     rule = spec.active_filter if active_filter is True else (active_filter or None)
-    read_obs, landed_obs = Observation(f"read_{uuid.uuid4().hex}"), Observation(f"landed_{uuid.uuid4().hex}")
-    rows = source.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    if rule:
-        rows = rows.where(F.expr(rule))
+    landed_obs = Observation(f"landed_{uuid.uuid4().hex}")
+    rows = source.where(F.expr(rule)) if rule else source
     rows = keys_first(rows, spec.key_columns()).observe(landed_obs, F.count(F.lit(1)).alias("n"))
     rows.write.mode("overwrite").parquet(target)
-    return int(read_obs.get["n"]), int(landed_obs.get["n"])
+    landed = int(landed_obs.get["n"])
+    return (source.count() if rule else landed), landed
 
 
 def _record_entity_lineage(

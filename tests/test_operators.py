@@ -5,6 +5,7 @@ All rows here are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions import calendar, text
 from lakeshore.operators import clean, graph, lookup, rollup, sequence
 from lakeshore.operators.upsert import merge_latest, read_current
+from lakeshore.plans import admissions
 
 
 def test_strip_and_title_follow_python(spark):
@@ -81,26 +83,25 @@ def test_merge_intervals_covers_the_same_days(spark, raw):
     base = dt.date(2020, 1, 1)
     rows = [(k, base + dt.timedelta(days=s), base + dt.timedelta(days=s + n)) for s, n, k in raw]
     df = spark.createDataFrame(rows, "k string, s date, e date")
-    for segs in (
-        sequence.merge_intervals(df, "k", "s", "e").collect(),
-        sequence.merge_intervals_balanced(df, "k", "s", "e", buckets=4).collect(),
-    ):
-        for key in {r[0] for r in rows}:
-            mine = sorted((r.seg_start, r.seg_end) for r in segs if r.k == key)
-            assert _days(mine) == _days([(s, e) for k, s, e in rows if k == key])
-            for (s1, e1), (s2, e2) in zip(mine, mine[1:]):
-                assert e1 < s2
-
-
-def test_group_numbering_same_either_way(spark):
-    rows = [("g1", i) for i in range(50)] + [("g2", i) for i in range(7)] + [(None, 3), (None, 1)]
+    segs = sequence.merge_intervals(df, "k", "s", "e").collect()
+    for key in {r[0] for r in rows}:
+        mine = sorted((r.seg_start, r.seg_end) for r in segs if r.k == key)
+        assert _days(mine) == _days([(s, e) for k, s, e in rows if k == key])
+        for (s1, e1), (s2, e2) in zip(mine, mine[1:]):
+            assert e1 < s2
+
+
+@pytest.mark.parametrize("buckets", [1, 5, 40])
+def test_large_groups_are_numbered_across_buckets(spark, buckets):
+    rows = [("g1", i) for i in range(50)] + [("g2", i) for i in range(7)] + [(None, 3), (None, 1)] + [("g3", 4)] * 30
     df = spark.createDataFrame(rows, "g string, v int")
-    simple = sorted((r.g or "", r.v, r.n) for r in sequence.number_in_group_any_size(df, ["g"], ["v"], "n").collect())
-    split = sorted(
-        (r.g or "", r.v, r.n) for r in sequence.number_in_group_balanced(df, ["g"], ["v"], "n", buckets=5).collect()
-    )
-    assert simple == split
-    assert max(r[2] for r in simple if r[0] == "g1") == 50
+    out = sequence.number_in_large_groups(df, ["g"], ["v"], "n", buckets=buckets)
+    assert dict(out.dtypes)["n"] == "int"
+    got = sorted((r.g or "", r.v, r.n) for r in out.collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        want += [(g or "", v, i) for i, v in enumerate(sorted(v for k, v in rows if k == g), 1)]
+    assert got == sorted(want)
 
 
 def test_global_row_number_pages_cover_each_row_once(spark):
@@ -216,20 +217,21 @@ def test_title_matches_python_property(spark, values):
     assert got == [v.title() for v in values]
 
 
-def test_neighbour_same_either_way(spark):
-    rows = [("a", 1, "x"), ("a", 2, None), ("a", 3, "y"), ("b", 5, "z"), (None, 1, "n")]
+@pytest.mark.parametrize("buckets", [1, 3, 40])
+def test_neighbours_across_buckets(spark, buckets):
+    rows = [("a", 1, "x"), ("a", 2, None), ("a", 3, "y"), ("b", 5, "z"), (None, 1, "n"), (None, 2, "m")]
+    rows += [("c", i, f"v{i}") for i in range(60)]
     df = spark.createDataFrame(rows, "g string, t int, v string")
-    for offset in (-1, 1):
-        window = sorted(
-            (r.g or "", r.t, r.nb_v or "") for r in sequence.with_neighbour(df, ["g"], ["t"], ["v"], offset, "nb_").collect()
-        )
-        joined = sorted(
-            (r.g or "", r.t, r.nb_v or "")
-            for r in sequence.with_neighbour(df, ["g"], ["t"], ["v"], offset, "nb_", max_rows_per_group=0).collect()
-        )
-        assert window == joined
-    prev = {(r.g, r.t): r.nb_v for r in sequence.with_neighbour(df, ["g"], ["t"], ["v"], -1, "nb_").collect()}
-    assert prev[("a", 3)] is None and prev[("a", 2)] == "x" and prev[("a", 1)] is None
+    out = sequence.with_neighbours(df, ["g"], ["t"], {"before": "v"}, {"after": "v", "when": "t"}, seq="n", buckets=buckets)
+    assert out.columns == ["g", "t", "v", "n", "before", "after", "when"]
+    values = {(g, t): v for g, t, v in rows}
+    first = {"a": 1, "b": 5, None: 1, "c": 0}
+    got = out.collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.n == r.t - first[r.g] + 1
+        assert r.before == values.get((r.g, r.t - 1)) and r.after == values.get((r.g, r.t + 1))
+        assert r.when == (r.t + 1 if (r.g, r.t + 1) in values else None)
 
 
 def test_connected_components_long_chain(spark):
@@ -243,16 +245,61 @@ def test_connected_components_long_chain(spark):
     assert got == {"n0000"}
 
 
-def test_deep_pages_match_shallow_pages(spark):
+def test_pages_match_first_rows(spark):
     df = spark.createDataFrame([(i % 13, i) for i in range(500)] + [(None, 7)], "a int, b int")
-    shallow = sorted(tuple(r) for r in sequence.first_rows(df, ["a", "b"], 20, "pos", skip=100).collect())
-    deep = sorted(tuple(r) for r in sequence.first_rows(df, ["a", "b"], 20, "pos", skip=100, top_k_rows=10).collect())
-    assert shallow == deep and [r[2] for r in shallow] == list(range(101, 121))
+    top = {r.pos: (r.a, r.b) for r in sequence.first_rows(df, ["a", "b"], 120, "pos").collect()}
+    page = {r.pos: (r.a, r.b) for r in sequence.global_row_number(df, ["a", "b"], "pos", first=101, last=120).collect()}
+    assert top[1] == (None, 7) and page == {pos: top[pos] for pos in range(101, 121)}
 
 
-def test_cleaning_helpers(spark):
-    import pytest
+def test_long_chains_and_cycles_are_followed(spark):
+    # Made-up links: a chain of 40, and a tail of 5 smaller keys that runs into a cycle of 7.
+    chain = [(i, i + 1) for i in range(100, 140)] + [(140, None)]
+    cycle = [(i, i + 1) for i in range(1, 6)] + [(i, 200 + (i - 199) % 7) for i in range(200, 207)]
+    cycle = [(a, 203 if a == 5 else b) for a, b in cycle]
+    df = spark.createDataFrame(chain + cycle, "id int, core int")
+    got = {r.id: (r.root_id, r.hops) for r in graph.follow_links(df, "id", "core").collect()}
+    assert {i: got[i] for i in range(100, 141)} == {i: (140, 140 - i) for i in range(100, 141)}
+    assert {i: got[i] for i in range(200, 207)} == {i: (200, (207 - i) % 7) for i in range(200, 207)}
+    assert {i: got[i] for i in range(1, 6)} == {i: (200, 5 - i + 1 + 4) for i in range(1, 6)}
+
+
+def test_a_hot_attribute_is_split(spark):
+    # Made-up rows: one contact owns a third of all opportunities.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    contacts = spark.range(3000).selectExpr(
+        "cast(id as string) contactid", "timestamp'2024-01-01' modifiedon", "0 statecode",
+        "1 ie_initialcontactcategory", "'web' ie_initialcontact",
+    )
+    opportunities = spark.range(0, 60000, 1, 8).selectExpr(
+        "uuid() opportunityid", "cast(if(id % 3 = 0, 7, id % 3000) as string) contactid", "timestamp'2024-01-01' modifiedon",
+        "timestamp'2024-01-01' createdon", "'p' ie_programid", "'o' ie_offeringname", "1 statuscode", "0 statecode",
+        "date'2024-01-01' ie_startdate", "date'2024-01-01' ie_enddate", "date'2024-01-01' ie_onlineapplicationdate",
+        "1 ie_onlineapplicationprogress", "1 ie_initialcontactcategory", "'web' ie_initialcontact",
+    )
+    labels = spark.createDataFrame(
+        [("opportunity", "statuscode", 1033, 1, "Open")],
+        "objecttypecode string, attributename string, langid int, attributevalue int, value string",
+    )
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        mart = admissions.opportunity_mart(opportunities, contacts, labels)
+        assert len(mart.collect()) == 60000
+        assert "skew=true" in mart._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
+def test_cleaning_helpers(spark):
     df = spark.createDataFrame([("a", None, " x "), ("b", "y", None)], "k string, v string, w string")
     renamed = clean.rename_columns(df, {"v": "value", "not_there": "ignored"})
     assert renamed.columns == ["k", "value", "w"]
