@@ -206,9 +206,12 @@ def land_from_database(
 def active_entity_ingest(
     spark: SparkSession, data_dir: str, entity: str = "contacts", active_filter: str | None | bool = True
 ) -> DataFrame:
-    """Land one CRM entity's active rows (default ``statecode = 0``) with its key first."""
+    """Land one CRM entity's active rows (default ``statecode = 0``) with its key first.
+
+    They go to a folder of their own, apart from the entity's table of the CRM landing.
+    """
     spec = EntitySpec(entity)
-    target = zones.zone_path(spark, "landing", entity)
+    target = zones.zone_path(spark, "landing", f"{entity}_active")
     land_entity(read_landed(spark, data_dir, entity), spec, target, active_filter)
     return spark.read.parquet(target)
 
@@ -269,7 +272,7 @@ def composite_key_ingest(
     """
     spec = next(s for s in ERP_ENTITIES if s.name == entity)
     source = read_landed(spark, data_dir, entity)
-    target = zones.zone_path(spark, "landing", entity)
+    target = zones.zone_path(spark, "landing", f"{entity}_slices")
     bounds = slice_bounds(source, slice_column, n_slices)
     tagged = keys_first(source, spec.key_columns()).withColumn("slice", slice_index(slice_column, bounds))
     tagged.write.mode("overwrite").partitionBy("slice").parquet(target)
