@@ -38,7 +38,21 @@ from lakeshore.llm.blocks import (
 )
 from lakeshore.operators.graph import connected_components
 
-CELLS = 64
+
+def cell_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes fall in each of equal ranges, of which there is one for every two to four hashes.
+
+    The number of ranges is a power of two, so neighbours can be added up to compare sets of unlike sizes.
+    """
+    bits = max(6, (len(shingles) // 4).bit_length())
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int16)
+
+
+def may_be_similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets with these cell counts can reach the similarity: a cell shares at most its smaller count."""
+    width = min(len(x), len(y))
+    shared = np.minimum(x.reshape(width, -1).sum(axis=1), y.reshape(width, -1).sum(axis=1)).sum()
+    return 100 * shared >= percent * (x.sum() + y.sum() - shared)
 
 
 def _exploded(texts: DataFrame, size: int, key: str) -> DataFrame:
@@ -67,7 +81,7 @@ def _common_shingles(texts: DataFrame, size: int, sample: int) -> np.ndarray:
 
 def profiles(texts: DataFrame, size: int, percent: int, sample: int = 12_000) -> DataFrame:
     """Per document: its set's id (``node``, null if empty) and size and, once for each set
-    in a task, the pivots of its window and its number of shingles in each of 64 cells."""
+    in a task, the pivots of its window and its cell counts."""
     common = _common_shingles(texts, size, sample)
     by_hash = np.argsort(common)
 
@@ -85,7 +99,7 @@ def profiles(texts: DataFrame, size: int, percent: int, sample: int = 12_000) ->
                     cells.append(None)
                     continue
                 seen.add(node)
-                cells.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=CELLS).tolist())
+                cells.append(cell_counts(shingles))
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     is_common = known[at] == shingles
@@ -95,31 +109,31 @@ def profiles(texts: DataFrame, size: int, percent: int, sample: int = 12_000) ->
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("row_key"),
                     pa.array(nodes, pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(pivots, pa.list_(pa.int64())),
-                    pa.array(cells, pa.list_(pa.int32())),
+                    pa.array(cells, pa.list_(pa.int16())),
                 ],
-                ["doc_id", "node", "n", "pivots", "cells"],
+                ["doc_id", "row_key", "node", "n", "pivots", "cells"],
             )
 
-    schema = "doc_id long, node long, n long, pivots array<long>, cells array<int>"
+    schema = "doc_id long, row_key long, node long, n long, pivots array<long>, cells array<smallint>"
     return texts.mapInArrow(profile, schema)
 
 
 def _texts_by_node(nodes: DataFrame, texts: DataFrame, homes: DataFrame, job: str) -> DataFrame:
-    """(node, text) for the given sets; ``homes`` names one document for each. Other texts are not moved."""
+    """(node, text) for the given sets; ``homes`` names one row for each. Other texts are not moved."""
     needed = saved(nodes.distinct().join(homes, "node"), job)
-    bits = hash_filter(needed.select(F.xxhash64("doc_id").alias("h")), "h")
+    bits = hash_filter(needed, "row_key")
 
     def pass_needed(batches):
         for batch in batches:
-            keep = may_hold(bits, batch.column("h").to_numpy(zero_copy_only=False))
-            yield batch.filter(pa.array(keep)).select(["doc_id", "text"])
+            keep = may_hold(bits, batch.column("row_key").to_numpy(zero_copy_only=False))
+            yield batch.filter(pa.array(keep)).select(["row_key", "text"])
 
-    asked = texts.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("doc_id").alias("h"))
-    asked = asked.mapInArrow(pass_needed, "doc_id long, text string").join(needed, "doc_id")
-    return saved(asked.select("node", "text").dropDuplicates(["node"]), job)
+    asked = texts.select("row_key", "text").mapInArrow(pass_needed, "row_key long, text string").join(needed, "row_key")
+    return saved(asked.dropDuplicates(["row_key"]).select("node", "text"), job)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, homes: DataFrame, size: int, percent: int, job: str) -> DataFrame:
@@ -177,11 +191,16 @@ def _met(regions: DataFrame, percent: int) -> DataFrame:
 
 def _within_cells(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose counts of shingles per cell leave room for the similarity."""
-    cells = sets.select("node", "n", "cells").dropDuplicates(["node"])
-    both = pairs.join(cells.toDF("a", "n_a", "cells_a"), "a").join(cells.toDF("b", "n_b", "cells_b"), "b")
-    shared = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
-    both = both.withColumn("shared", shared)
-    return both.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b")
+    cells = sets.select("node", "cells").dropDuplicates(["node"])
+
+    def possible(batches):
+        for batch in batches:
+            counts = ([c.values.to_numpy() for c in batch.column(name)] for name in ("cells_a", "cells_b"))
+            keep = [may_be_similar(x, y, percent) for x, y in zip(*counts)]
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
+
+    both = pairs.join(cells.toDF("a", "cells_a"), "a").join(cells.toDF("b", "cells_b"), "b")
+    return both.select("a", "b", "cells_a", "cells_b").mapInArrow(possible, "a long, b long")
 
 
 def _components(told: DataFrame, labels: DataFrame) -> DataFrame:
@@ -204,16 +223,17 @@ def jaccard_groups(
     Returns (doc_id, n_shingles, component_id): the number of distinct shingles and the
     smallest document id that a chain of links reaches. Texts with fewer than ``size``
     words are one shingle; null, empty or blank texts have none, link with nothing and are
-    their own component. Repeated rows stay repeated. A row with a null id joins the
-    component of another row with the same shingles, but links no others.
+    their own component. Repeated rows stay repeated, and rows that share an id but not a text
+    are compared by their own texts. A row with a null id links like others, but gives no
+    component its id.
 
     ``crowd`` is the number of texts beyond which a region is dealt out again; it changes
     the work, not the result.
     """
-    texts = texts_of(docs, id_col, text_col)
+    texts = texts_of(docs, id_col, text_col).withColumn("row_key", F.xxhash64("doc_id", "text"))
     job = "jaccard-groups"
     told = saved(profiles(texts, size, percent), job)
-    homes = told.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    homes = told.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"))
     sets = told.where("pivots is not null")
 
     by_size = Window.partitionBy("pivot").orderBy("n", "node")

@@ -2,9 +2,16 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from lakeshore.llm.similarity_join import document_groups, jaccard_groups, near_duplicates_dropped
+from lakeshore.llm.similarity_join import (
+    cell_counts,
+    document_groups,
+    jaccard_groups,
+    may_be_similar,
+    near_duplicates_dropped,
+)
 
 SCHEMA = "doc_id long, text string, n long, node string, label string"
 
@@ -86,3 +93,21 @@ def test_matches_brute_force_on_documents(spark, small_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()]
     found, _ = result(document_groups(spark, small_dir))
     assert found == brute_force(rows)
+
+
+@pytest.mark.parametrize("n", [1, 30, 250, 520, 3000])
+def test_cell_counts_never_rule_out_similar_sets(n):
+    draw = np.random.default_rng(n)
+    pool = np.unique(draw.integers(0, 1 << 64, 2 * n, np.uint64, endpoint=False))
+    for shared in range(0, n + 1, max(1, n // 20)):
+        x, y = pool[:n], pool[n - shared : 2 * n - shared]
+        similar = 100 * shared >= 80 * (len(x) + len(y) - shared)
+        assert may_be_similar(cell_counts(x), cell_counts(y), 80) or not similar
+    assert n < 250 or not may_be_similar(cell_counts(pool[:n]), cell_counts(pool[n // 2 : n // 2 + n]), 80)
+
+
+def test_rows_that_share_an_id_are_compared_by_their_own_texts(spark):
+    first, second = (" ".join(f"{name}{k}" for k in range(60)) for name in ("a", "b"))
+    rows = [(7, first), (7, second), (8, second + " end"), (9, first + " end"), (None, second + " more")]
+    df = spark.createDataFrame([(*r, 4, "x", None) for r in rows], SCHEMA)
+    assert {r.component_id for r in jaccard_groups(df).collect()} == {7}
