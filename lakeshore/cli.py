@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.plans import admissions, engagement, financial_aid, lake_io, ledger, people, program
+from lakeshore.plans import admissions, applicants, engagement, financial_aid, lake_io, ledger, people, program
 from lakeshore.sources import landing
 
 # Jobs runnable by name: each takes the session and the folder of landed tables.
@@ -34,7 +34,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "admissions_funnel": admissions.admissions_funnel,
     "financial_aid_mart": financial_aid.build_financial_aid_mart,
     "event_registration_mart": engagement.event_registration_mart,
-    "online_application_marts": engagement.online_application_marts,
+    "online_application_marts": applicants.build_applicant_extracts,
     "ledger_trial_balance": ledger.ledger_trial_balance,
     "account_balance_by_type": ledger.account_balance_by_type,
     "ledger_account_usage": ledger.ledger_account_usage,

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from lakeshore import zones
 from lakeshore.functions.calendar import academic_year, intake_date
-from lakeshore.functions.text import strip_text
-from lakeshore.operators.lookup import exclude_flagged, option_set_decode
+from lakeshore.functions.text import normalise_key, strip_text
+from lakeshore.operators.lookup import exclude_flagged, first_match, option_set_decode
 from lakeshore.operators.versions import latest_per_key
 from lakeshore.plans.people import current_contacts
 from lakeshore.sources.lineage import publish_extract
@@ -232,8 +232,6 @@ def applicant_links(
     its own left equi-join producing at most one person per applicant value (the lowest
     contact id), and the first rule that finds a known person wins; there is no OR join.
     """
-    from lakeshore.functions.text import normalise_key
-
     persons = current_contacts(contacts).select("contactid", normalise_key("emailaddress1").alias("__email"))
     known = persons.select(F.col("contactid").alias("__cid"))
 
@@ -334,3 +332,71 @@ def enrollment_recommenders(enrollments: DataFrame, links: DataFrame, recommende
     named = links.join(recommenders.select("RecommenderId", strip_text("Name").alias("__name")), "RecommenderId")
     lists = named.groupBy("EnrollmentId").agg(sorted_text_list(F.col("__name")).alias("Recommenders"))
     return enrollments.select("EnrollmentId", "PersonId", "EnrollmentStatus").join(lists, "EnrollmentId", "left")
+
+
+def first_known_people(opportunities: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Every current opportunity with its person's name and entry channel as first recorded."""
+    zones.checkpoint_root(contacts.sparkSession)
+    recorded = ["firstname", "lastname", "ie_initialcontactcategory", "ie_initialcontact"]
+    people = first_match(contacts, "contactid", F.col("modifiedon"), recorded).checkpoint()
+    return current_opportunities(opportunities).select("opportunityid", "contactid").join(people, "contactid", "left").select(
+        "opportunityid", "contactid", *recorded
+    )
+
+
+def opportunities_with_first_known_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_known_people(read_landed(spark, data_dir, "opportunities"), read_landed(spark, data_dir, "contacts"))
+
+
+def step_times(opportunities: DataFrame) -> DataFrame:
+    """Per program, the median days from interest to application and from interest to closing.
+
+    An opportunity closes with its first version that is won or lost. Medians are exact.
+    """
+    current = F.max_by(F.struct("ie_programid", "createdon", "ie_onlineapplicationdate"), "modifiedon")
+    closed = F.min(F.when(F.col("statecode").isin(1, 2), F.col("modifiedon")))
+    each = opportunities.groupBy("opportunityid").agg(current.alias("now"), closed.alias("closed")).select("now.*", "closed")
+    to_apply, to_close = (F.datediff(end, "createdon") for end in ("ie_onlineapplicationdate", "closed"))
+    return each.where(F.col("ie_programid").isNotNull()).groupBy("ie_programid").agg(
+        F.count(F.lit(1)).alias("opportunities"),
+        F.count("ie_onlineapplicationdate").alias("applied"),
+        F.median(to_apply).alias("median_days_to_apply"),
+        F.count("closed").alias("closed"),
+        F.median(to_close).alias("median_days_to_close"),
+    )
+
+
+def admissions_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return step_times(read_landed(spark, data_dir, "opportunities"))
+
+
+def entry_channels(opportunities: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Opportunities and wins per entry channel, as recorded on the opportunity and on its person.
+
+    Counts active people's current opportunities. Channels are compared stripped and in
+    lower case; a missing one is a channel of its own.
+    """
+    zones.checkpoint_root(contacts.sparkSession)
+    channel = normalise_key("ie_initialcontactcategory")
+    people = current_contacts(contacts).where(F.col("statecode") == 0).select("contactid", channel.alias("theirs")).checkpoint()
+    own = current_opportunities(opportunities).select("contactid", channel.alias("own"), (F.col("statecode") == 1).alias("won"))
+    pairs = own.join(people, "contactid").groupBy("own", "theirs").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("won").alias("n_won")
+    )
+    each = pairs.withColumn("channel", F.explode(F.array_distinct(F.array("own", "theirs"))))
+    on_own, on_theirs = (F.col("channel").eqNullSafe(F.col(side)) for side in ("own", "theirs"))
+
+    def total(condition, count: str, name: str):
+        return F.sum(F.when(condition, F.col(count)).otherwise(0)).alias(name)
+
+    return each.groupBy("channel").agg(
+        total(on_own, "n", "on_opportunity"),
+        total(on_theirs, "n", "on_person"),
+        total(on_own & on_theirs, "n", "on_both"),
+        total(on_own, "n_won", "won_on_opportunity"),
+        total(on_theirs, "n_won", "won_on_person"),
+    )
+
+
+def entry_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entry_channels(read_landed(spark, data_dir, "opportunities"), read_landed(spark, data_dir, "contacts"))

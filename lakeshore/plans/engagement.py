@@ -1,4 +1,4 @@
-"""Event registrations and online-application extracts.
+"""Event registrations.
 
 Event registration mart
     The activity stream holds one row per user action with a JSON ``props`` payload whose
@@ -7,12 +7,6 @@ Event registration mart
     ``error`` action on the same event (a failed or withdrawn sign-up). An *event* is
     active when it saw any ``view`` or ``click`` activity. Attendance is *confirmed* when
     the user has a ``purchase`` action on the same event at or after registering.
-
-Online-application extracts
-    The applicant portal keeps its own tables, inactive rows included. Eight extracts are
-    derived from the landed CRM tables and each record is linked to its CRM person by the
-    rules of ``admissions.applicant_links`` (enrollment id, then opportunity id, then
-    normalised e-mail).
 """
 
 from __future__ import annotations
@@ -20,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.versions import distinct_rows, latest_per_key
-from lakeshore.plans.admissions import applicant_links, current_opportunities
-from lakeshore.plans.people import current_contacts
+from lakeshore.operators.versions import distinct_rows
 from lakeshore.sources.landed import read_landed
 
 
@@ -75,94 +67,3 @@ def event_registrations(events: DataFrame, confirmed_only: bool = False) -> Data
 
 def event_registration_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_registrations(read_landed(spark, data_dir, "events"))
-
-
-def application_extracts(contacts: DataFrame, opportunities: DataFrame, fellowships: DataFrame) -> DataFrame:
-    """The eight applicant-portal extracts in one long table, each record linked to a person.
-
-    Columns: table_name, record_id, is_active, email, enrollment_id, opportunity_id,
-    person_id, link_rule. Inactive rows are kept.
-    """
-    none = F.lit(None).cast("string")
-    people = current_contacts(contacts)
-    apps_all = opportunities.where(F.col("ie_onlineapplicationdate").isNotNull())
-    apps = current_opportunities(apps_all)
-    aids = latest_per_key(
-        fellowships, ["ie_financialaidid"], "modifiedon", [F.col("ie_applicationfafellowshipid")]
-    )
-
-    def extract(df: DataFrame, table: str, record_id, active, email, enrollment, opportunity) -> DataFrame:
-        return df.select(
-            F.lit(table).alias("table_name"),
-            record_id.cast("string").alias("record_id"),
-            active.alias("is_active"),
-            email.alias("email"),
-            enrollment.alias("enrollment_id"),
-            opportunity.alias("opportunity_id"),
-        )
-
-    parts = [
-        extract(people, "applicant", F.col("contactid"), F.col("statecode") == 0, F.col("emailaddress1"), none, none),
-        extract(
-            distinct_rows(contacts),
-            "applicant_history",
-            F.concat_ws("@", F.col("contactid"), F.col("modifiedon").cast("string")),
-            F.col("statecode") == 0,
-            F.col("emailaddress1"),
-            none,
-            none,
-        ),
-        extract(apps, "application", F.col("opportunityid"), F.col("statecode") == 0, none, none, F.col("opportunityid")),
-        extract(
-            distinct_rows(apps_all),
-            "application_progress",
-            F.concat_ws("@", F.col("opportunityid"), F.col("modifiedon").cast("string")),
-            F.col("statecode") == 0,
-            none,
-            none,
-            F.col("opportunityid"),
-        ),
-        extract(
-            apps.where(F.col("ie_programid").isNotNull()),
-            "program_choice",
-            F.concat_ws("/", "opportunityid", "ie_programid"),
-            F.col("statecode") == 0,
-            none,
-            none,
-            F.col("opportunityid"),
-        ),
-        extract(
-            apps.where(F.col("ie_offeringname").isNotNull()),
-            "intake_choice",
-            F.concat_ws("/", "opportunityid", "ie_offeringname"),
-            F.col("statecode") == 0,
-            none,
-            none,
-            F.col("opportunityid"),
-        ),
-        extract(aids, "aid_request", F.col("ie_financialaidid"), F.col("ie_aidstatecode") == 0, none, F.col("ie_enrollmentid"), none),
-        extract(
-            distinct_rows(fellowships),
-            "fellowship_request",
-            F.col("ie_applicationfafellowshipid"),
-            F.col("statecode") == 0,
-            none,
-            F.col("ie_enrollmentid"),
-            none,
-        ),
-    ]
-    records = parts[0]
-    for p in parts[1:]:
-        records = records.unionByName(p)
-    records = records.withColumn("applicant_id", F.concat_ws(":", "table_name", "record_id"))
-    links = applicant_links(
-        records.select("applicant_id", "email", "enrollment_id", "opportunity_id"), contacts, opportunities, fellowships
-    ).select("applicant_id", "person_id", "link_rule")
-    return records.join(links, "applicant_id", "left").select(
-        "table_name", "record_id", "is_active", "email", "enrollment_id", "opportunity_id", "person_id", "link_rule"
-    ).distinct()
-
-
-def online_application_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    contacts, opportunities, fellowships = (read_landed(spark, data_dir, n) for n in ("contacts", "opportunities", "fellowships"))
-    return application_extracts(contacts, opportunities, fellowships)

@@ -28,22 +28,3 @@ def test_registration_rules(spark):
     assert out[1].EventSignups == 2 and out[1].EventPeople == 3
     confirmed = engagement.event_registrations(events, confirmed_only=True).collect()
     assert [r.RegistrationId for r in confirmed] == [1]
-
-
-def test_application_extracts_laws(spark, odd_dir):
-    from pyspark.sql import functions as F
-
-    out = engagement.online_application_marts(spark, odd_dir)
-    names = {r.table_name for r in out.select("table_name").distinct().collect()}
-    assert names == {
-        "applicant", "applicant_history", "application", "application_progress", "program_choice", "intake_choice",
-        "aid_request", "fellowship_request",
-    }
-    assert out.groupBy("table_name", "record_id").count().where("count > 1").count() == 0
-    rules = {r.link_rule for r in out.select("link_rule").distinct().collect()}
-    assert rules <= {"enrollment", "opportunity", "email", None}
-    apps = out.where(F.col("table_name") == "application")
-    assert apps.where(F.col("link_rule").isNotNull() & (F.col("link_rule") != "opportunity")).count() == 0
-    aids = out.where(F.col("table_name").isin("aid_request", "fellowship_request"))
-    assert aids.where(F.col("link_rule") == "email").count() == 0
-    assert out.where(F.col("person_id").isNull() != F.col("link_rule").isNull()).count() == 0
