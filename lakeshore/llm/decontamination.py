@@ -67,6 +67,20 @@ def _seeded(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
     return texts.mapInArrow(seeded, "doc_id long, words binary, seeds array<struct<seed:long,at:long>>")
 
 
+def _words(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """(row_key, doc_id, words) of the rows whose key may be in the filter."""
+
+    def hashed(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            batch = batch.filter(pa.array(may_hold(bits, batch.column("row_key").to_numpy(zero_copy_only=False))))
+            words, first = hasher(batch.column("text"))
+            columns = [batch.column("row_key"), batch.column("doc_id"), packed([words[a:b] for a, b in zip(first, first[1:])])]
+            yield pa.RecordBatch.from_arrays(columns, ["row_key", "doc_id", "words"])
+
+    return texts.mapInArrow(hashed, "row_key long, doc_id long, words binary")
+
+
 def _longest_match(same: np.ndarray, percent: int) -> tuple[int, int]:
     """The longest stretch in which at least ``percent`` of the flags hold; it starts and ends with one."""
     above = np.concatenate([[0], np.cumsum(np.where(same, 100 - percent, -percent))])
@@ -93,16 +107,22 @@ def benchmark_overlaps(
     document, end exclusive, and how many words agree. A passage counts if it has
     ``min_words`` words and ``percent`` of them agree in place; items of fewer words than
     that must occur in full, and items of fewer than eight are not looked for. Null and
-    empty texts match nothing. Repeated documents and items count once.
+    empty texts match nothing. Repeated documents and items count once; rows with a null id are left out.
     """
     job = "benchmark-overlaps"
     items = saved(_seeded(texts_of(benchmark, "item_id", "text")), job).withColumnRenamed("doc_id", "item_id")
     item_seeds = items.select("item_id", F.explode("seeds").alias("s")).select("item_id", "s.seed", F.col("s.at").alias("to"))
     bits = hash_filter(item_seeds, "seed")
 
-    suspects = saved(_seeded(texts_of(docs, id_col, text_col), bits), job)
-    seeds = suspects.select("doc_id", F.explode("seeds").alias("s")).select("doc_id", "s.seed", "s.at")
-    hits = seeds.join(item_seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("to")).alias("shift")).distinct()
+    # Most texts hold some seed that the filter lets pass by chance, so words are only fetched for real hits.
+    texts = texts_of(docs, id_col, text_col).where("doc_id is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    suspects = _seeded(texts.select(F.col("row_key").alias("doc_id"), "text"), bits).select(
+        F.col("doc_id").alias("row_key"), F.explode("seeds").alias("s")
+    )
+    seeds = suspects.select("row_key", "s.seed", "s.at")
+    shift = (F.col("at") - F.col("to")).alias("shift")
+    hits = saved(seeds.join(item_seeds, "seed").select("row_key", "item_id", shift).distinct(), job)
+    suspected = _words(texts, hash_filter(hits.select("row_key").distinct(), "row_key"))
 
     def overlaps(batches):
         for batch in batches:
@@ -118,7 +138,7 @@ def benchmark_overlaps(
             names = ["doc_id", "item_id", "start_word", "end_word", "same_words"]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    pairs = hits.join(suspects.select("doc_id", "words").dropDuplicates(["doc_id"]), "doc_id").join(
+    pairs = hits.join(suspected.dropDuplicates(["row_key"]), "row_key").join(
         items.select("item_id", F.col("words").alias("other")).dropDuplicates(["item_id"]), "item_id"
     )
     return (
