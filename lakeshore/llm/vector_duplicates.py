@@ -1,13 +1,11 @@
-"""Near-duplicate vectors by counting collisions of one-dimensional projections.
-
-Close vectors stay close on every line. Vectors are projected on many random lines; around
-each vector lies a window on each line, and two vectors collide where one is in the other's
-window. Pairs with enough collisions are verified by their cosine. Windows and the least
-number of collisions follow from the cosine and the recall asked for.
-
-The table is cut along the first line into slabs of even size, each with the vectors in the
-windows of its own ones. A slab sorts them along a second line and counts the collisions on
-all lines block by block, so pairs are never written out.
+"""Near-duplicate vectors by comparing slabs of the table that lie close to each other.
+
+Close vectors stay close on every line. Vectors are projected on a few random lines and dealt
+by their places there into slabs of bounded size. Two slabs are compared unless they lie
+further apart on one of the lines than close vectors do; the width that this takes follows
+from the cosine and the recall asked for. Each pair of slabs is compared in full and on its
+own. Spark reads the slabs again for every partition they meet, so no copies are written and
+a task's memory does not grow with the table.
 """
 
 from __future__ import annotations
@@ -20,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.blocks import saved
+from lakeshore.llm.blocks import packed, saved, small_batches
 from lakeshore.llm.similarity_join import linked_groups
 
-LINES = 16
+LINES = 3
+PARTITION_BYTES = 32 << 20
 
 
 def lines(dimension: int) -> np.ndarray:
@@ -32,68 +31,96 @@ def lines(dimension: int) -> np.ndarray:
     return drawn / np.linalg.norm(drawn, axis=0)
 
 
-def calibrated(dimension: int, cosine: float, recall: float) -> tuple[float, int]:
-    """The half width of the windows and the least number of collisions for a recall.
+def window(dimension: int, cosine: float, recall: float) -> float:
+    """How far apart close vectors lie on a line at most, for a recall.
 
     The difference of two vectors at the cosine, projected on a random line, is close to
-    normal. The window leaves out one twentieth of the misses allowed, on each of the two
-    lines that deal out the vectors; the count is then the largest that keeps the rest.
+    normal. Each line leaves out one twentieth of the misses allowed.
     """
-    normal, miss = NormalDist(), (1 - recall) / 20
     spread = (2 * (1 - cosine) / dimension) ** 0.5
-    width = spread * normal.inv_cdf(1 - miss / 2)
-    within = 1 - miss
-    mean, deviation = LINES * within, (LINES * within * (1 - within)) ** 0.5
-    return width, int(mean + deviation * normal.inv_cdf(miss))
-
-
-def _slab_links(rows: pa.Table, cosine: float, width: float, least: int, block: int = 256) -> pa.Table:
-    """For a slab: each own vector's number of links, and for each linked vector one of its group."""
-    node, weight, own = (rows.column(name).to_numpy() for name in ("node", "weight", "own"))
-    vectors = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.float64).reshape(len(node), -1)
-    places = vectors @ lines(vectors.shape[1])
-    order = np.argsort(places[:, 1], kind="stable")
-    node, weight, own, vectors, places = node[order], weight[order], own[order], vectors[order], places[order]
-    narrow = places.astype(np.float32)
-    links, group = np.zeros(len(node), np.int64), np.arange(len(node))
-    mine = np.flatnonzero(own)
-    for at in range(0, len(mine), block):
-        part = mine[at : at + block]
-        low = np.searchsorted(places[:, 1], places[part[0], 1] - width)
-        high = np.searchsorted(places[:, 1], places[part[-1], 1] + width, side="right")
-        for start in range(low, high, 4096):
-            near = slice(start, min(high, start + 4096))
-            collisions = np.zeros((len(part), near.stop - near.start), np.uint8)
-            for line in range(LINES):
-                collisions += np.abs(narrow[part, line][:, None] - narrow[near, line]) <= width
-            linked = (collisions >= least) & (vectors[part] @ vectors[near].T >= cosine)
-            linked &= node[part][:, None] != node[near]
-            links[part] += linked @ weight[near]
-            for k in np.flatnonzero(linked.any(1)):
-                groups = np.append(group[near][linked[k]], group[part[k]])
-                if groups.min() < groups.max():
-                    group[np.isin(group, groups)] = groups.min()
-    keep = own | (group != np.arange(len(node)))
-    columns = [node[keep], np.where(own, links, 0)[keep], own[keep], node[group][keep]]
-    return pa.table(dict(zip(("node", "links", "own", "hub"), columns)))
-
-
-def _links(nodes: DataFrame, slabs: int, cosine: float, width: float, least: int) -> DataFrame:
-    """Cut vectors of one length into slabs along the first line and link those of each slab."""
-    steps = [k / slabs for k in range(1, slabs)]
-    cuts = np.unique(nodes.approxQuantile("place", steps, 0.1 / slabs)) if steps else np.empty(0)
-
-    @F.pandas_udf("array<struct<slab:int,own:boolean>>")
-    def slabs_of(place: pd.Series) -> pd.Series:
-        home, low, high = (np.searchsorted(cuts, place.to_numpy() + x, side="right") for x in (0, -width, width))
-        return pd.Series([[{"slab": k, "own": k == h} for k in range(a, b + 1)] for h, a, b in zip(home, low, high)])
-
-    def links(rows: pa.Table) -> pa.Table:
-        return _slab_links(rows, cosine, width, least)
-
-    dealt = nodes.select("node", "weight", "vector", F.explode(slabs_of("place")).alias("s"))
-    dealt = dealt.select("node", "weight", "vector", "s.*")
-    return dealt.groupBy("slab").applyInArrow(links, "node long, links long, own boolean, hub long")
+    return spread * NormalDist().inv_cdf(1 - (1 - recall) / 40)
+
+
+def _slabs(nodes: DataFrame, count: int) -> DataFrame:
+    """Vectors of one length as ``count`` rows of even size, with their range on every line.
+
+    Vectors are put in order by coarse cells on the first lines and their place on the last.
+    A tiny part by hash keeps vectors at one place apart, so that no slab outgrows the others.
+    """
+    cells = round(count ** (1 / LINES))
+    steps = [k / cells for k in range(1, cells)]
+    rank = F.lit(0.0)
+    for k in range(LINES - 1):
+        cuts = nodes.approxQuantile(f"place{k}", steps, 0.1 / cells) if steps else []
+        rank = rank * cells + sum((F.when(F.col(f"place{k}") > cut, 1.0).otherwise(0.0) for cut in cuts), F.lit(0.0))
+    last = (F.col(f"place{LINES - 1}") + 1) / 2.1 + F.pmod("node", F.lit(1 << 20)) / 2.0**40
+    ranked = nodes.select("node", "weight", "vector", (rank + last).alias("rank"))
+    cuts = np.array(ranked.approxQuantile("rank", [k / count for k in range(1, count)], 0.1 / count) if count > 1 else [])
+
+    @F.pandas_udf("int")
+    def slab_of(rank: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, rank.to_numpy()))
+
+    def pack(key, rows):
+        vectors = b"".join(rows.column("vector").to_pylist())
+        places = np.frombuffer(vectors).reshape(rows.num_rows, -1)
+        places = places @ lines(places.shape[1])
+        lists = [packed([rows.column(name).to_numpy()]) for name in ("node", "weight")]
+        ranges = [pa.array([x.tolist()], pa.list_(pa.float64())) for x in (places.min(0), places.max(0))]
+        return pa.table([pa.array([key[0].as_py()], pa.int32()), *ranges, *lists, pa.array([vectors], pa.binary())], ["slab", "low", "high", "nodes", "weights", "vectors"])
+
+    schema = "slab int, low array<double>, high array<double>, nodes binary, weights binary, vectors binary"
+    return ranked.select("node", "weight", "vector", slab_of("rank").alias("slab")).groupBy("slab").applyInArrow(pack, schema)
+
+
+def slab_links(
+    node: np.ndarray, weight: np.ndarray, vectors: np.ndarray, own: int, cosine: float, strip: int = 256
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(node, number of links, one node of its group) of the linked vectors of two slabs.
+
+    The first ``own`` rows are one slab and the others the second; without others, the slab
+    is compared with itself.
+    """
+    other = own if own < len(node) else 0
+    links, group = np.zeros(len(node)), np.arange(len(node))
+    for at in range(0, own, strip):
+        part = slice(at, min(own, at + strip))
+        linked = vectors[part] @ vectors[other:].T >= cosine
+        if not other:
+            linked[np.arange(part.stop - at), np.arange(at, part.stop)] = False
+        mine, theirs = np.nonzero(linked)
+        links[part] += np.bincount(mine, weight[other + theirs], part.stop - at)
+        if other:
+            links[other:] += np.bincount(theirs, weight[at + mine], len(node) - other)
+        for k in np.unique(mine):
+            groups = np.append(group[other:][linked[k]], group[at + k])
+            if groups.min() < groups.max():
+                group[np.isin(group, groups)] = groups.min()
+    keep = np.flatnonzero(links)
+    return node[keep], links[keep].astype(np.int64), node[group[keep]]
+
+
+def _links(nodes: DataFrame, count: int, cosine: float, width: float, size: int) -> DataFrame:
+    """(node, links, hub) for every pair of slabs in which a vector has links."""
+    slabs = saved(_slabs(nodes, count), "vector-groups")
+    dealt = slabs.repartition(max(min(count, 32), -(-size // PARTITION_BYTES)))
+    near = F.col("a.slab") <= F.col("b.slab")
+    for k in range(LINES):
+        near &= (F.col("a.low")[k] <= F.col("b.high")[k] + width) & (F.col("b.low")[k] <= F.col("a.high")[k] + width)
+    pairs = dealt.alias("a").join(dealt.alias("b").hint("shuffle_replicate_nl"), near)
+    names = ("nodes", "weights", "vectors")
+    pairs = pairs.select(F.expr("a.slab = b.slab").alias("same"), *(F.col(f"{s}.{n}").alias(f"{n}_{s}") for s in "ab" for n in names))
+
+    def compare(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = len(row["nodes_a"]) // 8
+                joined = (row[f"{n}_a"] + (b"" if row["same"] else row[f"{n}_b"]) for n in names)
+                node, weight, vectors = (np.frombuffer(x, kind) for x, kind in zip(joined, (np.int64, np.int64, np.float64)))
+                found = slab_links(node, weight, vectors.reshape(len(node), -1), own, cosine)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["node", "links", "hub"])
+
+    return pairs.mapInArrow(compare, "node long, links long, hub long")
 
 
 def vector_groups(
@@ -108,10 +135,12 @@ def vector_groups(
 
     Returns (vec_id, n_links, component_id, kept): how many other vectors are linked, the
     smallest id reachable by links, and whether the vector is that one. Links at the very
-    limit are found with about ``recall``, closer ones nearly always, and none below it.
+    limit are found with at least about ``recall``, closer ones nearly always, and none below
+    it. ``slab`` is the number of vectors compared with as many others at a time.
     Vectors that are null, zero or hold null or non-finite components link with nothing, as do
     vectors of another length. Equal vectors are compared once; repeated rows all count.
     """
+    small_batches(vectors.sparkSession)
     vector = F.col(vector_col).cast("array<double>")
     good = F.size(vector) > 0
     good &= ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(vector, lambda x: x != 0)
@@ -123,21 +152,22 @@ def vector_groups(
 
     def project(batches):
         for batch in batches:
-            units, first = [], []
+            units, places = [], []
             for values in batch.column("vector").to_pylist():
                 values = np.array(values) / np.abs(values).max()
                 units.append(values / np.linalg.norm(values))
-                first.append(float(units[-1] @ lines(len(values))[:, 0]))
+                places.append(units[-1] @ lines(len(values)))
             columns = [batch.column("node"), batch.column("id"), batch.column("weight")]
-            columns += [pa.array([len(u) for u in units], pa.int32()), pa.array([u.tobytes() for u in units], pa.binary()), pa.array(first, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "id", "weight", "dimension", "vector", "place"])
+            columns += [pa.array([len(u) for u in units], pa.int32()), packed(units), *np.reshape(places, (-1, LINES)).T]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    schema = "node long, id long, weight long, dimension int, vector binary, place double"
+    names = ["node", "id", "weight", "dimension", "vector", *(f"place{k}" for k in range(LINES))]
+    schema = "node long, id long, weight long, dimension int, vector binary" + "".join(f", {name} double" for name in names[5:])
     nodes = saved(nodes.select("node", "id", "weight", "vector").mapInArrow(project, schema), "vector-groups")
 
     sizes = nodes.groupBy("dimension").count().collect()
     parts = [
-        _links(nodes.where(F.col("dimension") == r.dimension), -(-r["count"] // slab), cosine, *calibrated(r.dimension, cosine, recall))
+        _links(nodes.where(F.col("dimension") == r.dimension), -(-r["count"] // slab), cosine, window(r.dimension, cosine, recall), r["count"] * r.dimension * 8)
         for r in sizes
     ]
     if not parts:
@@ -148,10 +178,10 @@ def vector_groups(
     found = saved(found, "vector-groups")
 
     labels = linked_groups(found.where("node != hub").selectExpr("node a", "hub b"))
-    told = nodes.select("node", "id", "weight").join(found.where("own").select("node", "links"), "node")
+    told = nodes.select("node", "id", "weight").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     told = told.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     told = told.join(told.groupBy("label").agg(F.min("id").alias("component_id")), "label")
-    told = told.select("node", (F.col("links") + F.col("weight") - 1).alias("n_links"), "component_id")
+    told = told.select("node", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component_id")
     component = F.coalesce("component_id", "vec_id")
     return rows.join(told, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from lakeshore.llm import vector_duplicates
 from lakeshore.llm.vector_duplicates import embedding_groups, vector_groups
 
 
@@ -41,3 +42,21 @@ def test_embeddings(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()]
     assert found(embedding_groups(spark, folder)) == brute_force(rows)
+
+
+def test_no_task_loads_more_than_two_slabs(spark, monkeypatch, tmp_path):
+    draw = np.random.default_rng(3)
+    centers = draw.normal(size=(150, 64))
+    rows = [(k, [float(x) for x in centers[k % 150] + draw.normal(size=64) * 0.1]) for k in range(600)]
+    rows += [(k, [x * k for x in rows[0][1]]) for k in range(600, 800)]
+    compare = vector_duplicates.slab_links
+
+    def watched(node, *rest):
+        (tmp_path / f"{len(node)}-{node[0]}-{node[-1]}").touch()
+        return compare(node, *rest)
+
+    monkeypatch.setattr(vector_duplicates, "slab_links", watched)
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert found(vector_groups(df, slab=50)) == brute_force(rows)
+    sizes = [int(f.name.split("-")[0]) for f in tmp_path.iterdir()]
+    assert len(sizes) > 16 and max(sizes) <= 2 * 1.3 * 50
