@@ -6,10 +6,17 @@ around it that share its min-hash, which makes one compact window for very many
 nodes that are wide enough for a passage count. Windows of different documents with equal
 min-hashes are joined; pairs whose windows agree under enough hash functions are verified on
 their words.
+
+A min-hash may fall on a widespread phrase, whose many holders would hide a passage's real
+ones. So windows of different hash functions that overlap by a whole passage are also joined
+on both min-hashes together. Where even these are crowded, every run as long as a passage is
+joined on all of its words.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +27,8 @@ from lakeshore.llm.blocks import WordHasher, distinct, hash_filter, may_hold, mi
 
 HASHES = 3
 SHINGLE = 5
+# Holders of a key that all meet when each meets the first and the previous one.
+ALL_MEET = 3
 
 
 def compact_windows(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -> np.ndarray:
@@ -47,29 +56,84 @@ def compact_windows(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, widt
         start, end = np.concatenate([start, center + 1]), np.concatenate([center, end])
 
 
+def overlap_keys(hashes: list[np.ndarray], start: np.ndarray, end: np.ndarray, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where runs of ``width`` shingles begin, and the keys of the windows that overlap there.
+
+    There is one key for each two hash functions: both smallest hashes of the run, combined.
+    """
+    count = np.maximum(end - start - width + 1, 0)
+    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    if not len(at):
+        return at, [np.empty(0, np.uint64)] * (HASHES * (HASHES - 1) // 2)
+    least = []
+    for values in hashes:
+        reach = 1
+        while 2 * reach <= width:
+            values = np.minimum(values[:-reach], values[reach:])
+            reach *= 2
+        least.append(np.minimum(values[at], values[at + width - reach]))
+    pairs = combinations(range(HASHES), 2)
+    return at, [mix(least[i] + mix(least[j] + np.uint64(HASHES * i + j + 1))) for i, j in pairs]
+
+
+def _shingles(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles of a batch, their hashes under every function, first words, and each text's range of shingles."""
+    words, first = hasher(texts)
+    shingles = runs(words, SHINGLE)
+    hashes = [mix(shingles + np.uint64(k + 1)) for k in range(HASHES)]
+    return shingles, hashes, first, first[:-1], np.maximum(first[:-1], first[1:] - SHINGLE + 1)
+
+
+def _held(keys: list[np.ndarray], owners: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different (key, owner)."""
+    key, owner = np.concatenate(keys), np.concatenate(owners)
+    order = np.lexsort((key, owner))
+    key, owner = key[order], owner[order]
+    new = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[: len(key)]
+    return key[new], owner[new]
+
+
 def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """(key, doc_id): min-hashes of the compact windows of each text under every hash function."""
+    """(key, doc_id, agreeing): min-hashes of the windows of each text, alone and combined.
+
+    ``agreeing`` is the number of hash functions that a key stands for.
+    """
 
     def windows(batches):
         hasher = WordHasher()
         for batch in batches:
-            words, first = hasher(batch.column("text"))
-            shingles = runs(words, SHINGLE)
-            start, end = first[:-1], np.maximum(first[:-1], first[1:] - SHINGLE + 1)
-            keys, owners = [], []
-            for k in range(HASHES):
-                hashes = mix(shingles + np.uint64(k + 1))
-                center = compact_windows(hashes, start, end, width)
-                key, owner = hashes[center], np.searchsorted(first, center, side="right") - 1
-                order = np.lexsort((key, owner))
-                key, owner = key[order], owner[order]
+            _, hashes, first, start, end = _shingles(hasher, batch.column("text"))
+            found = []
+            for values in hashes:
+                center = compact_windows(values, start, end, width)
+                found.append((*_held([values[center]], [np.searchsorted(first, center, side="right") - 1]), 1))
+            at, combined = overlap_keys(hashes, start, end, width)
+            owner = np.searchsorted(first, at, side="right") - 1
+            for key in combined:
                 new = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[: len(key)]
-                keys.append(key[new])
-                owners.append(owner[new])
+                found.append((*_held([key[new]], [owner[new]]), 2))
+            keys, owners, agreeing = zip(*found)
             rows = batch.column("doc_id").take(pa.array(np.concatenate(owners)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), rows], ["key", "doc_id"])
+            agreeing = np.repeat(np.array(agreeing, np.int8), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), rows, pa.array(agreeing)], ["key", "doc_id", "agreeing"])
+
+    return texts.mapInArrow(windows, "key long, doc_id long, agreeing byte")
+
+
+def _whole_runs(texts: DataFrame, width: int, crowded: np.ndarray) -> DataFrame:
+    """(key, doc_id): hashes of all words of the runs whose combined min-hashes are all crowded."""
+    places = (*range(0, width - 1, SHINGLE), width - 1)
+
+    def whole(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            shingles, hashes, first, start, end = _shingles(hasher, batch.column("text"))
+            at, combined = overlap_keys(hashes, start, end, width)
+            at = at[np.logical_and.reduce([may_hold(crowded, key) for key in combined])]
+            key, owner = _held([runs(shingles, places)[at]], [np.searchsorted(first, at, side="right") - 1])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(owner))], ["key", "doc_id"])
 
-    return texts.mapInArrow(windows, "key long, doc_id long")
+    return texts.mapInArrow(whole, "key long, doc_id long")
 
 
 def shared_stretches(shared: np.ndarray, words: int, percent: int) -> list[tuple[int, int]]:
@@ -98,18 +162,25 @@ def repeated_passages(
 
     Returns (doc_id, start_word, end_word, other_id): word positions, end exclusive, and the
     smallest id among the documents that it was compared with. Stretches of one document
-    that overlap are joined. Every document is compared with the first and the next one of
-    each min-hash, not with all, so a passage's holders are found in linear time. Null and
+    that overlap are joined. Every document is compared with the first and the previous one of
+    each key, not with all, so a passage's holders are found in linear time. Every passage that
+    another document repeats word for word is found, edited ones with high probability. Null and
     short texts have no passages; rows with a null id are left out and repeated ids count once.
     """
     job = "repeated-passages"
     texts = texts_of(docs, id_col, text_col).where("doc_id is not null")
+    width = words - SHINGLE + 1
     by_key = Window.partitionBy("key").orderBy("doc_id")
-    windows = _windows(texts, words - SHINGLE + 1)
-    near = windows.select("key", "doc_id", F.first("doc_id").over(by_key).alias("head"), F.lag("doc_id").over(by_key).alias("last"))
-    met = near.select("key", "doc_id", F.explode(F.array_distinct(F.array("head", "last"))).alias("other"))
-    met = met.where("other != doc_id").groupBy("doc_id", "other").agg(F.count(F.lit(1)).alias("agreeing"))
-    pairs = saved(met.where(F.col("agreeing") >= HASHES - 1).select("doc_id", "other"), job)
+    head, last = F.first("doc_id").over(by_key), F.lag("doc_id").over(by_key)
+    place = F.row_number().over(by_key)
+    near = saved(_windows(texts, width).select("key", "doc_id", "agreeing", head.alias("head"), last.alias("last"), place.alias("place")).where("place > 1"), job)
+    met = near.select("doc_id", "agreeing", F.explode(F.array_distinct(F.array("head", "last"))).alias("other"))
+    met = met.where("other != doc_id").groupBy("doc_id", "other").agg(F.sum("agreeing").alias("agreeing"))
+    met = met.where(F.col("agreeing") >= HASHES - 1).select("doc_id", "other")
+
+    crowded = hash_filter(near.where((F.col("place") == ALL_MEET + 1) & (F.col("agreeing") > 1)).select("key"), "key")
+    whole = _whole_runs(texts, width, crowded).select("doc_id", head.alias("other")).where("other != doc_id")
+    pairs = saved(met.union(whole).distinct(), job)
 
     needed = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
     bits = hash_filter(needed.select(F.xxhash64("doc_id").alias("h")), "h")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -37,6 +38,19 @@ def test_planted_passages(spark):
     assert repeated_passages(df.limit(0)).collect() == []
 
 
+def test_widespread_phrases_hide_no_partner(spark):
+    """Ten passages, each in two documents; many others hold one half of them."""
+    phrases = [prose(25) for _ in range(5)]
+    docs = [prose(60) + phrases[k % 5] + prose(60) for k in range(200)]
+    want = {}
+    for k, (x, y) in enumerate(combinations(phrases, 2)):
+        for doc, before in ((9 * k + 5, 30), (9 * k + 105, 40)):
+            docs[doc] = prose(before) + x + y + prose(30)
+            want[doc] = (before, before + 50)
+    df = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(docs)], "doc_id long, text string")
+    assert {r.doc_id: (r.start_word, r.end_word) for r in repeated_passages(df).collect()} == want
+
+
 def test_all_exact_passages_of_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     texts, holders = {}, {}
