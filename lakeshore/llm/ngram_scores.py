@@ -19,16 +19,17 @@ from lakeshore.llm.blocks import BYTE_VALUES, WordHasher, packed, runs, text_byt
 BLOCK_BYTES = 8 << 20
 
 
-def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words and of all pairs of words of a block, and each text's first word.
+def _grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of all runs of 1 to ``order`` words of a block, and each text's first word.
 
-    Pairs that reach into the next text are counted out by the hash 0.
+    Runs that reach into the next text are counted out by the hash 0.
     """
     words, first = WordHasher()(texts.combine_chunks())
-    pairs = runs(words, 2)
-    edges = first[1:-1] - 1
-    pairs[edges[(edges >= 0) & (edges < len(pairs))]] = 0
-    return runs(words, 1), pairs, first
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(words))
+    grams = [runs(words, n) for n in range(1, order + 1)]
+    for n, hashes in enumerate(grams, 1):
+        hashes[left[: len(hashes)] < n] = 0
+    return grams, first
 
 
 def _word_count(texts: DataFrame) -> int:
@@ -45,13 +46,14 @@ def _word_count(texts: DataFrame) -> int:
 
 
 def backoff_scores(
-    docs: DataFrame, backoff: float = 0.4, least: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, backoff: float = 0.4, least: int = 2, id_col: str = "doc_id", text_col: str = "text", order: int = 3
 ) -> DataFrame:
-    """Score every text under the bigram model of all texts.
+    """Score every text under the model of all texts with n-grams of up to ``order`` words.
 
-    A word after another scores count(pair) / count(first word) if the pair occurs ``least``
-    times in the corpus, and otherwise ``backoff`` times its own share of all words, which is
-    also the score of a first word. Returns (doc_id, n_words, score, mean_score): natural
+    A word scores count(n-gram) / count(n-gram without the word) for the longest n-gram ending
+    in it that occurs ``least`` times in the corpus, and in the end its own share of all words.
+    Each step to a shorter n-gram costs the factor ``backoff``; the first words of a text start
+    with what they have before them. Returns (doc_id, n_words, score, mean_score): natural
     logarithms summed over the text and per word. Null, empty and blank texts have no words
     and score 0. Repeated rows are counted and scored like all others.
     """
@@ -63,8 +65,7 @@ def backoff_scores(
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int")).groupBy("block")
 
     def ask(key, rows):
-        words, pairs, _ = _grams(rows.column("text"))
-        grams, counts = np.unique(np.concatenate([words, pairs]), return_counts=True)
+        grams, counts = np.unique(np.concatenate(_grams(rows.column("text"), order)[0]), return_counts=True)
         at = np.searchsorted(grams, edges)
         lists = [packed(np.split(x, at)) for x in (grams, counts.astype("<u4"))]
         return pa.table([pa.array(range(n), pa.int32()), pa.array([key[0].as_py()] * n, pa.int32()), *lists], ["bucket", "block", "grams", "counts"])
@@ -78,17 +79,17 @@ def backoff_scores(
         return pa.table([rows.column("block"), rows.column("bucket"), answers], ["block", "bucket", "totals"])
 
     def score(rows, answers):
-        words, pairs, first = _grams(rows.column("text"))
+        grams, first = _grams(rows.column("text"), order)
         parts = answers.sort_by("bucket").column("totals").to_pylist()
         counts = np.frombuffer(b"".join(parts), np.int64).astype(np.float64)
-        _, entry = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-        own, pair = np.split(counts[entry], [len(words)])
-        scores = np.log(own / total) + np.log(backoff)
-        seen = np.flatnonzero((pair >= least) & (pairs > 0))
-        scores[seen + 1] = np.log(pair[seen] / own[seen])
+        _, entry = np.unique(np.concatenate(grams), return_inverse=True)
+        seen = np.split(counts[entry], np.cumsum([len(x) for x in grams])[:-1])
         length = np.diff(first)
-        heads = first[:-1][length > 0]
-        scores[heads] = np.log(own[heads] / total)
+        before = np.minimum(np.arange(len(grams[0])) - np.repeat(first[:-1], length), order - 1)
+        scores = np.log(seen[0] / total) + np.log(backoff) * before
+        for n in range(1, order):
+            at = np.flatnonzero((seen[n] >= least) & (grams[n] > 0))
+            scores[at + n] = np.log(seen[n][at] / seen[n - 1][at]) + np.log(backoff) * (before[at + n] - n)
         sums = np.diff(np.append(0, np.cumsum(scores))[first])
         columns = [rows.column("doc_id"), pa.array(length), pa.array(sums), pa.array(sums / np.maximum(length, 1))]
         return pa.table(columns, ["doc_id", "n_words", "score", "mean_score"])
@@ -99,5 +100,5 @@ def backoff_scores(
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of the whole table of documents under their own bigram model."""
+    """Scores of the whole table of documents under their own trigram model."""
     return backoff_scores(spark.read.parquet(f"{folder}/documents.parquet"))
