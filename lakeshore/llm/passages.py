@@ -140,19 +140,28 @@ def shared_stretches(shared: np.ndarray, words: int, percent: int) -> list[tuple
     """Stretches of at least ``words`` words whose shingles are shared, but for small edits.
 
     An edited word breaks up to five shingles, so gaps of up to ten are bridged while
-    ``percent`` of all words remain covered.
+    ``percent`` of all words remain covered. Of a stretch that is covered less, the longest
+    parts that reach it count.
     """
     at = np.flatnonzero(shared)
     if not len(at):
         return []
+    covered = np.append(0, np.cumsum(np.minimum(np.diff(at), SHINGLE)))
+    surplus, spare = 100 * covered - percent * at, (100 - percent) * SHINGLE
     cuts = np.flatnonzero(np.diff(at) > 2 * SHINGLE + 1)
-    found = []
-    for a, b in zip(np.append(0, cuts + 1), np.append(cuts, len(at) - 1)):
-        start, end = int(at[a]), int(at[b]) + SHINGLE
-        covered = int(np.minimum(np.diff(at[a : b + 1]), SHINGLE).sum()) + SHINGLE
-        if end - start >= words and 100 * covered >= percent * (end - start):
+    found, parts = [], list(zip(np.append(0, cuts + 1), np.append(cuts + 1, len(at))))
+    while parts:
+        a, b = parts.pop()
+        if a == b or at[b - 1] + SHINGLE - at[a] < words:
+            continue
+        least = np.minimum.accumulate(surplus[a:b])
+        begin = a + np.searchsorted(-least, -(surplus[a:b] + spare))
+        k = int(np.argmax(at[a:b] - at[begin]))
+        start, end = int(at[begin[k]]), int(at[a + k]) + SHINGLE
+        if end - start >= words:
             found.append((start, end))
-    return found
+            parts += [(a, begin[k]), (a + k + 1, b)]
+    return sorted(found)
 
 
 def repeated_passages(

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
-from lakeshore.llm.passages import compact_windows, document_passages, repeated_passages
+from lakeshore.llm.passages import compact_windows, document_passages, repeated_passages, shared_stretches
 
 pick = random.Random(9)
 
@@ -27,6 +27,14 @@ def test_compact_windows_are_the_wide_nodes():
     assert sorted(compact_windows(hashes, np.array([0, 90]), np.array([90, 300]), 12)) == sorted(nodes(0, 90) + nodes(90, 300))
 
 
+def test_thinly_covered_ends_do_not_cost_a_passage():
+    shared = np.zeros(100, bool)
+    shared[:46] = shared[[56, 67, 78]] = True
+    (start, end), = shared_stretches(shared, 50, 80)
+    assert start == 0 and 50 <= end < 83
+    assert shared_stretches(shared[:46], 50, 80) == [(0, 50)] and shared_stretches(shared[1:46], 50, 80) == []
+
+
 def test_planted_passages(spark):
     exact, edited, short = prose(60), prose(100), prose(30)
     variant = [w if k % 30 != 15 else "other" for k, w in enumerate(edited)]
