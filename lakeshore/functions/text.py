@@ -35,10 +35,6 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
-def upper_text(c: Column | str) -> Column:
-    return F.upper(col_of(c))
-
-
 def title_text(c: Column | str) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
@@ -53,21 +49,12 @@ def title_text(c: Column | str) -> Column:
     return F.regexp_replace(F.initcap(marked), _WORD_MARK + " ", "")
 
 
-def full_name(first: Column | str, last: Column | str) -> Column:
-    """First name, a space and the last name; null when either part is null."""
-    return F.concat(col_of(first), F.lit(" "), col_of(last))
-
-
 def split_words(c: Column | str) -> Column:
     """Pieces of text between runs of Unicode white space, without empty pieces."""
     stripped = strip_text(c)
     return F.when(stripped != "", F.split(stripped, _WHITE_SPACE_RUN))
 
 
-def collapse_white_space(c: Column | str) -> Column:
-    return F.regexp_replace(strip_text(c), _WHITE_SPACE_RUN, " ")
-
-
 def digits_only(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r"[^0-9]", "")
 

@@ -203,6 +203,54 @@ def with_neighbours(
     return out.drop(_B, _TIE)
 
 
+def with_last_known(
+    df: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: str,
+    since: str,
+    values: Mapping[str, str],
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add columns of the version of ``key`` that was the last one known at each row's time ``at``.
+
+    ``versions`` holds one row per key and time ``since``; ``values`` maps new column names to
+    its columns. A version known at the very moment counts. Columns are null where no version
+    is that old, and a version's own nulls stay null. All rows of ``df`` are kept.
+
+    Rows and versions are put in order together, range-partitioned on (key, time), which
+    splits a key that owns many rows over several buckets. Within a bucket the last version is
+    carried forward; a table of one row per bucket carries it into the next one. So neither
+    side is joined, and later versions never reach a row.
+    """
+    own = F.struct(*[F.col(c) for c in df.columns])
+    known = F.struct(*[F.col(source).alias(name) for name, source in values.items()])
+    facts = df.select(F.col(key).alias("key"), F.col(at).alias("time"), F.lit(1).alias("kind"), own.alias("row"))
+    facts = facts.withColumn("known", F.lit(None).cast(versions.select(known.alias("k")).schema["k"].dataType))
+    told = versions.where(F.col(key).isNotNull() & F.col(since).isNotNull()).select(
+        F.col(key).alias("key"), F.col(since).alias("time"), F.lit(0).alias("kind"), known.alias("known")
+    )
+    # Of equal times, versions (kind 0) come first.
+    order = ["key", "time", "kind"]
+    both = facts.unionByName(told, allowMissingColumns=True)
+    ranged = _in_range_buckets(both, [F.col(c).asc_nulls_first() for c in order], buckets)
+
+    # What each bucket knows last of its last key goes to the buckets that begin with that key.
+    ends = ranged.groupBy(_B).agg(F.min(F.struct("key")).alias("low"), F.max(F.struct("key")).alias("high"))
+    in_last = ranged.join(F.broadcast(ends), _B).where(F.struct("key").eqNullSafe(F.col("high")) & F.col("known").isNotNull())
+    in_last = in_last.groupBy(_B).agg(F.first("high").alias("group"), F.max_by("known", "time").alias("carried"))
+    firsts = ends.select(_B, F.col("low").alias("group"), F.lit(None).cast(in_last.schema["carried"].dataType).alias("carried"))
+    tagged = in_last.withColumn("opens", F.lit(False)).unionByName(firsts.withColumn("opens", F.lit(True)))
+    earlier = Window.partitionBy("group").orderBy(_B).rangeBetween(Window.unboundedPreceding, -1)
+    carried = tagged.withColumn("carried", F.last("carried", ignorenulls=True).over(earlier)).where("opens").drop("opens")
+
+    so_far = Window.partitionBy(_B, "key").orderBy(F.col("time").asc_nulls_first(), "kind").rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.withColumn("known", F.last("known", ignorenulls=True).over(so_far)).where("kind = 1")
+    before = F.when(F.struct("key").eqNullSafe(F.col("group")), F.col("carried"))
+    out = out.join(F.broadcast(carried), _B).withColumn("known", F.coalesce("known", before))
+    return out.select("row.*", *[F.col("known")[name].alias(name) for name in values])
+
+
 def sort_with_position(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFrame:
     """Whole-table ascending sort exposed as a position column (nulls last).
 

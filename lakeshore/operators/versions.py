@@ -9,7 +9,7 @@ the map side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,3 +36,19 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     map-side combining, cheaper than ranking versions.
     """
     return df.distinct()
+
+
+def best_known(
+    df: DataFrame, keys: Sequence[str], values: Mapping[str, tuple[Column, Column]], newest: str, tie: str
+) -> DataFrame:
+    """One row per key in which each value comes from its own best row.
+
+    ``values`` maps a new column to its expression and the condition under which a row may
+    give it. Of those rows the one with the greatest ``newest`` wins (nulls rank last), then
+    the smallest ``tie``; a value is null if no row may give it. All values come from one
+    partial aggregate, so a large group is reduced before it is shuffled.
+    """
+    # The smallest rank wins: rows with a time first, from the latest back.
+    rank = F.struct(F.col(newest).isNull().alias("unknown"), (-F.unix_micros(newest)).alias("age"), F.col(tie).alias("tie"))
+    picked = [F.min_by(value, F.when(allowed, rank)).alias(name) for name, (value, allowed) in values.items()]
+    return df.groupBy(*keys).agg(*picked)

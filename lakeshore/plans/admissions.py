@@ -18,7 +18,8 @@ from lakeshore import zones
 from lakeshore.functions.calendar import academic_year, intake_date
 from lakeshore.functions.text import normalise_key, strip_text
 from lakeshore.operators.lookup import exclude_flagged, first_match, option_set_decode
-from lakeshore.operators.versions import latest_per_key
+from lakeshore.operators.sequence import with_last_known
+from lakeshore.operators.versions import distinct_rows, latest_per_key
 from lakeshore.plans.people import current_contacts
 from lakeshore.sources.lineage import publish_extract
 from lakeshore.plans.program import fictitious_programs
@@ -400,3 +401,21 @@ def entry_channels(opportunities: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def entry_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry_channels(read_landed(spark, data_dir, "opportunities"), read_landed(spark, data_dir, "contacts"))
+
+
+def contacts_as_of(opportunities: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each current opportunity with its person's details as they were known when it was created.
+
+    Reports on how admissions went, and models learned from them, must not see what was
+    learned about a person afterwards. Later versions of a contact never change the result.
+    An opportunity whose person was unknown at the time keeps its row without details.
+    """
+    opp = current_opportunities(opportunities).select("opportunityid", "contactid", "createdon")
+    details = ("emailaddress1", "ie_contacttype", "ie_homecountry")
+    versions = distinct_rows(contacts.select("contactid", "modifiedon", *details, "statecode"))
+    known = {"known_since": "modifiedon", **{c: c for c in details}, "contact_statecode": "statecode"}
+    return with_last_known(opp, versions, "contactid", "createdon", "modifiedon", known)
+
+
+def opportunity_contact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contacts_as_of(read_landed(spark, data_dir, "opportunities"), read_landed(spark, data_dir, "contacts"))

@@ -1,12 +1,13 @@
 """Event registrations.
 
-Event registration mart
-    The activity stream holds one row per user action with a JSON ``props`` payload whose
-    ``k`` field names the event (a session, open day or webinar) the action belongs to. A
-    *registration* is a ``signup`` action. It is *active* unless the same user has a later
-    ``error`` action on the same event (a failed or withdrawn sign-up). An *event* is
-    active when it saw any ``view`` or ``click`` activity. Attendance is *confirmed* when
-    the user has a ``purchase`` action on the same event at or after registering.
+The activity stream holds one row per user action with a JSON ``props`` payload whose ``k``
+field names the event (a session, open day or webinar) the action belongs to. A *registration*
+is a ``signup`` action. It is *active* unless the same user has a later ``error`` action on the
+same event (a failed or withdrawn sign-up). An *event* is active when it saw any ``view`` or
+``click`` activity; the first of these is its date. Attendance is *confirmed* when the user has
+a later ``purchase`` action on the same event. Only a strictly later time counts as later, so
+an action without a time neither withdraws nor confirms anything, nor can it be withdrawn or
+confirmed itself.
 """
 
 from __future__ import annotations
@@ -17,52 +18,36 @@ from pyspark.sql import functions as F
 from lakeshore.operators.versions import distinct_rows
 from lakeshore.sources.landed import read_landed
 
+CONFIRMED = "Confirmed attendance"
+
 
 def event_registrations(events: DataFrame, confirmed_only: bool = False) -> DataFrame:
-    """Active registrations to active events, with event attributes and confirmation."""
-    e = distinct_rows(events).withColumn("event_key", F.get_json_object("props", "$.k").try_cast("long"))
-    e = e.where(F.col("event_key").isNotNull())
-    per_user = e.groupBy("user_id", "event_key").agg(
-        F.max(F.when(F.col("event_type") == "error", F.col("ts"))).alias("__last_error"),
-        F.max(F.when(F.col("event_type") == "purchase", F.col("ts"))).alias("__last_purchase"),
-    )
-    per_event = e.groupBy("event_key").agg(
-        F.min("ts").alias("EventFirstActivity"),
-        F.max("ts").alias("EventLastActivity"),
-        F.count(F.when(F.col("event_type") == "signup", 1)).alias("EventSignups"),
-        F.count_distinct("user_id").alias("EventPeople"),
-        F.bool_or(F.col("event_type").isin("view", "click")).alias("__live"),
-    )
-    regs = e.where(F.col("event_type") == "signup").select(
-        F.col("event_id").alias("RegistrationId"),
+    """Active registrations to active events, with event attributes and confirmation.
+
+    Identical actions count once; actions that name no event or no user are ignored. A user's
+    last error and purchase per event and an event's first activity come from partial
+    aggregates, so a crowded event is reduced before it is shuffled.
+    """
+    actions = distinct_rows(events).withColumn("event", F.get_json_object("props", "$.k"))
+    actions = actions.where("event is not null and user_id is not null")
+    last = {
+        name: F.max(F.when(F.col("event_type") == kind, F.col("ts"))).alias(name)
+        for name, kind in (("last_error", "error"), ("last_purchase", "purchase"))
+    }
+    per_user = actions.where(F.col("event_type").isin("error", "purchase")).groupBy("user_id", "event").agg(*last.values())
+    live = actions.where(F.col("event_type").isin("view", "click")).groupBy("event").agg(F.min("ts").alias("EventDate"))
+    signups = actions.where(F.col("event_type") == "signup").select("event_id", "user_id", "event", "ts")
+    told = signups.join(per_user, ["user_id", "event"], "left").join(live, "event")
+    withdrawn = F.coalesce(F.col("last_error") > F.col("ts"), F.lit(False))
+    out = told.where(~withdrawn).select(
+        F.col("event_id").alias("EventRegId"),
         F.col("user_id").alias("PersonId"),
-        "event_key",
-        F.col("ts").alias("RegisteredAt"),
-        F.col("value").alias("Amount"),
-    )
-    joined = (
-        regs.join(per_user, (regs.PersonId == per_user.user_id) & (regs.event_key == per_user.event_key), "left")
-        .drop(per_user.event_key)
-        .drop("user_id")
-        .join(per_event, "event_key")
-    )
-    active = F.col("__last_error").isNull() | (F.col("__last_error") <= F.col("RegisteredAt"))
-    confirmed = F.coalesce(F.col("__last_purchase") >= F.col("RegisteredAt"), F.lit(False))
-    out = joined.where(active & F.col("__live")).withColumn("Confirmed", confirmed)
-    if confirmed_only:
-        out = out.where(F.col("Confirmed"))
-    return out.select(
-        "RegistrationId",
-        "PersonId",
-        F.col("event_key").alias("EventKey"),
-        "RegisteredAt",
-        "Amount",
-        "EventFirstActivity",
-        "EventLastActivity",
-        "EventSignups",
-        "EventPeople",
-        "Confirmed",
+        F.col("event").alias("EventName"),
+        "EventDate",
+        F.col("ts").alias("EventRegDate"),
+        F.when(F.col("last_purchase") > F.col("ts"), CONFIRMED).alias("Attendance"),
     )
+    return out.where("Attendance is not null") if confirmed_only else out
 
 
 def event_registration_mart(spark: SparkSession, data_dir: str) -> DataFrame:

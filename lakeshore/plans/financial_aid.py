@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.text import strip_text
 from lakeshore.operators import rollup, sequence
-from lakeshore.operators.versions import distinct_rows
+from lakeshore.operators.versions import best_known, distinct_rows
 from lakeshore.plans.people import current_contacts
 from lakeshore.sources.lineage import publish_extract
 from lakeshore.sources.landed import read_landed
@@ -35,18 +35,13 @@ def active_fellowships(fellowships: DataFrame) -> DataFrame:
 
 
 def aid_rows(fellowships: DataFrame) -> DataFrame:
-    """One row per aid with its own fields (the non-null value its fellowships carry).
+    """One row per aid with its own fields, which its fellowships carry.
 
-    The aid columns are de-duplicated first (a hash aggregate), so the string maxima run
-    over one or two rows per aid rather than over every fellowship.
+    Each field is the non-null value on the aid's rows. Where these differ, the most recently
+    changed fellowship decides, then the one with the lowest id.
     """
-    fields = fellowships.select(AID, "ie_enrollmentid", "contactid", "ie_aidstatus", "ie_aidstatecode").distinct()
-    return fields.groupBy(AID).agg(
-        F.max("ie_enrollmentid").alias("ie_enrollmentid"),
-        F.max("contactid").alias("contactid"),
-        F.max("ie_aidstatus").alias("ie_aidstatus"),
-        F.min("ie_aidstatecode").alias("ie_aidstatecode"),
-    )
+    fields = ("ie_enrollmentid", "contactid", "ie_aidstatus", "ie_aidstatecode")
+    return best_known(fellowships, [AID], {c: (F.col(c), F.col(c).isNotNull()) for c in fields}, "modifiedon", FELLOWSHIP)
 
 
 def granted_amounts(fellowships: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 WITH c AS (
   SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY contactid ORDER BY modifiedon DESC) = 1
 ), aid AS (
-  SELECT ie_financialaidid, max(ie_enrollmentid) AS enr, max(contactid) AS cid, max(ie_aidstatus) AS st, min(ie_aidstatecode) AS sc
+  SELECT ie_financialaidid, first(ie_enrollmentid ORDER BY modifiedon DESC NULLS LAST, ie_applicationfafellowshipid) FILTER (WHERE ie_enrollmentid IS NOT NULL) AS enr,
+    first(contactid ORDER BY modifiedon DESC NULLS LAST, ie_applicationfafellowshipid) FILTER (WHERE contactid IS NOT NULL) AS cid,
+    first(ie_aidstatus ORDER BY modifiedon DESC NULLS LAST, ie_applicationfafellowshipid) FILTER (WHERE ie_aidstatus IS NOT NULL) AS st,
+    first(ie_aidstatecode ORDER BY modifiedon DESC NULLS LAST, ie_applicationfafellowshipid) FILTER (WHERE ie_aidstatecode IS NOT NULL) AS sc
   FROM fellowships GROUP BY 1
 ), f AS (SELECT DISTINCT * FROM fellowships WHERE statecode = 0),
 s AS (SELECT ie_financialaidid, sum(ie_amount) AS amt FROM f WHERE lower(regexp_replace(ie_status, '^[\s\x{0b}\x{85}\x{1c}-\x{1f}\p{Z}]+|[\s\x{0b}\x{85}\x{1c}-\x{1f}\p{Z}]+$', '', 'g')) = 'approved' GROUP BY 1),

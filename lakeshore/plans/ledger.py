@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshore import zones
 from lakeshore.functions import collections
@@ -22,33 +21,25 @@ from lakeshore.operators.lookup import enum_decode
 from lakeshore.sources import lineage
 from lakeshore.sources.landed import read_landed
 
-# Ledger account types: name, code and description, as the ERP enumerates them.
+# Ledger account types: code and description.
 LEDGER_ACCOUNT_TYPES = [
-    ("AccountOperations", 0, "Profit and loss"),
-    ("AccountRevenue", 1, "Revenue"),
-    ("AccountCost", 2, "Cost"),
-    ("AccountStatus", 3, "Balance"),
-    ("AccountActive", 4, "Asset"),
-    ("AccountLiable", 5, "Liability"),
-    ("Heading", 6, "Header"),
-    ("HeadingEmpty", 7, "Empty header"),
-    ("HeadingPage", 8, "Page header"),
-    ("sum", 9, "Total"),
-    ("AccountGroup", 10, "Group total"),
+    (0, "Profit and loss"),
+    (1, "Revenue"),
+    (2, "Cost"),
+    (3, "Balance"),
+    (4, "Asset"),
+    (5, "Liability"),
+    (6, "Header"),
+    (7, "Empty header"),
+    (8, "Page header"),
+    (9, "Total"),
+    (10, "Group total"),
 ]
 
-ENUM_SCHEMA = T.StructType(
-    [
-        T.StructField("Name", T.StringType()),
-        T.StructField("Value", T.IntegerType()),
-        T.StructField("Description", T.StringType()),
-    ]
-)
-
 
 def account_type_enum(spark: SparkSession) -> DataFrame:
     """The 11-row account type enumeration as a table."""
-    return spark.createDataFrame(LEDGER_ACCOUNT_TYPES, ENUM_SCHEMA)
+    return spark.createDataFrame(LEDGER_ACCOUNT_TYPES, "Value int, Description string")
 
 
 def company_code(c: Column | str = "DATAAREAID") -> Column:
@@ -389,3 +380,34 @@ def ledger_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_balance_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_by_account_type(_ledger(spark, data_dir), read_landed(spark, data_dir, "ledger_accounts"), account_type_enum(spark))
+
+
+# The entries of a posting's dimension list, in order.
+DIMENSION_NAMES = ("department", "cost_centre", "purpose")
+
+
+def dimension_values(ledger: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Each distinct posting with the names of its department, cost centre and purpose.
+
+    The position of an entry in the list says which dimension its number belongs to; the same
+    number may have another name under another dimension. Companies are compared stripped and
+    upper-cased, numbers exactly. Of several names for one member the first by code point
+    counts. An empty, missing or unknown entry has no name.
+
+    The members are reduced to one small table of (company, position, number), which each
+    entry joins, so the planner builds one broadcast for all of them and postings are only
+    shuffled to drop their copies.
+    """
+    members = dimensions.groupBy(
+        company_code().alias("__co"), F.col("DIMENSIONCODE").alias("__code"), F.col("NUM").alias("__num")
+    ).agg(F.min("DESCRIPTION").alias("__name"))
+    out = postings(ledger, "DATAAREAID", "DIMENSION").withColumn("__company", company_code())
+    for place, name in enumerate(DIMENSION_NAMES):
+        entry = blank_to_null(F.get("DIMENSION", place))
+        same = (F.col("__company") == F.col("__co")) & (F.col("__code") == F.lit(place)) & (entry == F.col("__num"))
+        out = out.join(members, same, "left").withColumn(name, F.col("__name")).drop(*members.columns)
+    return out.select("RECID", "DATAAREAID", *DIMENSION_NAMES)
+
+
+def ledger_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimension_values(_ledger(spark, data_dir), read_landed(spark, data_dir, "ledger_dimensions"))

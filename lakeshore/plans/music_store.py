@@ -8,8 +8,8 @@ Inputs use music-store names:
 * ``customers``: CustomerId, CustomerName, Company
 
 Tracks are numbered within their album *before* the fan-out join to the sales, so the
-window sees one row per track. The sales side (lines with invoice and customer) is joined
-with shuffles on the invoice and customer keys; the track side then meets it once.
+window sees one row per track. Invoices are joined to customers before the many lines meet
+them, on the invoice key alone; the track side then meets the lines once.
 """
 
 from __future__ import annotations
@@ -43,11 +43,9 @@ def _sales(lines: DataFrame, invoices: DataFrame, customers: DataFrame, title_na
     # Names are cleaned once per customer, before the customers meet their many lines.
     name = title_text(strip_text("CustomerName")) if title_names else F.col("CustomerName")
     cust = customers.select(F.col("CustomerId").alias("__cid"), name.alias("__cname"), F.col("Company").alias("__company"))
-    return (
-        lines.join(inv, F.col("InvoiceId") == F.col("__inv"), "left")
-        .join(cust, F.col("__cust") == F.col("__cid"), "left")
-        .drop("__inv", "__cust", "__cid")
-    )
+    # Invoices meet their customers first, so that the lines are shuffled once for both.
+    known = inv.join(cust, F.col("__cust") == F.col("__cid"), "left").select("__inv", "__cname", "__company")
+    return lines.join(known, F.col("InvoiceId") == F.col("__inv"), "left").drop("__inv")
 
 
 def sales_wide_table(tracks: DataFrame, lines: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore import zones
 from lakeshore.functions.text import digits_only, normalise_key, strip_text
 from lakeshore.operators import graph, sequence
 from lakeshore.operators.lookup import option_set_decode
-from lakeshore.operators.versions import distinct_rows, latest_per_key
+from lakeshore.operators.versions import best_known, distinct_rows, latest_per_key
 from lakeshore.sources import lineage
 from lakeshore.sources.landed import read_landed
 
@@ -320,28 +321,94 @@ def identity_clusters(contacts: DataFrame) -> DataFrame:
     at least seven. Each contact gets the smallest contact id of its cluster and the
     cluster's size.
     """
-    people = current_contacts(contacts).select(
-        "contactid",
-        normalise_key("emailaddress1").alias("email"),
-        digits_only("telephone1").alias("phone"),
-    )
-    links = people.select("contactid", F.concat(F.lit("e:"), "email").alias("attr")).unionByName(
-        people.select(
-            "contactid", F.when(F.length("phone") >= 7, F.concat(F.lit("p:"), "phone")).alias("attr")
-        )
+    labelled = _with_person(current_contacts(contacts).select("contactid", "emailaddress1", "telephone1"))
+    sizes = labelled.groupBy("person_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labelled.join(sizes, "person_id").select("contactid", F.col("person_id").alias("cluster_id"), "cluster_size")
+
+
+def _with_person(people: DataFrame) -> DataFrame:
+    """Add ``person_id``, the smallest id of the contacts linked by e-mails and phone numbers."""
+    phone = digits_only("telephone1")
+    links = people.select("contactid", F.concat(F.lit("e:"), normalise_key("emailaddress1")).alias("attr")).unionByName(
+        people.select("contactid", F.when(F.length(phone) >= 7, F.concat(F.lit("p:"), phone)).alias("attr"))
     )
     comp = graph.connected_components(links, "contactid", "attr")
-    labelled = people.select("contactid").join(comp, "contactid", "left").select(
-        "contactid", F.coalesce("component", "contactid").alias("cluster_id")
-    )
-    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(sizes, "cluster_id").select("contactid", "cluster_id", "cluster_size")
+    return people.join(comp, "contactid", "left").withColumn("person_id", F.coalesce("component", "contactid")).drop("component")
 
 
 def contact_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_clusters(read_landed(spark, data_dir, "contacts"))
 
 
+def master_records(contacts: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """One record per person: the best known details of all contacts that are one person.
+
+    Contacts are one person when e-mails or phone numbers link them, directly or through
+    others. An e-mail, phone number or country comes from the most recently changed contact
+    that has one, each on its own; first and last name come together from one contact that has
+    both. Inactive contacts count too. Opportunities are counted per contact before they are
+    summed per person, so that a placeholder contact with very many of them weighs one row.
+    """
+    zones.checkpoint_root(contacts.sparkSession)
+    details = ("emailaddress1", "telephone1", "ie_homecountry")
+    people = current_contacts(contacts).select("contactid", "firstname", "lastname", *details, "statecode", "modifiedon")
+    people = _with_person(people.checkpoint())
+    newest = latest_per_key(opportunities.select("opportunityid", "contactid", "modifiedon"), ["opportunityid"], "modifiedon")
+    counts = newest.groupBy("contactid").agg(F.count(F.lit(1)).alias("opportunities"))
+    people = people.join(counts, "contactid", "left").checkpoint()
+
+    def filled(c: str) -> Column:
+        return F.coalesce(strip_text(c) != "", F.lit(False))
+
+    values = {c: (F.col(c), filled(c)) for c in details}
+    values["name"] = (F.struct("firstname", "lastname"), filled("firstname") & filled("lastname"))
+    best = best_known(people, ["person_id"], values, "modifiedon", "contactid")
+    totals = people.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.bool_or(F.col("statecode") == 0).alias("active"),
+        F.coalesce(F.sum("opportunities"), F.lit(0)).alias("opportunities"),
+    )
+    return best.join(totals, "person_id").select("person_id", "contacts", "active", "name.*", *details, "opportunities")
+
+
+def person_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return master_records(read_landed(spark, data_dir, "contacts"), read_landed(spark, data_dir, "opportunities"))
+
+
+def landing_changes(contacts: DataFrame, before: dt.datetime, after: dt.datetime) -> DataFrame:
+    """What changed between the landings of contacts at two times: added, removed or changed.
+
+    A landing holds the latest version of every contact at its time, active ones only, so a
+    contact that was deactivated is gone. Both states of a contact are picked in one aggregate
+    and compared column by column, nulls being equal; contacts that did not change give no
+    row. ``changed_columns`` names the columns that differ, in code-point order.
+    """
+    whole = F.struct(*contacts.columns)
+
+    def landed(moment: dt.datetime, name: str) -> Column:
+        version = F.max_by(whole, F.when(F.col("modifiedon") < F.lit(moment), F.col("modifiedon")))
+        return version.alias(name)
+
+    states = contacts.groupBy(F.col("contactid").alias("id")).agg(landed(before, "old"), landed(after, "new"))
+    states = states.withColumns({c: F.when(F.col(c)["statecode"] == 0, F.col(c)) for c in ("old", "new")})
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in sorted(contacts.columns)])
+    )
+    change = (
+        F.when(F.col("old").isNull() & F.col("new").isNotNull(), "added")
+        .when(F.col("old").isNotNull() & F.col("new").isNull(), "removed")
+        .when(F.col("old").isNotNull() & (F.size(differing) > 0), "changed")
+    )
+    told = states.select(F.col("id").alias("contactid"), change.alias("change"), F.when(change == "changed", differing).alias("changed_columns"))
+    return told.where("change is not null")
+
+
+def landing_snapshot_diff(
+    spark: SparkSession, data_dir: str, before: dt.datetime = dt.datetime(2020, 1, 1), after: dt.datetime = dt.datetime(2023, 1, 1)
+) -> DataFrame:
+    return landing_changes(read_landed(spark, data_dir, "contacts"), before, after)
+
+
 def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from lakeshore.operators.rollup import table_profile
 

@@ -67,6 +67,29 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return text
 
 
+def put_in_place(spark: SparkSession, finished: str, target: str) -> str | None:
+    """Move a folder that this run wrote to ``target``; returns where an older one there went.
+
+    The older folder is moved aside to ``_previous`` beside it, never removed, and moved back
+    if the new one cannot take its place.
+    """
+    fs, new = _fs_and_path(spark, finished)
+    _, place = _fs_and_path(spark, target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    aside = None
+    fs.mkdirs(place.getParent())
+    if fs.exists(place):
+        aside = path(path(place.getParent(), "_previous"), f"{place.getName()}-{uuid.uuid4().hex}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(place, aside):
+            raise OSError(f"{target} could not be moved aside")
+    if not fs.rename(new, place):
+        if aside:
+            fs.rename(aside, place)
+        raise OSError(f"{finished} could not be moved to {target}")
+    return str(aside.toString()) if aside else None
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging data, scratch output)."""
     fs, p = _fs_and_path(spark, path)

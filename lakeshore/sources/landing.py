@@ -76,6 +76,10 @@ ERP_ENTITIES = [
     EntitySpec("ledger_trans", ("DATAAREAID", "RECID"), None),
 ]
 
+# Members of the ledger's dimensions, landed by a job of their own: they change rarely and
+# several reports need them before the postings are in.
+ERP_DIMENSIONS = EntitySpec("ledger_dimensions", LANDED_KEYS["ledger_dimensions"], None)
+
 LANDING_RESULT = T.StructType(
     [
         T.StructField("entity", T.StringType()),
@@ -172,6 +176,11 @@ def erp_landing(spark: SparkSession, data_dir: str, run_id: str = "erp-landing")
     return land_entities(spark, data_dir, ERP_ENTITIES, "erp_landing", run_id)
 
 
+def erp_dimension_landing(spark: SparkSession, data_dir: str, run_id: str = "erp-dimension-landing") -> DataFrame:
+    """Land the members of the ledger's dimensions, composite key first, all rows."""
+    return land_entities(spark, data_dir, [ERP_DIMENSIONS], "erp_dimension_landing", run_id)
+
+
 def land_from_database(
     spark: SparkSession,
     url: str,

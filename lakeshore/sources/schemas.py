@@ -52,6 +52,7 @@ LANDED_SCHEMAS: dict[str, T.StructType] = _LazySchemas({
     "ledger_accounts": _schema(
         "DATAAREAID string, ACCOUNTNUM string, ACCOUNTNAME string, ACCOUNTPLTYPE int"
     ),
+    "ledger_dimensions": _schema("DATAAREAID string, DIMENSIONCODE int, NUM string, DESCRIPTION string"),
     "contacts": _schema(
         "contactid string, firstname string, lastname string, emailaddress1 string, "
         "telephone1 string, gendercode int, ie_contacttype int, "
@@ -98,6 +99,7 @@ LANDED_KEYS: dict[str, list[str]] = {
     "program_groups": ["ie_agrupationid"],
     "option_labels": ["objecttypecode", "attributename", "langid", "attributevalue"],
     "ledger_accounts": ["DATAAREAID", "ACCOUNTNUM"],
+    "ledger_dimensions": ["DATAAREAID", "DIMENSIONCODE", "NUM"],
     "contacts": ["contactid"],
     "experiences": ["ie_experienceid"],
     "opportunities": ["opportunityid"],

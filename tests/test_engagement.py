@@ -1,30 +1,69 @@
-"""Registration rules on a small made-up activity stream."""
+"""Registration rules on a small activity stream that is made up for the test."""
 
 import datetime as dt
+import os
+
+import pytest
 
 from lakeshore.plans import engagement
+from tests.oracle import assert_matches_sql
+
+T = dt.datetime(2024, 1, 1, 12)
+HOUR = dt.timedelta(hours=1)
+SCHEMA = "event_id long, ts timestamp, user_id long, event_type string, value double, props string"
+
+
+def registrations(spark, rows, **options):
+    actions = [(number, ts, user, kind, 1.0, props) for number, ts, user, kind, props in rows]
+    df = engagement.event_registrations(spark.createDataFrame(actions, SCHEMA), **options)
+    assert df.columns == ["EventRegId", "PersonId", "EventName", "EventDate", "EventRegDate", "Attendance"]
+    return {r.EventRegId: r for r in df.collect()}
+
+
+def test_later_means_strictly_later(spark):
+    rows = [
+        (1, T, 1, "signup", '{"k": "Open day"}'),
+        (1, T, 1, "signup", '{"k": "Open day"}'),  # repeated row
+        (2, T + HOUR, 1, "purchase", '{"k": "Open day"}'),
+        (3, T, 2, "signup", '{"k": "Open day"}'),
+        (4, T, 2, "purchase", '{"k": "Open day"}'),  # at the same moment: confirms nothing
+        (5, T, 2, "error", '{"k": "Open day"}'),  # at the same moment: withdraws nothing
+        (6, T, 3, "signup", '{"k": "Open day"}'),
+        (7, T + HOUR, 3, "error", '{"k": "Open day"}'),
+        (8, T, 4, "signup", '{"k": "Open day"}'),
+        (9, T + HOUR, 4, "error", '{"k": "Webinar"}'),  # another event
+        (10, T + HOUR, 9, "click", '{"k": "Open day"}'),
+        (11, T, 9, "view", '{"k": "Open day"}'),
+    ]
+    out = registrations(spark, rows)
+    assert {k: r.Attendance for k, r in out.items()} == {1: "Confirmed attendance", 3: None, 8: None}
+    assert out[1].EventName == "Open day" and out[1].EventDate == T and out[1].EventRegDate == T and out[1].PersonId == 1
+    assert list(registrations(spark, rows, confirmed_only=True)) == [1]
 
 
-def test_registration_rules(spark):
-    t = dt.datetime(2024, 1, 1)
-    h = dt.timedelta(hours=1)
-    # Made-up activity: users 1..4 on events 7 and 8; event 9 never goes live.
+def test_missing_times_users_and_events(spark):
     rows = [
-        (1, t, 1, "signup", 1.0, '{"k": 7}'),
-        (1, t, 1, "signup", 1.0, '{"k": 7}'),  # repeated row
-        (2, t + h, 1, "purchase", 5.0, '{"k": 7}'),  # confirms user 1
-        (3, t, 2, "signup", 2.0, '{"k": 7}'),
-        (4, t + h, 2, "error", 0.0, '{"k": 7}'),  # withdraws user 2
-        (5, t, 3, "view", 0.0, '{"k": 7}'),
-        (6, t + h, 3, "signup", 3.0, '{"k": 8}'),
-        (7, t, 4, "click", 0.0, '{"k": 8}'),
-        (8, t, 4, "signup", 4.0, '{"k": 9}'),
-        (9, t, 4, "signup", 4.0, "not json"),
+        (1, None, 1, "signup", '{"k": 7}'),  # no time: neither withdrawn nor confirmed
+        (2, T, 1, "error", '{"k": 7}'),
+        (3, T, 1, "purchase", '{"k": 7}'),
+        (4, T, 2, "signup", '{"k": 7}'),
+        (5, None, 2, "error", '{"k": 7}'),
+        (6, T, None, "signup", '{"k": 7}'),
+        (7, T, 3, "signup", '{"k": null}'),
+        (8, T, 3, "signup", "not json"),
+        (9, T, 3, "signup", None),
+        (10, T, 3, "signup", '{"k": 8}'),  # its only activity names no user
+        (11, T, None, "view", '{"k": 8}'),
+        (12, None, 4, "view", '{"k": 7}'),
+        (13, T, 3, None, '{"k": 7}'),
     ]
-    events = spark.createDataFrame(rows, "event_id long, ts timestamp, user_id long, event_type string, value double, props string")
-    out = {r.RegistrationId: r for r in engagement.event_registrations(events).collect()}
-    assert sorted(out) == [1, 6]
-    assert out[1].Confirmed is True and out[6].Confirmed is False
-    assert out[1].EventSignups == 2 and out[1].EventPeople == 3
-    confirmed = engagement.event_registrations(events, confirmed_only=True).collect()
-    assert [r.RegistrationId for r in confirmed] == [1]
+    out = registrations(spark, rows)
+    assert {k: (r.EventName, r.EventDate, r.Attendance) for k, r in out.items()} == {1: ("7", None, None), 4: ("7", None, None)}
+    assert registrations(spark, []) == {}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    with open(os.path.join(os.path.dirname(engagement.__file__), "event_registration_mart.sql")) as f:
+        assert_matches_sql(engagement.event_registration_mart(spark, d), d, f.read())

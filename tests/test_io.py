@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lakeshore import zones
 from lakeshore.plans import lake_io, people
 from lakeshore.sources import landing, lineage
+from lakeshore.sources.csv_files import read_csv
 from lakeshore.sources.landed import read_landed
 from tests.oracle import assert_matches_sql
 
@@ -113,3 +114,47 @@ def test_land_from_database_in_slices(spark, odd_dir):
     assert landed == source.where("statecode = 0").count()
     out = spark.read.parquet(zones.zone_path(spark, "landing", "fellowships"))
     assert out.columns[0] == "ie_applicationfafellowshipid" and out.count() == landed
+
+
+def test_a_failed_publication_leaves_the_old_table(spark):
+    good = spark.range(5)
+    lineage.publish_with_lineage(good, "published", "kept", "test", "first", "code")
+    target = zones.zone_path(spark, "published", "kept")
+    with pytest.raises(Exception, match="broken on purpose"):
+        bad = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("broken on purpose"))).otherwise(F.col("id")).alias("id"))
+        lineage.publish_with_lineage(bad, "published", "kept", "test", "second", "code")
+    assert spark.read.parquet(target).count() == 5
+    assert [r.run_id for r in lineage.read_manifest(spark).where("table_name = 'kept'").collect()] == ["first"]
+    # A table may be made from the one that it replaces; the replaced version stays beside it.
+    lineage.publish_with_lineage(spark.read.parquet(target).where("id > 2"), "published", "kept", "test", "third", "code")
+    assert spark.read.parquet(target).count() == 2
+    old = os.path.join(os.path.dirname(target), "_previous")
+    assert [spark.read.parquet(os.path.join(old, n)).count() for n in os.listdir(old) if n.startswith("kept-")] == [5]
+
+
+def test_land_dimension_members(spark, odd_dir):
+    row = landing.erp_dimension_landing(spark, odd_dir).first()
+    source = read_landed(spark, odd_dir, "ledger_dimensions")
+    landed = spark.read.parquet(zones.zone_path(spark, "landing", "ledger_dimensions"))
+    assert (row.entity, row.rows_read, row.rows_landed) == ("ledger_dimensions", source.count(), source.count())
+    assert landed.columns == source.columns and landed.exceptAll(source).count() == 0
+
+
+def test_large_tables_are_dumped_in_slices(spark, odd_dir, tmp_path):
+    from lakeshore.sources import jdbc
+
+    url = lake_io.embedded_database_url()
+    source = read_landed(spark, odd_dir, "programs")
+    jdbc.replace_table(source, url, "programs", jdbc.DERBY_DRIVER)
+    jdbc.replace_table(source.select("ie_name"), url, "names", jdbc.DERBY_DRIVER)
+    counts = {r.table_name.lower(): r.row_count for r in jdbc.dump_catalog(spark, url, str(tmp_path), jdbc.DERBY_DRIVER, slice_rows=10).collect()}
+    assert counts == {"programs": source.count(), "names": source.count()}
+    files = {n.lower(): len([f for f in os.listdir(tmp_path / n) if f.startswith("part")]) for n in os.listdir(tmp_path)}
+    assert files["programs"] > 1 and files["names"] == 1
+
+
+def test_batches_of_every_value_are_appended_once(spark, tmp_path):
+    df = spark.createDataFrame([(k, k % 4 if k % 5 else None) for k in range(200)], "id int, part int")
+    values = lake_io.append_batches(df, str(tmp_path / "extract"), F.col("part"))
+    back = read_csv(spark, str(tmp_path / "extract"), "lake", schema=df.schema)
+    assert values == [0, 1, 2, 3, None] and sorted(map(str, back.collect())) == sorted(map(str, df.collect()))

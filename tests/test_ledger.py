@@ -23,6 +23,7 @@ CASES = [
     (ledger.first_accounts, "head_rows"),
     (ledger.account_balance_by_type, "account_balance_by_type"),
     (ledger.ledger_account_usage, "ledger_account_usage"),
+    (ledger.ledger_dimension_values, "ledger_dimension_values"),
 ]
 
 
@@ -69,3 +70,22 @@ def test_validation_expands_many_copies(spark, small_dir):
     assert sorted((r.RECID, r.reason or "", r["count"]) for r in got) == [
         (1, "", 1), (1, "repeated_row", 24_999), (2, "unknown_account", 1)
     ]
+
+
+def test_dimension_entries_are_named_by_position(spark):
+    from lakeshore.sources.schemas import LANDED_SCHEMAS
+
+    # Members made up for the test: number 10 means something else in every dimension.
+    members = [
+        ("bsc", 0, "10", "Sales"), (" BSC ", 0, "10", "Retail"), ("bsc", 1, "10", "Madrid"), ("bsc", 2, "10", None), ("bsc", 2, "10", "Research"),
+        ("uni", 0, "10", None), ("bsc", 0, "", "Nobody"), ("bsc", 0, "010", "Other"),
+    ]
+    lists = [("bsc", ["10", "10", "10"]), ("Bsc", ["", None, "10"]), ("uni", ["10", "10"]), ("bsc", []), ("bsc", None), ("bsc", ["10 ", "010", "x", "10"])]
+    schema = LANDED_SCHEMAS["ledger_trans"]
+    rows = [{"DATAAREAID": co, "RECID": n, "DIMENSION": d} for n, (co, d) in enumerate(lists)] * 2
+    ledger_rows = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+    out = ledger.dimension_values(ledger_rows, spark.createDataFrame(members, LANDED_SCHEMAS["ledger_dimensions"]))
+    assert [tuple(r) for r in out.orderBy("RECID").collect()] == [
+        (0, "bsc", "Retail", "Madrid", "Research"), (1, "Bsc", None, None, "Research"), (2, "uni", None, None, None),
+        (3, "bsc", None, None, None), (4, "bsc", None, None, None), (5, "bsc", None, None, None),
+    ]
