@@ -13,7 +13,11 @@ Inside the regions the join recurses. First every text meets the most central te
 of its regions, the one whose shingles most others share: the original among its edited
 copies. This settles groups of near copies in linear time. Only texts of one region that
 are still in different groups meet in pairs. Where a region has many of these, its texts
-are dealt out again among pivots ordered by their exact frequency in such regions. Every
+are dealt out again with such crowded pivots last in the order, as long as that helps.
+
+The first pivot that two texts share also bounds their distance from below: all pivots
+before it are missing in the other text. A pair is only formed where these leave room for
+the similarity, so texts that share nothing but widespread phrases hardly ever meet. Every
 link is verified on whole texts.
 """
 
@@ -23,7 +27,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -79,14 +83,35 @@ def _common_shingles(texts: DataFrame, size: int, sample: int) -> np.ndarray:
     return common["pivot"].to_numpy(np.int64).view(np.uint64)
 
 
-def profiles(texts: DataFrame, size: int, percent: int, sample: int = 12_000) -> DataFrame:
+class PivotOrder:
+    """The global order of shingles: by hash, then the common ones from rare to frequent, then crowded pivots.
+
+    ``crowded`` is a filter of hashes; those that it lets pass by chance come last for all texts alike.
+    """
+
+    def __init__(self, common: np.ndarray, crowded: np.ndarray | None = None):
+        self.common, self.by_hash, self.crowded = common, np.argsort(common), crowded
+        self.known = common[self.by_hash]
+
+    def window(self, shingles: np.ndarray, percent: int) -> np.ndarray:
+        """The first pivots of a sorted set: every set that reaches the similarity has one of them among its own."""
+        n = len(shingles)
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+            is_common = self.known[at] == shingles
+            shingles = np.concatenate([shingles[~is_common], self.common[np.sort(self.by_hash[at[is_common]])]])
+        if self.crowded is not None:
+            last = may_hold(self.crowded, shingles)
+            shingles = np.concatenate([shingles[~last], shingles[last]])
+        return shingles[: n - -(-n * percent // 100) + 1].view(np.int64)
+
+
+def profiles(texts: DataFrame, order: PivotOrder, size: int, percent: int) -> DataFrame:
     """Per document: its set's id (``node``, null if empty) and size and, once for each set
     in a task, the pivots of its window and its cell counts."""
-    common = _common_shingles(texts, size, sample)
-    by_hash = np.argsort(common)
 
     def profile(batches):
-        hasher, seen, known = WordHasher(), set(), common[by_hash]
+        hasher, seen = WordHasher(), set()
         for batch in batches:
             nodes, sizes, pivots, cells = [], [], [], []
             for shingles in shingle_sets(*hasher(batch.column("text")), size):
@@ -100,12 +125,7 @@ def profiles(texts: DataFrame, size: int, percent: int, sample: int = 12_000) ->
                     continue
                 seen.add(node)
                 cells.append(cell_counts(shingles))
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-                    is_common = known[at] == shingles
-                    shingles = np.concatenate([shingles[~is_common], common[np.sort(by_hash[at[is_common]])]])
-                window = n - -(-n * percent // 100) + 1
-                pivots.append(shingles[:window].view(np.int64))
+                pivots.append(order.window(shingles, percent))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -122,6 +142,43 @@ def profiles(texts: DataFrame, size: int, percent: int, sample: int = 12_000) ->
     return texts.mapInArrow(profile, schema)
 
 
+def _shared_pivots(windows: DataFrame) -> DataFrame:
+    """(pivot, node, n, place, low, high, holders) of the pivots that several of the sets (node, n, pivots) have in their windows."""
+    rows = windows.select("node", "n", F.posexplode("pivots").alias("place", "pivot"))
+    of_pivot = Window.partitionBy("pivot")
+    counts = {"low": F.min("node").over(of_pivot), "high": F.max("node").over(of_pivot), "holders": F.count(F.lit(1)).over(of_pivot)}
+    return rows.withColumns(counts).where("low < high")
+
+
+def _regions(shared: DataFrame) -> DataFrame:
+    """(region, node, n, place, weight): pivots whose regions hold the same texts become one region.
+
+    A passage that some texts share gives all its pivots the same holders. Regions are told
+    apart by their first and last set and their size; should two unlike ones agree in these,
+    they are joined as one, which loses no pair. ``place`` is that of the first such pivot and
+    ``weight`` the number of holders of all of them.
+    """
+    region = F.xxhash64("low", "high", "holders").alias("region")
+    return shared.groupBy(region, "node", "n").agg(F.min("place").alias("place"), F.sum("holders").alias("weight"))
+
+
+def _dealt_again(nodes: DataFrame, texts: DataFrame, homes: DataFrame, order: PivotOrder, size: int, percent: int, job: str) -> DataFrame:
+    """Shared pivots of the given sets under another order. Only windows are moved, not texts."""
+    needed = saved(nodes.distinct().join(homes, "node"), job)
+    bits = hash_filter(needed, "row_key")
+
+    def windows(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            batch = batch.filter(pa.array(may_hold(bits, batch.column("row_key").to_numpy(zero_copy_only=False))))
+            sets = shingle_sets(*hasher(batch.column("text")), size)
+            columns = [batch.column("row_key"), pa.array([len(x) for x in sets], pa.int64()), pa.array([order.window(x, percent) if len(x) else None for x in sets], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["row_key", "n", "pivots"])
+
+    dealt = texts.select("row_key", "text").mapInArrow(windows, "row_key long, n long, pivots array<long>")
+    return saved(_shared_pivots(dealt.join(needed, "row_key").dropDuplicates(["row_key"])), job)
+
+
 def _texts_by_node(nodes: DataFrame, texts: DataFrame, homes: DataFrame, job: str) -> DataFrame:
     """(node, text) for the given sets; ``homes`` names one row for each. Other texts are not moved."""
     needed = saved(nodes.distinct().join(homes, "node"), job)
@@ -163,35 +220,31 @@ def linked_groups(links: DataFrame) -> DataFrame:
 def _unsettled(regions: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of regions that still hold texts of different groups, with the groups' labels."""
     told = regions.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = told.groupBy("pivot").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    return told.join(mixed.where("low < high").select("pivot"), "pivot")
+    mixed = told.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return told.join(mixed.where("low < high").select("region"), "region")
 
 
-def _dealt_by_frequency(whole: DataFrame, size: int, percent: int) -> DataFrame:
-    """Regions (pivot, node, n) for (node, text) with exactly the rarest shingles as pivots.
+def _room(x: str, y: str, percent: int) -> str:
+    """Whether two texts can reach the similarity if this is the first pivot that they share.
 
-    Shingles that no other text has use up places in a text's window, but need no region.
+    Their sizes must be close, and all pivots before this one are missing in the other text.
     """
-
-    rows = _exploded(whole, size, "node")
-    rows = rows.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("pivot"))).where("holders > 1")
-    of_node = Window.partitionBy("node")
-    alone = F.col("n") - F.count(F.lit(1)).over(of_node)
-    place = alone + F.row_number().over(of_node.orderBy("holders", "pivot"))
-    return rows.withColumn("place", place).where(f"place <= n - (n * {percent} + 99) div 100 + 1").select("pivot", "node", "n")
+    close = f"100 * least({x}.n, {y}.n) >= {percent} * greatest({x}.n, {y}.n)"
+    return f"{close} and ({x}.place + {y}.place) * {100 + percent} <= {100 - percent} * ({x}.n + {y}.n)"
 
 
 def _met(regions: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of texts in one region but different groups, a being the larger set."""
-    met = regions.alias("x").join(regions.alias("y"), "pivot").where(
-        f"x.label != y.label and struct(x.n, x.node) > struct(y.n, y.node) and 100 * y.n >= {percent} * x.n"
+    met = regions.alias("x").join(regions.alias("y"), "region").where(
+        f"x.label != y.label and struct(x.n, x.node) > struct(y.n, y.node) and {_room('x', 'y', percent)}"
     )
     return met.selectExpr("x.node a", "y.node b").distinct()
 
 
-def _within_cells(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _within_cells(pairs: DataFrame, sets: DataFrame, percent: int, job: str) -> DataFrame:
     """The pairs whose counts of shingles per cell leave room for the similarity."""
-    cells = sets.select("node", "cells").dropDuplicates(["node"])
+    asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), job)
+    cells = sets.select("node", "cells").join(asked, "node", "left_semi").dropDuplicates(["node"])
 
     def possible(batches):
         for batch in batches:
@@ -204,19 +257,25 @@ def _within_cells(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _components(told: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give every document the smallest id among the documents of its set's group."""
+    """Give every document the smallest id among the documents of its set's group, and the group's label."""
     nodes = told.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"))
     nodes = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     groups = nodes.groupBy("label").agg(F.min("id").alias("component_id"))
-    nodes = nodes.join(groups, "label").select("node", "component_id")
+    nodes = nodes.join(groups, "label").select("node", "label", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return told.join(nodes, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), "row_key", "label"
     )
 
 
 def jaccard_groups(
-    docs: DataFrame, size: int = 5, percent: int = 80, crowd: int = 40, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    size: int = 5,
+    percent: int = 80,
+    crowd: int = 40,
+    sample: int = 12_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -227,60 +286,81 @@ def jaccard_groups(
     are compared by their own texts. A row with a null id links like others, but gives no
     component its id.
 
-    ``crowd`` is the number of texts beyond which a region is dealt out again; it changes
-    the work, not the result.
+    ``crowd`` is the number of texts beyond which a region is dealt out again, ``sample`` that
+    of documents which tell common shingles; they change the work, not the result.
     """
-    texts = texts_of(docs, id_col, text_col).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    return _grouped(docs, size, percent, crowd, sample, id_col, text_col).drop("row_key", "label")
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Equal for rows that agree in id and text."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+
+
+def _grouped(docs: DataFrame, size: int, percent: int, crowd: int, sample: int, id_col: str, text_col: str) -> DataFrame:
+    """The result of ``jaccard_groups`` with each row's key and the label of its group (null without words)."""
+    texts = texts_of(docs, id_col, text_col).withColumn("row_key", _row_key("doc_id", "text"))
     job = "jaccard-groups"
-    told = saved(profiles(texts, size, percent), job)
+    common = _common_shingles(texts, size, sample)
+    told = saved(profiles(texts, PivotOrder(common), size, percent), job)
     homes = told.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"))
     sets = told.where("pivots is not null")
+    shared = saved(_shared_pivots(sets), job)
+    regions = saved(_regions(shared), job)
 
-    by_size = Window.partitionBy("pivot").orderBy("n", "node")
-    regions = sets.select("node", "n", F.explode("pivots").alias("pivot"))
-    regions = regions.select("*", F.lag("node").over(by_size).alias("before"), F.lead("node").over(by_size).alias("after"))
-    shared = regions.where("before is not null or after is not null")
-    regions = saved(shared.select("pivot", "node", "n").distinct(), job)
-
-    sizes = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("holders"))
-    central = regions.join(sizes, "pivot").groupBy("node").agg((F.sum("holders") / F.first("n")).alias("central"))
-    hubs = regions.join(central, "node").groupBy("pivot").agg(F.max(F.struct("central", "node", "n")).alias("hub"))
-    first = regions.join(hubs, "pivot").where(
-        f"hub.node != node and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
-    )
+    central = F.sum("weight").over(Window.partitionBy("node")) / F.col("n")
+    hubs = regions.withColumn("central", central).groupBy("region").agg(F.max(F.struct("central", "node", "n", "place")).alias("hub"))
+    first = regions.alias("x").join(hubs, "region").where(f"hub.node != x.node and {_room('x', 'hub', percent)}")
     first = first.groupBy("node", "hub.node").agg(F.count(F.lit(1)).alias("met")).toDF("a", "b", "met")
     first = first.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
-    first = saved(_within_cells(first, sets, percent), job)
+    first = saved(_within_cells(saved(first, job), sets, percent, job), job)
     links = saved(_verified(first, texts, homes, size, percent, job), job)
     labels = saved(linked_groups(links), job)
 
-    open_regions = saved(_unsettled(regions, labels), job)
-    sizes = open_regions.groupBy("pivot").count()
-    few = open_regions.join(sizes.where(F.col("count") <= crowd).select("pivot"), "pivot")
-    many = open_regions.join(sizes.where(F.col("count") > crowd).select("pivot"), "pivot").select("node")
-    again = _dealt_by_frequency(_texts_by_node(many, texts, homes, job), size, percent)
-    pairs = _met(few, percent).union(_met(saved(_unsettled(again, labels), job), percent)).distinct()
+    unsettled = saved(_unsettled(regions, labels), job)
+    pairs, crowded, before = None, None, float("inf")
+    while True:
+        many = saved(unsettled.groupBy("region").count().where(F.col("count") > crowd), job)
+        rows = many.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+        # Texts that hold little but crowded pivots stay together under any order and meet where they are.
+        done = rows == 0 or 2 * rows > before
+        few = _met(unsettled if done else unsettled.join(many, "region", "left_anti"), percent)
+        pairs = few if pairs is None else pairs.union(few)
+        if done:
+            break
+        before, found = rows, shared.where(F.col("holders") > crowd).select("pivot")
+        crowded = saved((found if crowded is None else crowded.union(found)).distinct(), job)
+        nodes = unsettled.join(many, "region", "left_semi").select("node")
+        shared = _dealt_again(nodes, texts, homes, PivotOrder(common, hash_filter(crowded, "pivot")), size, percent, job)
+        unsettled = saved(_unsettled(_regions(shared), labels), job)
+    pairs = pairs.distinct()
     tried = first.unionByName(first.selectExpr("b a", "a b"))
     pairs = pairs.join(tried, ["a", "b"], "left_anti")
-    pairs = saved(_within_cells(pairs, sets, percent), job)
+    pairs = saved(_within_cells(saved(pairs, job), sets, percent, job), job)
     if pairs.limit(1).count():
         links = links.unionByName(_verified(pairs, texts, homes, size, percent, job))
         labels = linked_groups(saved(links, job))
     return _components(told, labels)
 
 
-def near_duplicates_dropped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates_dropped(
+    docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    All columns stay. Of repeated rows with one id, one stays; rows with a null id stay.
+    All columns stay. Rows are told apart by id and text, so of two rows that share an id only
+    the one whose text is a copy goes. Of repeated rows, one stays; rows with a null id all stay.
     """
-    groups = saved(jaccard_groups(docs, id_col=id_col, text_col=text_col).where("doc_id is not null"), "near-duplicates")
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    often = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(id_col)).count().where("count > 1")
-    often = saved(often.select(id_col), "near-duplicates")
-    once = docs.join(saved(gone.unionByName(often), "near-duplicates"), id_col, "left_anti")
-    repeated = docs.join(often, id_col, "left_semi").dropDuplicates([id_col])
-    return once.select(docs.columns).unionByName(repeated.select(docs.columns))
+    job = "near-duplicates"
+    groups = _grouped(docs, size, percent, 40, 12_000, id_col, text_col).where("doc_id is not null")
+    groups = saved(groups.select("doc_id", "row_key", F.coalesce("label", "row_key").alias("label")), job)
+    firsts = groups.groupBy("label").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("first"))
+    told = groups.groupBy("label", "row_key").agg(F.count(F.lit(1)).alias("rows")).join(firsts, "label")
+    gone = saved(told.where("row_key != first or rows > 1").select(F.col("row_key").alias("__key"), (F.col("row_key") == F.col("first")).alias("__first")), job)
+    keyed = docs.withColumn("__key", F.when(F.col(id_col).isNotNull(), _row_key(id_col, text_col)))
+    once = keyed.join(gone, "__key", "left_anti")
+    repeated = keyed.join(gone.where("__first"), "__key", "left_semi").dropDuplicates(["__key"])
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

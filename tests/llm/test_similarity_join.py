@@ -111,3 +111,7 @@ def test_rows_that_share_an_id_are_compared_by_their_own_texts(spark):
     rows = [(7, first), (7, second), (8, second + " end"), (9, first + " end"), (None, second + " more")]
     df = spark.createDataFrame([(*r, 4, "x", None) for r in rows], SCHEMA)
     assert {r.component_id for r in jaccard_groups(df).collect()} == {7}
+    # Of two rows with one id, only the one that is a copy goes.
+    rows = [(1, first), (7, second), (7, first + " end"), (7, first + " end"), (9, second + " end"), (3, None), (3, None)]
+    kept = near_duplicates_dropped(spark.createDataFrame([(*r, 4, "x", None) for r in rows], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept if r.text) == [(1, first), (7, second)] and len(kept) == 3
