@@ -62,7 +62,7 @@ class LanguageFilters:
             bit = self.slots.dtype.type(k % 64)
             hits = np.add.reduceat((masks >> bit & 1).astype(np.uint8), bounds, dtype=np.int64)[::2] if len(first) else 0
             filled = np.mean(self.slots[k // 64] >> bit & 1)
-            shares[k] = np.clip((hits / n - filled**2) / (1 - filled**2), 0, 1)
+            shares[k] = np.where(n > 0, np.clip((hits / np.maximum(n, 1) - filled**2) / (1 - filled**2), 0, 1), 0)
         return shares
 
 

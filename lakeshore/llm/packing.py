@@ -47,6 +47,22 @@ def byte_encoder(path: str):
     return Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Tokens:
+    """Token ids of texts; what the fast encoder cannot take, such as a million spaces in a row, the tokenizer itself encodes."""
+
+    def __init__(self, path: str):
+        self.path, self.fast, self.whole = path, byte_encoder(path), None
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            self.whole = self.whole or Tokenizer.from_file(self.path)
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(texts: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
     """Tokenize documents and cut those longer than ``length``.
 
@@ -56,13 +72,13 @@ def token_pieces(texts: DataFrame, tokenizer: str, length: int, end_id: int) ->
     """
 
     def pieces(batches):
-        encoder, ranks, part = byte_encoder(tokenizer), Counter(), TaskContext.get().partitionId()
+        tokens, ranks, part = Tokens(tokenizer), Counter(), TaskContext.get().partitionId()
         names = ["doc_id", "piece", "start", "length", "ids", "part", "rank"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(tokens(text or ""), end_id).astype("<u4")
                 start, stop = 0, len(ids) % length or length
                 while start < len(ids):
                     n = stop - start

@@ -49,7 +49,7 @@ KINDS: tuple[tuple[str, str, str, Callable[[Column], Column]], ...] = (
     (
         "email",
         "@",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
     ),
     ("ip", ".", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _ip),

@@ -19,7 +19,9 @@ def test_odd_rows(spark):
     filters = fit(spark.createDataFrame([*learned, (50, None, "en", None), (51, "x", None, None)], schema))
     rows = [(1, None), (2, ""), (3, "12 !?"), (4, "É"), (5, "they think " * 50_000), (6, "Schnee"), (None, "the"), (6, "Schnee")]
     df = spark.createDataFrame([(*r, "zz", "x") for r in rows], schema)
-    told = [(r.doc_id, r.lang_pred) for r in languages_of(df, filters).collect()]
+    found = languages_of(df, filters).collect()
+    assert all(0 <= r.score <= 1 and (r.score == 0 or r.lang_pred != "und") for r in found)
+    told = [(r.doc_id, r.lang_pred) for r in found]
     assert [x for x in told if x[0] in (1, 2, 3)] == [(1, "und"), (2, "und"), (3, "und")]
     assert dict(told)[4] in ("de", "en") and dict(told)[5] == "en" and dict(told)[None] == "en"
     assert told.count((6, "de")) == 2

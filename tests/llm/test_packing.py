@@ -37,7 +37,7 @@ def check_layout(rows, room):
 
 
 def test_pieces_join_to_the_documents(spark):
-    texts = ["short", None, "", "two words", "two words", "word " * 40, "é" * 100, "a b c d e f g h i j k l m n o"]
+    texts = ["short", None, "", "two words", "two words", "word " * 40, "é" * 100, "a b c d e f g h i j k l m n o", "a" + " " * 1_000_000 + "b"]
     df = spark.createDataFrame([(k if k != 3 else None, t, 1, b"x") for k, t in enumerate(texts)], "doc_id long, text string, offset int, ids binary")
     packed = pack(df, length=16)
     rows = packed.collect()

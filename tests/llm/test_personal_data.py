@@ -48,7 +48,7 @@ def test_matches_patterns_on_awkward_texts(spark):
         "99999999999999999999999999999999999999999999.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1111-1", "4111  1111",
         "41111111111111111111111", "+1 (555) 010-9999 2", "+1 555", "+12345678901234567", "1 +49.30.123456-78.", "12", "00000000000000",
     ]
-    texts = dict(enumerate([*parts, " ".join(parts), "".join(parts), None, "", "a" * 9_000 + "@", "1" * 5_000, "7 " * 40_000]))
+    texts = dict(enumerate([*parts, " ".join(parts), "".join(parts), None, "", "a" * 9_000 + "@", "1" * 5_000, "7 " * 40_000, "a@b" + ".c" * 200_000]))
     df = spark.createDataFrame([(k, t, "x", None) for k, t in texts.items()], "doc_id long, text string, kind string, spans string")
     check(personal_data(df).collect(), texts)
     assert personal_data(df.limit(0)).collect() == []
