@@ -227,10 +227,10 @@ def _unsettled(regions: DataFrame, labels: DataFrame) -> DataFrame:
 def _room(x: str, y: str, percent: int) -> str:
     """Whether two texts can reach the similarity if this is the first pivot that they share.
 
-    Their sizes must be close, and all pivots before this one are missing in the other text.
+    All pivots before this one are missing in the other text, so neither can share more than
+    what it holds from here on. This also keeps texts of very unlike sizes apart.
     """
-    close = f"100 * least({x}.n, {y}.n) >= {percent} * greatest({x}.n, {y}.n)"
-    return f"{close} and ({x}.place + {y}.place) * {100 + percent} <= {100 - percent} * ({x}.n + {y}.n)"
+    return f"least({x}.n - {x}.place, {y}.n - {y}.place) * {100 + percent} >= {percent} * ({x}.n + {y}.n)"
 
 
 def _met(regions: DataFrame, percent: int) -> DataFrame:
