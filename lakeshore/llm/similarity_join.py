@@ -43,6 +43,12 @@ from lakeshore.llm.blocks import (
 from lakeshore.operators.graph import connected_components
 
 
+# Dealing a text out again moves its whole window, some hundreds of pivots. That pays only where
+# a region has more partners than this for it.
+CROWD = 500
+SAMPLE = 12_000
+
+
 def cell_counts(shingles: np.ndarray) -> np.ndarray:
     """How many of a set's hashes fall in each of equal ranges, of which there is one for every two to four hashes.
 
@@ -272,8 +278,8 @@ def jaccard_groups(
     docs: DataFrame,
     size: int = 5,
     percent: int = 80,
-    crowd: int = 40,
-    sample: int = 12_000,
+    crowd: int = CROWD,
+    sample: int = SAMPLE,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -352,7 +358,7 @@ def near_duplicates_dropped(
     the one whose text is a copy goes. Of repeated rows, one stays; rows with a null id all stay.
     """
     job = "near-duplicates"
-    groups = _grouped(docs, size, percent, 40, 12_000, id_col, text_col).where("doc_id is not null")
+    groups = _grouped(docs, size, percent, CROWD, SAMPLE, id_col, text_col).where("doc_id is not null")
     groups = saved(groups.select("doc_id", "row_key", F.coalesce("label", "row_key").alias("label")), job)
     firsts = groups.groupBy("label").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("first"))
     told = groups.groupBy("label", "row_key").agg(F.count(F.lit(1)).alias("rows")).join(firsts, "label")
