@@ -20,41 +20,39 @@ MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 4, 6, 7), (0, 1, 3, 5, 6, 7))
 SPAN = 1 + MASKS[0][-1]
 
 
-def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all masks at every position, and the positions."""
-    hashes = [runs(words, mask) + np.uint64(k) for k, mask in enumerate(MASKS)]
-    return np.concatenate(hashes), np.tile(np.arange(len(hashes[0])), len(MASKS))
-
-
-def _seeded(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
+def _seeded(texts: DataFrame, short: list[int], bits: np.ndarray | None = None) -> DataFrame:
     """(doc_id, words, seeds): each text's word hashes and its seeds with their positions.
 
-    With ``bits``, only seeds that may be in that filter count, and texts without any go.
+    Items too short for a mask, whose numbers of words are ``short``, have one seed that compares
+    all their words; documents have such a seed at every position. Without ``bits``, the
+    texts are items. With it, only seeds that may be in that filter count, and texts without any go.
     """
+    shapes = [*MASKS, *(tuple(range(n)) for n in short)]
 
     def seeded(batches):
         hasher = WordHasher()
         for batch in batches:
             words, first = hasher(batch.column("text"))
-            hashes, at = _seeds(words)
-            if bits is not None:
-                hit = may_hold(bits, hashes)
-                hashes, at = hashes[hit], at[hit]
+            sizes = np.repeat(np.diff(first), np.diff(first))
+            left = np.repeat(first[1:], np.diff(first)) - np.arange(len(words))
+            hashes, at = [], []
+            for k, shape in enumerate(shapes):
+                found, span = runs(words, shape) + np.uint64(k), 1 + shape[-1]
+                fits = left[: len(found)] >= span
+                if bits is not None:
+                    fits &= may_hold(bits, found)
+                elif span < SPAN:
+                    fits &= sizes[: len(found)] == span
+                at.append(np.flatnonzero(fits))
+                hashes.append(found[at[-1]])
+            hashes, at = np.concatenate(hashes), np.concatenate(at)
             order = np.argsort(at, kind="stable")
             hashes, at = hashes[order].view(np.int64), at[order]
-            low = np.searchsorted(at, first[:-1])
-            high = np.maximum(low, np.searchsorted(at, first[1:] - SPAN, side="right"))
-            rows = np.flatnonzero(high > low)
-            seeds = pa.StructArray.from_arrays(
-                [
-                    pa.array(np.concatenate([hashes[low[d] : high[d]] for d in rows]) if len(rows) else [], pa.int64()),
-                    pa.array(
-                        np.concatenate([at[low[d] : high[d]] - first[d] for d in rows]) if len(rows) else [], pa.int64()
-                    ),
-                ],
-                ["seed", "at"],
-            )
-            offsets = np.concatenate([[0], np.cumsum(high[rows] - low[rows])])
+            bounds = np.searchsorted(at, first)
+            rows = np.arange(len(batch)) if bits is None else np.flatnonzero(np.diff(bounds))
+            at -= np.repeat(first[:-1], np.diff(bounds))
+            seeds = pa.StructArray.from_arrays([pa.array(hashes), pa.array(at)], ["seed", "at"])
+            offsets = np.append(bounds[rows], len(at))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(rows)),
@@ -67,6 +65,18 @@ def _seeded(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
     return texts.mapInArrow(seeded, "doc_id long, words binary, seeds array<struct<seed:long,at:long>>")
 
 
+def _short_sizes(texts: DataFrame) -> list[int]:
+    """The numbers of words, below a mask's span, that some text has."""
+
+    def sizes(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            counts = np.unique(np.diff(hasher(batch.column("text"))[1]))
+            yield pa.RecordBatch.from_arrays([pa.array(counts[(counts > 0) & (counts < SPAN)], pa.int64())], ["size"])
+
+    return [row.size for row in texts.mapInArrow(sizes, "size long").distinct().collect()]
+
+
 def _words(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     """(row_key, doc_id, words) of the rows whose key may be in the filter."""
 
@@ -93,6 +103,41 @@ def _longest_match(same: np.ndarray, percent: int) -> tuple[int, int]:
     return (low + int(hits[0]), low + int(hits[-1]) + 1) if len(hits) else (0, 0)
 
 
+def _matches(same: np.ndarray, percent: int, least: int) -> list[tuple[int, int]]:
+    """All separate stretches of at least ``least`` flags that ``_longest_match`` finds, longest first."""
+    found, open_parts = [], [(0, len(same))]
+    while open_parts:
+        low, high = open_parts.pop()
+        if high - low >= least and same[low:high].sum() * 100 >= least * percent:
+            a, b = _longest_match(same[low:high], percent)
+            if b - a >= least:
+                found.append((low + a, low + b))
+                open_parts += [(low, low + a), (low + b, high)]
+    return found
+
+
+def passages(words: np.ndarray, item: np.ndarray, shifts: list[int], percent: int, least: int) -> list[tuple[int, int, int]]:
+    """(start, end, agreeing words) of the item's passages among the words.
+
+    ``shifts`` are the places where the item may begin, also before the first word. Passages that overlap are one.
+    """
+    agree = np.zeros(len(words), bool)
+    found = []
+    for shift in shifts:
+        low, high = max(0, shift), min(len(words), shift + len(item))
+        same = words[low:high] == item[low - shift : high - shift]
+        for a, b in _matches(same, percent, least):
+            agree[low + a : low + b] |= same[a:b]
+            found.append((low + a, low + b))
+    merged: list[list[int]] = []
+    for a, b in sorted(found):
+        if merged and a < merged[-1][1]:
+            merged[-1][1] = max(b, merged[-1][1])
+        else:
+            merged.append([a, b])
+    return [(a, b, int(agree[a:b].sum())) for a, b in merged]
+
+
 def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -105,44 +150,50 @@ def benchmark_overlaps(
 
     Returns (doc_id, item_id, start_word, end_word, same_words): word positions in the
     document, end exclusive, and how many words agree. A passage counts if it has
-    ``min_words`` words and ``percent`` of them agree in place; items of fewer words than
-    that must occur in full, and items of fewer than eight are not looked for. Null and
-    empty texts match nothing. Repeated documents and items count once; rows with a null id are left out.
+    ``min_words`` words and ``percent`` of them agree in place. Items of fewer words than
+    that must occur in full, and those of fewer than eight without any change; leave items out
+    of ``benchmark`` that are too common to tell anything. Every passage has a row; those of one item that
+    overlap are one. Null and empty texts match nothing. Repeated documents and items
+    count once; rows with a null id are left out.
     """
     job = "benchmark-overlaps"
-    items = saved(_seeded(texts_of(benchmark, "item_id", "text")), job).withColumnRenamed("doc_id", "item_id")
-    item_seeds = items.select("item_id", F.explode("seeds").alias("s")).select("item_id", "s.seed", F.col("s.at").alias("to"))
+    tests = texts_of(benchmark, "item_id", "text")
+    short = sorted(_short_sizes(tests))
+    items = saved(_seeded(tests, short), job).withColumnRenamed("doc_id", "item_id").where("item_id is not null")
+    item_seeds = items.select("item_id", (F.length("words") / 8).cast("long").alias("size"), F.explode("seeds").alias("s"))
+    item_seeds = item_seeds.select("item_id", "size", "s.seed", F.col("s.at").alias("to"))
     bits = hash_filter(item_seeds, "seed")
 
     # Most texts hold some seed that the filter lets pass by chance, so words are only fetched for real hits.
     texts = texts_of(docs, id_col, text_col).where("doc_id is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    suspects = _seeded(texts.select(F.col("row_key").alias("doc_id"), "text"), bits).select(
+    suspects = _seeded(texts.select(F.col("row_key").alias("doc_id"), "text"), short, bits).select(
         F.col("doc_id").alias("row_key"), F.explode("seeds").alias("s")
     )
     seeds = suspects.select("row_key", "s.seed", "s.at")
-    shift = (F.col("at") - F.col("to")).alias("shift")
-    hits = saved(seeds.join(item_seeds, "seed").select("row_key", "item_id", shift).distinct(), job)
+    hits = seeds.join(item_seeds, "seed").groupBy("row_key", "item_id", "size").agg(F.collect_set(F.col("at") - F.col("to")).alias("shifts"))
+    hits = saved(hits, job)
     suspected = _words(texts, hash_filter(hits.select("row_key").distinct(), "row_key"))
 
     def overlaps(batches):
         for batch in batches:
             found = []
-            for doc, item, shift, words, other in zip(*(batch.column(k).to_pylist() for k in range(5))):
+            for doc, item, shifts, low, words, other in zip(*(batch.column(k).to_pylist() for k in range(6))):
                 words, other = np.frombuffer(words, np.uint64), np.frombuffer(other, np.uint64)
-                low, high = max(0, shift), min(len(words), shift + len(other))
-                same = words[low:high] == other[low - shift : high - shift]
-                a, b = _longest_match(same, percent)
-                if b - a >= min(min_words, len(other)):
-                    found.append((doc, item, low + a, low + b, int(same[a:b].sum())))
+                places = passages(words, other, [shift - low for shift in shifts], percent, min(min_words, len(other)))
+                found += [(doc, item, low + a, low + b, same) for a, b, same in places]
             columns = list(zip(*found)) or [[]] * 5
             names = ["doc_id", "item_id", "start_word", "end_word", "same_words"]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    pairs = hits.join(suspected.dropDuplicates(["row_key"]), "row_key").join(
-        items.select("item_id", F.col("words").alias("other")).dropDuplicates(["item_id"]), "item_id"
+    # Of each text, only the words that an item may cover go on.
+    low = F.greatest(F.lit(0).cast("long"), F.array_min("shifts"))
+    high = F.array_max("shifts") + F.col("size")
+    pairs = hits.join(suspected.dropDuplicates(["row_key"]), "row_key").select(
+        "doc_id", "item_id", "shifts", low.alias("low"), F.substring("words", (low * 8 + 1).cast("int"), ((high - low) * 8).cast("int")).alias("words")
     )
+    pairs = pairs.join(items.select("item_id", F.col("words").alias("other")).dropDuplicates(["item_id"]), "item_id")
     return (
-        pairs.select("doc_id", "item_id", "shift", "words", "other")
+        pairs.select("doc_id", "item_id", "shifts", "low", "words", "other")
         .mapInArrow(overlaps, "doc_id long, item_id long, start_word long, end_word long, same_words long")
         .distinct()
     )
