@@ -150,18 +150,38 @@ def number_in_large_groups(
     return _numbered(ranged, group, order, name).drop(_B, _TIE)
 
 
+def running_total(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str, buckets: int | None = None
+) -> DataFrame:
+    """Add the total of ``amount`` over the rows of each group up to and including each row, for any group size.
+
+    Rows are ordered by ``order`` (nulls first) and range-partitioned as in
+    ``number_in_large_groups``. Null amounts count as 0.
+    """
+    ranged = _in_range_buckets(df, [F.col(c).asc_nulls_first() for c in [*group, *order]], buckets)
+    value = F.coalesce(F.col(amount), F.lit(0))
+    so_far = F.sum(value).over(_within_bucket(group, order).rowsBetween(Window.unboundedPreceding, 0))
+    told = _with_earlier_total(ranged, group, value)
+    return told.withColumn(name, so_far + F.coalesce(_OFF, F.lit(0))).drop(_B, _OFF, _TIE)
+
+
 def _numbered(ranged: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    told = _with_earlier_total(ranged, group, F.lit(1))
+    within = F.row_number().over(_within_bucket(group, order))
+    return told.withColumn(name, (within + F.coalesce(_OFF, F.lit(0))).cast("int")).drop(_OFF)
+
+
+def _with_earlier_total(ranged: DataFrame, group: Sequence[str], amount: Column) -> DataFrame:
+    """Add the total of ``amount``, which is never null, over the group's rows in earlier buckets; null without any."""
     whole = F.struct(*group)
     ends = ranged.groupBy(_B).agg(F.min(whole).alias("__low"), F.max(whole).alias("__high"))
     in_last = ranged.join(F.broadcast(ends), _B).where(whole.eqNullSafe(F.col("__high")))
-    in_last = in_last.groupBy(_B).agg(F.first("__high").alias("__group"), F.count(F.lit(1)).alias(_N))
-    firsts = ends.select(_B, F.col("__low").alias("__group"), F.lit(None).cast("long").alias(_N))
+    in_last = in_last.groupBy(_B).agg(F.first("__high").alias("__group"), F.sum(amount).alias(_N))
+    firsts = ends.select(_B, F.col("__low").alias("__group"), F.lit(None).cast(in_last.schema[_N].dataType).alias(_N))
     earlier = Window.partitionBy("__group").orderBy(_B).rangeBetween(Window.unboundedPreceding, -1)
     carried = in_last.unionByName(firsts).withColumn(_OFF, F.sum(_N).over(earlier)).where(F.col(_N).isNull())
     told = ranged.join(F.broadcast(carried.select(_B, "__group", _OFF)), _B)
-    within = F.row_number().over(_within_bucket(group, order))
-    before = F.when(whole.eqNullSafe(F.col("__group")), F.col(_OFF))
-    return told.withColumn(name, (within + F.coalesce(before, F.lit(0))).cast("int")).drop("__group", _OFF)
+    return told.withColumn(_OFF, F.when(whole.eqNullSafe(F.col("__group")), F.col(_OFF))).drop("__group")
 
 
 def _within_bucket(group: Sequence[str], order: Sequence[str]) -> WindowSpec:

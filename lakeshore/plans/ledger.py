@@ -10,6 +10,8 @@ concentrating in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -411,3 +413,68 @@ def dimension_values(ledger: DataFrame, dimensions: DataFrame) -> DataFrame:
 
 def ledger_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_values(_ledger(spark, data_dir), read_landed(spark, data_dir, "ledger_dimensions"))
+
+
+def double_bookings(ledger: DataFrame, days: int = 30) -> DataFrame:
+    """Postings that repeat an earlier one: the same amount on the same account under another voucher.
+
+    The earlier posting is at most ``days`` days older; of one day, the lower record id is the
+    earlier. Returned with it are record id and voucher of the latest posting that it repeats.
+    Amounts of 0 and copies from overlapping extracts repeat nothing.
+
+    In order of date, the latest posting under another voucher is the one just before the
+    current run of postings under the same voucher. So no posting is joined with others, and
+    an amount booked very often, such as a monthly fee, is split over several tasks.
+    """
+    booked = postings(ledger, "DATAAREAID", "ACCOUNTNUM", "TRANSDATE", "VOUCHER", "AMOUNTMST").where("AMOUNTMST != 0")
+    booked = booked.withColumn("company", company_code()).drop("DATAAREAID")
+    group = ["company", "ACCOUNTNUM", "AMOUNTMST"]
+    before = {"earlier_recid": "RECID", "earlier_voucher": "VOUCHER", "earlier_date": "TRANSDATE"}
+    told = sequence.with_neighbours(booked, group, ["TRANSDATE", "RECID"], previous=before)
+    told = told.withColumns({"item": F.struct(*group), "place": F.struct("TRANSDATE", "RECID")}).checkpoint()
+    opens_run = F.col("earlier_voucher").isNull() | (F.col("earlier_voucher") != F.col("VOUCHER"))
+    out = sequence.with_last_known(
+        told.drop(*before), told.where(opens_run), "item", "place", "place", {name: name for name in before}
+    )
+    return out.where(F.datediff("TRANSDATE", "earlier_date") <= days).select(
+        "RECID", "company", "ACCOUNTNUM", "TRANSDATE", "VOUCHER", "AMOUNTMST", "earlier_recid", "earlier_voucher"
+    )
+
+
+def ledger_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return double_bookings(_ledger(spark, data_dir))
+
+
+def open_items(ledger: DataFrame, as_of: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
+    """Postings before ``as_of`` that remain unsettled when the oldest are settled first, with amount left and age.
+
+    An account's items are its postings with the sign of its balance. All its other postings
+    together settle them by date, then record id, the last one perhaps in part. The amounts
+    left add up to the balance; accounts with balance 0 have no rows.
+
+    Balances are partial sums. The running total that finds the open items splits an account
+    with very many postings over several tasks.
+    """
+    zones.checkpoint_root(ledger.sparkSession)
+    booked = postings(ledger.where(F.col("TRANSDATE") < F.lit(as_of)), "DATAAREAID", "ACCOUNTNUM", "TRANSDATE", "AMOUNTMST")
+    booked = booked.withColumn("company", company_code()).drop("DATAAREAID")
+    account = ["company", "ACCOUNTNUM"]
+    amount, sign = F.col("AMOUNTMST"), F.signum("balance").cast("int")
+    sums = booked.groupBy(*account).agg(
+        F.sum(amount).alias("balance"), F.sum(F.greatest(amount, F.lit(0))).alias("debit"), F.sum(F.least(amount, F.lit(0))).alias("credit")
+    )
+    settled = F.when(F.col("balance") > 0, -F.col("credit")).otherwise(F.col("debit"))
+    # From a checkpoint, so that the join can split an account with very many postings.
+    accounts = sums.where("balance != 0").select(*account, sign.alias("sign"), settled.alias("settled")).checkpoint()
+    items = booked.join(accounts, account).withColumn("size", amount * F.col("sign")).where("size > 0")
+    items = sequence.running_total(items, account, ["TRANSDATE", "RECID"], "size", "so_far")
+    left = F.least(F.col("size"), F.col("so_far") - F.col("settled"))
+    return items.where("so_far > settled").select(
+        "RECID", *account, "TRANSDATE", "AMOUNTMST",
+        (left * F.col("sign")).cast("decimal(18,2)").alias("open_amount"),
+        F.datediff(F.lit(as_of), "TRANSDATE").alias("age_days"),
+    )
+
+
+def ledger_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_items(_ledger(spark, data_dir))
