@@ -49,14 +49,31 @@ def test_no_task_loads_more_than_two_slabs(spark, monkeypatch, tmp_path):
     centers = draw.normal(size=(150, 64))
     rows = [(k, [float(x) for x in centers[k % 150] + draw.normal(size=64) * 0.1]) for k in range(600)]
     rows += [(k, [x * k for x in rows[0][1]]) for k in range(600, 800)]
-    compare = vector_duplicates.slab_links
+    compare = vector_duplicates.collision_links
 
     def watched(node, *rest):
         (tmp_path / f"{len(node)}-{node[0]}-{node[-1]}").touch()
         return compare(node, *rest)
 
-    monkeypatch.setattr(vector_duplicates, "slab_links", watched)
+    monkeypatch.setattr(vector_duplicates, "collision_links", watched)
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert found(vector_groups(df, slab=50)) == brute_force(rows)
     sizes = [int(f.name.split("-")[0]) for f in tmp_path.iterdir()]
     assert len(sizes) > 16 and max(sizes) <= 2 * 1.3 * 50
+
+
+def test_recall_at_the_limit_and_nothing_below_it(spark):
+    """Pairs at a cosine of 0.9501 are the hardest to find; those at 0.9499 must stay apart."""
+    draw = np.random.default_rng(4)
+    rows = []
+    for k in range(3000):
+        center, side = draw.normal(size=(2, 64))
+        center /= np.linalg.norm(center)
+        side -= (side @ center) * center
+        cosine = 0.9501 if k % 2 else 0.9499
+        near = cosine * center + (1 - cosine**2) ** 0.5 * side / np.linalg.norm(side)
+        rows += [(2 * k, center.tolist()), (2 * k + 1, near.tolist())]
+    links = {k: n for k, (n, _, _) in found(vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), slab=300)).items()}
+    assert not any(links[k] for k in range(6000) if k // 2 % 2 == 0)
+    recall = sum(links[k] for k in range(6000) if k // 2 % 2) / 3000
+    assert 0.98 <= recall <= 1
