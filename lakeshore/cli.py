@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "opportunity_mart": admissions.build_opportunity_mart,
     "opportunity_history": admissions.opportunity_history,
     "admissions_funnel": admissions.admissions_funnel,
+    "intake_pace_report": admissions.intake_pace_report,
     "financial_aid_mart": financial_aid.build_financial_aid_mart,
     "event_registration_mart": engagement.event_registration_mart,
     "online_application_marts": applicants.build_applicant_extracts,

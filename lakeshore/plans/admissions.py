@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -419,3 +419,56 @@ def contacts_as_of(opportunities: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def opportunity_contact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts_as_of(read_landed(spark, data_dir, "opportunities"), read_landed(spark, data_dir, "contacts"))
+
+
+def intake_pace(opportunities: DataFrame, programs: DataFrame, weeks: int = 52) -> DataFrame:
+    """Admissions of each intake so far, week by week before its start, beside last year's.
+
+    Per program type, intake month and number of weeks before it: the current opportunities
+    created by that day, those of them that had applied online by then, and those won by then.
+    Intakes without a valid name are left out; a missing program type is a type of its own.
+
+    What happened ``n`` whole weeks before the start counts for the weeks ``n`` to 0. So events
+    are counted once, by their own week, and running totals are built over these few counts.
+    """
+    key = ["program_type", "intake_date"]
+    won = F.min(F.when(F.col("statecode") == 1, F.col("modifiedon"))).alias("won_on")
+    current = F.max_by(F.struct("ie_programid", "ie_offeringname", "createdon", "ie_onlineapplicationdate"), "modifiedon")
+    opp = opportunities.groupBy("opportunityid").agg(current.alias("now"), won).select("now.*", "won_on")
+    types = distinct_rows(programs.select("ie_programid", F.col("ie_programtype").alias("program_type")))
+    opp = opp.withColumn("intake_date", intake_date("ie_offeringname")).where(F.col("intake_date").isNotNull())
+    opp = opp.join(types, "ie_programid", "left")
+
+    def weeks_ahead(moment: str):
+        return F.floor(F.datediff("intake_date", moment) / 7)
+
+    def both(moment: str):
+        return F.when(F.col(moment).isNotNull(), F.least(weeks_ahead("createdon"), weeks_ahead(moment)))
+
+    steps = {"opportunities": weeks_ahead("createdon"), "applications": both("ie_onlineapplicationdate"), "won": both("won_on")}
+    events = F.array(*[F.struct(F.lit(name).alias("step"), week.alias("week")) for name, week in steps.items()])
+    counts = (
+        opp.where(F.col("createdon").isNotNull())
+        .select(*key, F.inline(events))
+        .where(F.col("week") >= 0)
+        .groupBy(*key, F.least("week", F.lit(weeks)).cast("int").alias("weeks_before"))
+        .agg(*[F.count_if(F.col("step") == name).alias(name) for name in steps])
+    )
+    every = opp.select(*key).distinct().withColumn("weeks_before", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+    every = every.select("*", *[F.lit(0).cast("long").alias(name) for name in steps])
+    so_far = Window.partitionBy(*key).orderBy(F.desc("weeks_before"))
+    pace = counts.unionByName(every).groupBy(*key, "weeks_before").agg(*[F.sum(name).alias(name) for name in steps])
+    pace = pace.select(*key, "weeks_before", *[F.sum(name).over(so_far).alias(name) for name in steps])
+
+    last = pace.select(
+        F.col("program_type").alias("__type"),
+        F.add_months("intake_date", 12).alias("__date"),
+        F.col("weeks_before").alias("__week"),
+        *[F.col(name).alias(f"last_year_{name}") for name in steps],
+    )
+    same = F.col("program_type").eqNullSafe(F.col("__type")) & (F.col("intake_date") == F.col("__date"))
+    return pace.join(last, same & (F.col("weeks_before") == F.col("__week")), "left").drop("__type", "__date", "__week")
+
+
+def intake_pace_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake_pace(read_landed(spark, data_dir, "opportunities"), read_landed(spark, data_dir, "programs"))
