@@ -199,8 +199,9 @@ def repeated_passages(
             keep = may_hold(bits, batch.column("h").to_numpy(zero_copy_only=False))
             yield batch.filter(pa.array(keep)).select(["doc_id", "text"])
 
-    asked = texts.withColumn("h", F.xxhash64("doc_id")).mapInArrow(pass_needed, "doc_id long, text string")
-    asked = saved(asked.dropDuplicates(["doc_id"]), job)
+    asked = saved(texts.withColumn("h", F.xxhash64("doc_id")).mapInArrow(pass_needed, "doc_id long, text string"), job)
+    # Both joins below use one shuffle of these texts, by id.
+    asked = asked.groupBy("doc_id").agg(F.min("text").alias("text"))
 
     def verify(batches):
         hasher = WordHasher()

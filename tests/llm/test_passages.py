@@ -74,3 +74,20 @@ def test_all_exact_passages_of_documents(spark, data_root):
     for r in found:
         own = texts[r.doc_id][r.start_word : r.end_word - 4]
         assert r.end_word - r.start_word >= 50 and 2 * sum(shingles[s] > 1 for s in own) >= len(own)
+
+
+def test_both_sides_of_the_comparison_share_one_shuffle_of_the_texts(spark):
+    passage = prose(80)
+    docs = spark.createDataFrame([(i, f"{prose(30)} {passage} {prose(30)}") for i in range(4)], "doc_id long, text string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = repeated_passages(docs)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id for r in found.collect()} == {0, 1, 2, 3}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("ReusedExchange") == 1
